@@ -39,9 +39,23 @@ class ReportSet:
                  min_votes: int = 1000, cost_scale: int = 2):
         self.catalog = catalog
         self.providers = dimension(providers)
-        self.as_of_year = as_of_year if as_of_year is not None else catalog_as_of_year(catalog)
+        self._as_of_year = as_of_year
+        self.min_votes = min_votes
         self.cost_scale = cost_scale
-        self.measures = R.provider_measures(catalog, self.as_of_year, min_votes)
+        self._measures: DataFrame | None = None
+
+    @property
+    def as_of_year(self) -> int:
+        if self._as_of_year is None:
+            self._as_of_year = catalog_as_of_year(self.catalog)
+        return self._as_of_year
+
+    @property
+    def measures(self) -> DataFrame:
+        """The shared per-provider aggregate, built once per report set."""
+        if self._measures is None:
+            self._measures = R.provider_measures(self.catalog, self.as_of_year, self.min_votes)
+        return self._measures
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "ReportSet":

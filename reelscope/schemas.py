@@ -35,6 +35,7 @@ CATALOG = _struct(
 )
 CATALOG_COLUMNS = [f.name for f in CATALOG.fields]
 # A cleaned row before it gets an id.
+CATALOG_ROW = T.StructType(CATALOG.fields[1:])
 CATALOG_ROW_COLUMNS = CATALOG_COLUMNS[1:]
 
 # The provider dimension: three-letter id, slug, cheapest monthly fee, display name.

@@ -57,3 +57,21 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the work folder for one job's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder the calling job created in this run (never an input path)."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
