@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reelscope import schemas
 from reelscope.functions.text import blank_to_null as blank_expr
-from reelscope.functions.text import strip_scraped, strip_ws
+from reelscope.functions.text import none_to_null, strip_scraped, strip_ws
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -67,30 +67,37 @@ def format_runtimes(df: DataFrame, minutes_col: str = "runtime_min",
 
 # ---- Runtime minutes from text.
 
-def runtime_minutes(text: Column, bare_hours: bool = False) -> Column:
-    """Minutes from ``2h 30min`` / ``1hmin`` / ``45min``; NULL when nothing matches.
+def with_runtime_minutes(df: DataFrame, text_col: str, out_col: str = "runtime_min",
+                         bare_hours: bool = False) -> DataFrame:
+    """Add minutes parsed from ``2h 30min`` / ``1hmin`` / ``45min`` text; NULL when nothing matches.
 
     The first ``<h>h <m>min`` match wins, then the first ``<m>min``. A bare
-    ``2h`` is NULL unless ``bare_hours``. Matching is case-sensitive.
+    ``2h`` is NULL unless ``bare_hours``. Matching is case-sensitive. Each
+    pattern is matched once per row, in its own projection.
     """
-    h = F.regexp_extract(text, HOURS_MINUTES, 1)
-    hm = F.regexp_extract(text, HOURS_MINUTES, 2)
-    mo = F.regexp_extract(text, MINUTES_ONLY, 1)
-    hours = h.try_cast("long")
-    mins = F.coalesce(F.nullif(hm, F.lit("")).try_cast("long"), F.lit(0))
-    combined = hours * 60 + mins
+    text = F.col(text_col)
+    parts = [F.regexp_extract(text, HOURS_MINUTES, 1).alias("_rt_h"),
+             F.regexp_extract(text, HOURS_MINUTES, 2).alias("_rt_hm"),
+             F.regexp_extract(text, MINUTES_ONLY, 1).alias("_rt_m")]
+    if bare_hours:
+        parts.append(F.regexp_extract(text, HOURS_ONLY, 1).alias("_rt_b"))
+    staged = df.select("*", *parts)
+    h, hm, mo = F.col("_rt_h"), F.col("_rt_hm"), F.col("_rt_m")
+    combined = h.try_cast("long") * 60 + F.coalesce(F.nullif(hm, F.lit("")).try_cast("long"), F.lit(0))
     result = (F.when(h != F.lit(""), _int_in_range(combined))
               .when(mo != F.lit(""), _int_in_range(mo.try_cast("long"))))
     if bare_hours:
-        bo = F.regexp_extract(text, HOURS_ONLY, 1)
+        bo = F.col("_rt_b")
         result = result.when(bo != F.lit(""), _int_in_range(bo.try_cast("long") * 60))
-    return F.when(text.isNotNull(), result)
+    out = staged.withColumn(out_col, F.when(text.isNotNull(), result))
+    return out.drop(*[c for c in ("_rt_h", "_rt_hm", "_rt_m", "_rt_b") if c in out.columns])
 
 
 def parse_runtimes(df: DataFrame, bare_hours: bool = False, text_col: str = "runtime_text",
                    out_col: str = "runtime_min") -> DataFrame:
     """Add ``runtime_min`` parsed from the stripped runtime text."""
-    return df.withColumn(out_col, runtime_minutes(strip_scraped(F.col(text_col)), bare_hours))
+    staged = df.withColumn("_rt_text", strip_scraped(F.col(text_col)))
+    return with_runtime_minutes(staged, "_rt_text", out_col, bare_hours).drop("_rt_text")
 
 
 # ---- Strings.
@@ -120,8 +127,9 @@ def stamp_batch(df: DataFrame, at: datetime.datetime | None = None,
 def strip_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Strip outer Unicode white space from the scraped text columns present; ``None`` -> NULL."""
     targets = [c for c in (cols or SCRAPED_TEXT) if c in df.columns]
-    return df.select([strip_scraped(F.col(c)).alias(c) if c in targets else F.col(c)
-                      for c in df.columns])
+    stripped = df.select([strip_ws(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
+    return stripped.select([none_to_null(F.col(c)).alias(c) if c in targets else F.col(c)
+                            for c in df.columns])
 
 
 # ---- Years, ratings and votes.
@@ -134,50 +142,60 @@ def year_value(stripped: Column) -> Column:
 
 def parse_years(df: DataFrame, text_col: str = "year_text") -> DataFrame:
     """Add ``release_year`` parsed from the year text."""
-    return df.withColumn("release_year", year_value(strip_scraped(F.col(text_col))))
-
-
-def score_value(stripped: Column) -> Column:
-    """The score: text before the first space, when it is a decimal number."""
-    head = F.split_part(stripped, F.lit(" "), F.lit(1))
-    return F.when(head.rlike(DECIMAL_NUMBER), head.try_cast("double"))
-
-
-def votes_text_value(stripped: Column) -> Column:
-    """Text between the first ``(`` and the next ``)``; NULL when absent or blank."""
-    inner = F.regexp_extract(stripped, r"\(([^)]*)\)", 1)
-    return F.when(strip_ws(inner) != F.lit(""), inner)
+    staged = df.withColumn("_yr_text", F.translate(strip_scraped(F.col(text_col)), "()", ""))
+    bare = F.col("_yr_text")
+    return staged.withColumn("release_year", F.when(bare.rlike(SIGNED_INT), bare.try_cast("int"))).drop("_yr_text")
+
+
+def with_rating_parts(df: DataFrame, stripped_col: str, exact_votes: bool = False,
+                      score_col: str | None = "imdb_score", votes_text_col: str | None = None,
+                      votes_col: str | None = None) -> DataFrame:
+    """Add the score, the raw vote text and/or the vote count from stripped rating text.
+
+    score: the text before the first space, when it is a decimal number. Vote
+    text: between the first ``(`` and the next ``)``, NULL when absent or blank.
+    Vote count: lower-cased and trimmed, ``k`` x 1,000, else ``m`` x 1,000,000,
+    the product an IEEE double truncated toward zero (so ``32.3k`` is 32299, as
+    the crawler computed it; ``exact_votes`` multiplies decimals instead), NULL
+    when invalid or outside INT. Every regex runs once per row.
+    """
+    rating = F.col(stripped_col)
+    staged = df.select("*", F.split_part(rating, F.lit(" "), F.lit(1)).alias("_rp_head"),
+                       F.regexp_extract(rating, r"\(([^)]*)\)", 1).alias("_rp_inner"))
+    inner = F.col("_rp_inner")
+    staged = staged.withColumn("_rp_vt", F.when(strip_ws(inner) != F.lit(""), inner))
+    staged = staged.withColumn("_rp_v", F.lower(strip_ws(F.col("_rp_vt"))))
+    v = F.col("_rp_v")
+    has_k, has_m = v.contains("k"), v.contains("m")
+    staged = staged.select("*",
+                           F.when(has_k, F.replace(v, F.lit("k"), F.lit("")))
+                           .when(has_m, F.replace(v, F.lit("m"), F.lit(""))).otherwise(v).alias("_rp_rest"),
+                           F.when(has_k, F.lit(1000)).when(has_m, F.lit(1000000)).otherwise(F.lit(1))
+                           .alias("_rp_factor"))
+    rest = F.col("_rp_rest")
+    number = rest.try_cast("decimal(38,10)") if exact_votes else rest.try_cast("double")
+    head = F.col("_rp_head")
+    out = staged
+    if score_col:
+        out = out.withColumn(score_col, F.when(head.rlike(DECIMAL_NUMBER), head.try_cast("double")))
+    if votes_text_col:
+        out = out.withColumn(votes_text_col, F.col("_rp_vt"))
+    if votes_col:
+        out = out.withColumn(votes_col, F.when(rest.rlike(DECIMAL_NUMBER),
+                                               _int_in_range(number * F.col("_rp_factor"))))
+    return out.drop("_rp_head", "_rp_inner", "_rp_vt", "_rp_v", "_rp_rest", "_rp_factor")
 
 
 def split_ratings(df: DataFrame, text_col: str = "rating_text") -> DataFrame:
     """Add ``imdb_score`` and ``votes_text`` split from rating text like ``7.5 (120k)``."""
-    stripped = strip_scraped(F.col(text_col))
-    return (df.withColumn("imdb_score", score_value(stripped))
-            .withColumn("votes_text", votes_text_value(stripped)))
-
-
-def votes_value(votes_text: Column, exact: bool = False) -> Column:
-    """Vote count from ``10k`` / ``1.5m`` / ``123``: ``k`` x 1,000, else ``m`` x 1,000,000.
-
-    The product is an IEEE double truncated toward zero (so ``32.3k`` is 32299),
-    as the crawler computed it; ``exact=True`` multiplies decimals instead.
-    NULL when invalid or outside the INT range.
-    """
-    v = F.lower(strip_ws(votes_text))
-    has_k, has_m = v.contains("k"), v.contains("m")
-    rest = (F.when(has_k, F.replace(v, F.lit("k"), F.lit("")))
-            .when(has_m, F.replace(v, F.lit("m"), F.lit("")))
-            .otherwise(v))
-    factor = F.when(has_k, F.lit(1000)).when(has_m, F.lit(1000000)).otherwise(F.lit(1))
-    number = rest.try_cast("decimal(38,10)") if exact else rest.try_cast("double")
-    product = number * factor
-    return F.when(rest.rlike(DECIMAL_NUMBER), _int_in_range(product))
+    staged = df.withColumn("_rp_text", strip_scraped(F.col(text_col)))
+    return with_rating_parts(staged, "_rp_text", votes_text_col="votes_text").drop("_rp_text")
 
 
 def expand_votes(df: DataFrame, text_col: str = "rating_text", exact: bool = False) -> DataFrame:
     """Add ``imdb_votes`` from the vote text inside the rating text."""
-    vt = votes_text_value(strip_scraped(F.col(text_col)))
-    return df.withColumn("imdb_votes", votes_value(vt, exact))
+    staged = df.withColumn("_rp_text", strip_scraped(F.col(text_col)))
+    return with_rating_parts(staged, "_rp_text", exact, score_col=None, votes_col="imdb_votes").drop("_rp_text")
 
 
 # ---- Whole items.
@@ -203,15 +221,13 @@ def clean_html_items(items: DataFrame, providers: DataFrame,
     stripped = strip_text(items)
     slugs = providers.select(F.col("provider").alias("_slug"), F.col("provider_id").alias("_pid"))
     mapped = stripped.join(slugs, stripped["provider"] == slugs["_slug"], "left")
-    year, rating, runtime = F.col("year_text"), F.col("rating_text"), F.col("runtime_text")
-    rows = mapped.select(
+    parsed = with_rating_parts(mapped, "rating_text", exact_votes, votes_col="imdb_votes")
+    parsed = with_runtime_minutes(parsed, "runtime_text", "runtime_min", bare_hours)
+    rows = parsed.select(
         F.coalesce(F.col("_pid"), F.col("provider")).alias("provider_id"),
         "category", "title",
-        year_value(year).alias("release_year"),
-        "runtime_text",
-        runtime_minutes(runtime, bare_hours).alias("runtime_min"),
-        score_value(rating).alias("imdb_score"),
-        votes_value(votes_text_value(rating), exact_votes).alias("imdb_votes"),
+        year_value(F.col("year_text")).alias("release_year"),
+        "runtime_text", "runtime_min", "imdb_score", "imdb_votes",
         "age_rating", "synopsis", "url",
     )
     return stamp_batch(rows, at).select(*schemas.CATALOG_ROW_COLUMNS)

@@ -137,39 +137,53 @@ _CONTENT = "$.data.urlV2.node.content"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def rejection_reason(body: Column) -> Column:
-    """Why a detail body cannot become an item, or NULL when it can.
+def _parsed(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the body parsed as VARIANT (``_v``) and whether it is a JSON object (``_obj``).
 
-    ``invalid_json`` when it is not a JSON object; otherwise the first explicit
-    ``null`` along data, urlV2, node, content, scoring. Missing keys are fine.
+    The parse is produced by a one-row ``inline``: the optimizer neither pushes
+    filters on its result below that generator nor inlines it into later
+    projections, so each body is parsed exactly once.
     """
-    v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    reason = F.when(v.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("invalid_json"))
-    for name, path in DETAIL_NULL_PATHS:
-        reason = reason.when(F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False)),
-                             F.lit(name))
-    return reason
-
-
-def _leaf(v: Column, path: str) -> tuple[Column, Column]:
-    node = F.variant_get(v, path, "variant")
-    return node, F.schema_of_variant(node)
-
+    parsed = F.struct(F.try_parse_json(F.col(body)).alias("_v"),
+                      F.col(body).rlike(r"^[ \t\n\r]*\{").alias("_obj"))
+    return df.select(*df.columns, F.inline(F.array(parsed)))
 
-def _json_string(v: Column, path: str) -> Column:
-    node, kind = _leaf(v, path)
-    return F.when(kind == F.lit("STRING"), F.variant_get(node, "$", "string"))
 
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    """Add ``reason``: why a parsed detail body cannot become an item, or NULL when it can.
 
-def _json_int(v: Column, path: str) -> Column:
-    node, kind = _leaf(v, path)
-    return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(node, "$", "int"))
+    ``invalid_json`` when it is not a JSON object; otherwise the first explicit
+    ``null`` along data, urlV2, node, content, scoring. Missing keys are fine.
+    """
+    v = F.col("_v")
+    nulls = parsed.select(*parsed.columns, *[
+        F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False)).alias(f"_{name}")
+        for name, path in DETAIL_NULL_PATHS])
+    reason = F.when(v.isNull() | ~F.col("_obj"), F.lit("invalid_json"))
+    for name, _ in DETAIL_NULL_PATHS:
+        reason = reason.when(F.col(f"_{name}"), F.lit(name))
+    return nulls.select(*parsed.columns, reason.alias("reason"))
+
+
+# Detail fields: output column, path under the response, JSON kind.
+DETAIL_FIELDS = (
+    ("title", "$.data.urlV2.heading1", "string"),
+    ("release_year", f"{_CONTENT}.originalReleaseYear", "int"),
+    ("runtime_min", f"{_CONTENT}.runtime", "int"),
+    ("imdb_score", f"{_CONTENT}.scoring.imdbScore", "number"),
+    ("imdb_votes", f"{_CONTENT}.scoring.imdbVotes", "number"),
+    ("age_rating", f"{_CONTENT}.ageCertification", "string"),
+    ("synopsis", f"{_CONTENT}.shortDescription", "string"),
+)
 
 
-def _json_number(v: Column, path: str) -> Column:
-    node, kind = _leaf(v, path)
-    numeric = kind.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+def _typed_leaf(node: Column, kind_name: Column, kind: str) -> Column:
+    """A leaf's value when its JSON type matches ``kind``, else NULL."""
+    if kind == "string":
+        return F.when(kind_name == F.lit("STRING"), F.variant_get(node, "$", "string"))
+    if kind == "int":
+        return F.when(kind_name.isin(*_INTEGER_TYPES), F.try_variant_get(node, "$", "int"))
+    numeric = kind_name.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind_name.startswith("DECIMAL")
     return F.when(numeric, F.try_variant_get(node, "$", "double"))
 
 
@@ -181,27 +195,24 @@ def flatten_details(paired: DataFrame, base_url: str = "",
                     keys: Sequence[str] = (*LISTING_KEYS, "edge_index")) -> DataFrame:
     """Project the seven detail fields of each paired response into a typed API item.
 
-    Rejected bodies (see ``rejection_reason``) drop. A missing key or a value of
+    Rejected bodies (see ``rejected_details``) drop. A missing key or a value of
     the wrong JSON type gives NULL; votes written as ``1234.0`` are truncated to
-    1234. ``url`` is ``base_url + path``.
+    1234. ``url`` is ``base_url + path``. The body is parsed once per row; each
+    leaf is extracted once and then type-checked.
     """
-    v = F.try_parse_json(F.col("body"))
-    kept = paired.where(rejection_reason(F.col("body")).isNull())
-    return kept.select(
-        *keys,
-        _json_string(v, "$.data.urlV2.heading1").alias("title"),
-        _json_int(v, f"{_CONTENT}.originalReleaseYear").alias("release_year"),
-        _json_int(v, f"{_CONTENT}.runtime").alias("runtime_min"),
-        _json_number(v, f"{_CONTENT}.scoring.imdbScore").alias("imdb_score"),
-        _truncated_int(_json_number(v, f"{_CONTENT}.scoring.imdbVotes")).alias("imdb_votes"),
-        _json_string(v, f"{_CONTENT}.ageCertification").alias("age_rating"),
-        _json_string(v, f"{_CONTENT}.shortDescription").alias("synopsis"),
-        F.concat(F.lit(base_url), F.col("path")).alias("url"),
-    )
+    keys = list(keys)
+    kept = _with_reason(_parsed(paired.select(*keys, "path", "body"))).where(F.col("reason").isNull())
+    leaves = kept.select(*keys, "path", *[F.variant_get(F.col("_v"), path, "variant").alias(f"_{name}")
+                                          for name, path, _ in DETAIL_FIELDS])
+    kinds = leaves.select(*leaves.columns, *[F.schema_of_variant(F.col(f"_{name}")).alias(f"_k_{name}")
+                                             for name, _, _ in DETAIL_FIELDS])
+    values = {name: _typed_leaf(F.col(f"_{name}"), F.col(f"_k_{name}"), kind) for name, _, kind in DETAIL_FIELDS}
+    values["imdb_votes"] = _truncated_int(values["imdb_votes"])
+    return kinds.select(*keys, *[values[name].alias(name) for name, _, _ in DETAIL_FIELDS],
+                        F.concat(F.lit(base_url), F.col("path")).alias("url"))
 
 
 def rejected_details(title_details: DataFrame) -> DataFrame:
     """Every archived detail response (repeats included) that cannot become an item, with why."""
-    reason = rejection_reason(F.col("body"))
-    return (title_details.select("crawl_id", "path", "fetched_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    checked = _with_reason(_parsed(title_details.select("crawl_id", "path", "fetched_at", "body")))
+    return checked.where(F.col("reason").isNotNull()).select("crawl_id", "path", "fetched_at", "reason")

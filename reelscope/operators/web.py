@@ -28,9 +28,17 @@ _FIELDS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in H.FIELD
 
 
 def latest_pages(df: DataFrame, keys: list[str], payload: list[str], stamp: str = "fetched_at") -> DataFrame:
-    """One row per key: the columns of the latest fetch, ties by the greatest payload."""
+    """One row per key: the columns of the latest fetch, ties by the greatest payload.
+
+    Pages are hash-partitioned by their key into ``spark.sql.shuffle.partitions``
+    parts before the aggregate. That is the one shuffle the aggregate needs
+    anyway, but with a fixed count, so the CPU-heavy HTML parsing that follows
+    keeps that many parallel tasks instead of being coalesced into a few.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = F.max(F.struct(F.col(stamp), *[F.col(c) for c in payload])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [stamp, *payload]])
+    return (df.repartition(parts, *keys).groupBy(*keys).agg(best)
+            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [stamp, *payload]]))
 
 
 def extract_links(grid_pages: DataFrame) -> DataFrame:
@@ -46,8 +54,9 @@ def extract_links(grid_pages: DataFrame) -> DataFrame:
 def attach_title_pages(links: DataFrame, title_pages: DataFrame) -> DataFrame:
     """Pair each grid link with its crawl's latest title page at exactly that URL."""
     pages = latest_pages(title_pages, ["crawl_id", "url"], ["html"]).drop("fetched_at")
-    pairs = links.join(pages, (links["crawl_id"] == pages["crawl_id"]) & (links["link"] == pages["url"]), "inner")
-    return pairs.select(*[links[k] for k in LINK_KEYS], links["link"].alias("url"), pages["html"])
+    keyed = links.withColumnRenamed("link", "url")
+    pairs = keyed.join(pages, ["crawl_id", "url"], "inner")
+    return pairs.select(*LINK_KEYS, "url", "html")
 
 
 @F.pandas_udf(_FIELDS_SCHEMA)

@@ -18,6 +18,7 @@ earlier attempt instead of appending a second copy.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -125,7 +126,7 @@ def crawl_catalog_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     rows = api_rows(t.listing_pages(), t.title_details()).valid
-    return ReportSet(rows, t.providers()).size()
+    return ReportSet(rows, t.providers(), as_of_year=datetime.date.today().year).size()
 
 
 def post_ingest_exclusivity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,4 +134,4 @@ def post_ingest_exclusivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     new = api_rows(t.listing_pages(), t.title_details()).valid
     bag = t.catalog().select(*schemas.CATALOG_ROW_COLUMNS).unionByName(new.select(*schemas.CATALOG_ROW_COLUMNS))
-    return ReportSet(bag, t.providers()).exclusivity()
+    return ReportSet(bag, t.providers(), as_of_year=datetime.date.today().year).exclusivity()
