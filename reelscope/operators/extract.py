@@ -216,3 +216,13 @@ def rejected_details(title_details: DataFrame) -> DataFrame:
     """Every archived detail response (repeats included) that cannot become an item, with why."""
     checked = _with_reason(_parsed(title_details.select("crawl_id", "path", "fetched_at", "body")))
     return checked.where(F.col("reason").isNotNull()).select("crawl_id", "path", "fetched_at", "reason")
+
+
+def listing_sizes(listing_pages: DataFrame) -> DataFrame:
+    """Per crawl, provider and category: listed edges and distinct listed paths.
+
+    Tracks how each provider's listed catalog changes from crawl to crawl.
+    """
+    edges = explode_listings(listing_pages)
+    return (edges.groupBy(*PAIR_KEYS)
+            .agg(F.count(F.lit(1)).alias("n_listed"), F.countDistinct("path").alias("n_paths")))

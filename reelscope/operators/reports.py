@@ -245,3 +245,20 @@ def with_display_names(report: DataFrame, providers: DataFrame) -> DataFrame:
     names = providers.select(F.col("provider").alias("_slug"), F.col("display_name").alias("_dn"))
     out = report.join(names, report["provider"] == names["_slug"], "left")
     return out.withColumn("display_name", F.coalesce(F.col("_dn"), F.col("provider"))).drop("_slug", "_dn")
+
+
+def age_rating_profile(catalog: DataFrame, providers: DataFrame) -> DataFrame:
+    """Rows per provider and age rating, with their share of the provider's rows.
+
+    A NULL rating is its own group. Aggregated by (provider_id, age_rating)
+    before the dimension join; the per-provider total is a window over the
+    aggregate, partitioned by provider.
+    """
+    from pyspark.sql import Window
+
+    counts = catalog.groupBy("provider_id", "age_rating").agg(F.count(F.lit(1)).alias("n_titles"))
+    total = F.sum("n_titles").over(Window.partitionBy("provider_id"))
+    shared = counts.withColumn("_total", total)
+    joined = with_provider(shared, providers)
+    return joined.select("provider", "age_rating", "n_titles",
+                         pct(F.col("n_titles"), F.col("_total")).alias("pct_titles"))

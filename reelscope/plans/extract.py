@@ -71,3 +71,8 @@ def attach_title_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, year, runtime, rating, age rating and synopsis text of each paired page."""
     return W.extract_fields(_title_pages(Tables(spark, tables_dir)))
+
+
+def listing_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl, provider and category: listed edges and distinct listed paths."""
+    return X.listing_sizes(Tables(spark, tables_dir).listing_pages())

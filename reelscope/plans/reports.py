@@ -293,3 +293,17 @@ FROM ({CATALOG_SIZE_SQL}) s LEFT JOIN providers p ON s.provider = p.provider
 """
 
 READ_CATALOG_SQL = "SELECT * FROM catalog"
+
+
+def age_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and age rating: rows and their share of the provider's rows."""
+    t = Tables(spark, tables_dir)
+    return R.age_rating_profile(t.catalog(), dimension(t.providers()))
+
+
+AGE_RATING_PROFILE_SQL = f"""
+SELECT p.provider, c.age_rating, count(*) AS n_titles,
+       {_pct("count(*)", "sum(count(*)) OVER (PARTITION BY c.provider_id)")} AS pct_titles
+FROM {_JOINED}
+GROUP BY p.provider, c.provider_id, c.age_rating
+"""
