@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelscope.operators import reshape as RS
 from reelscope.operators import scores as SC
 from reelscope.operators.reports import with_display_names
+from reelscope.plans import reports as _R
 from reelscope.plans.reports import ReportSet
 
 
@@ -274,3 +275,131 @@ def technical_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     page = with_display_names(page, rs.providers)
     return page.select("provider", "display_name", "avg_film_min", "avg_episode_min", "metric", "value",
                        "share", "n_exclusive", "pct_exclusive")
+
+
+# ---- Plain-SQL statements of the dashboard jobs, built on the report statements.
+
+
+def _long_sql(report_sql: str, labels: dict[str, str]) -> str:
+    parts = [f"SELECT provider, '{label}' AS metric, {col} AS value FROM ({report_sql}) r"
+             for col, label in labels.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+CATEGORY_COUNTS_LONG_SQL = _long_sql(_R.CATALOG_SIZE_SQL, RS.CATEGORY_LABELS)
+QUALITY_SHARES_LONG_SQL = _long_sql(_R.CATALOG_QUALITY_SQL, RS.QUALITY_LABELS_PCT)
+QUALITY_COUNTS_LONG_SQL = _long_sql(_R.CATALOG_QUALITY_SQL, RS.QUALITY_LABELS_N)
+RECENCY_SHARES_LONG_SQL = _long_sql(_R.CATALOG_RECENCY_SQL, RS.RECENCY_LABELS)
+DECADES_LONG_SQL = _long_sql(_R.DECADE_HISTOGRAM_SQL, RS.DECADE_LABELS)
+COST_BY_QUALITY_LONG_SQL = _long_sql(_R.COST_BENEFIT_SQL, RS.COST_QUALITY_LABELS)
+COST_BY_CATEGORY_LONG_SQL = _long_sql(_R.COST_BENEFIT_SQL, RS.COST_CATEGORY_LABELS)
+RUNTIME_BANDS_LONG_SQL = _long_sql(_R.RUNTIME_PROFILE_SQL, RS.RUNTIME_BAND_LABELS)
+
+
+def _share_sql(series: str, long_sql: str) -> str:
+    return (f"SELECT '{series}' AS series, provider, metric, value, "
+            f"CAST(100 * value AS DOUBLE) / NULLIF(CAST(SUM(COALESCE(value, 0)) OVER (PARTITION BY provider) "
+            f"AS DOUBLE), 0) AS share FROM ({long_sql}) l")
+
+
+SHARE_WITHIN_PROVIDER_SQL = (_share_sql("category", CATEGORY_COUNTS_LONG_SQL) + "\nUNION ALL\n"
+                             + _share_sql("runtime_band", RUNTIME_BANDS_LONG_SQL))
+
+SCORE_INPUTS_SQL = f"""
+SELECT s.provider, s.monthly_fee, s.n_titles, s.pct_series, q.avg_score, c.cost_per_title, r.pct_last5,
+       e.pct_exclusive,
+       MAX(CAST(s.n_titles AS DOUBLE)) OVER () AS max_titles,
+       MAX(c.cost_per_title) OVER () AS max_cost
+FROM ({_R.CATALOG_SIZE_SQL}) s
+LEFT JOIN ({_R.CATALOG_QUALITY_SQL}) q ON q.provider = s.provider
+LEFT JOIN ({_R.COST_BENEFIT_SQL}) c ON c.provider = s.provider
+LEFT JOIN ({_R.CATALOG_RECENCY_SQL}) r ON r.provider = s.provider
+LEFT JOIN ({_R.EXCLUSIVITY_SQL}) e ON e.provider = s.provider
+"""
+
+_SCORES = """CAST(n_titles AS DOUBLE) / max_titles * 10 AS quantity,
+       (avg_score - 6) / 2 * 10 AS quality,
+       CASE WHEN max_cost <> 0 THEN 10.0 - cost_per_title / max_cost * 10 END AS cost,
+       pct_last5 / 10 AS recency,
+       pct_exclusive / 10 AS exclusivity"""
+
+OVERVIEW_SCORES_SQL = f"SELECT provider, {_SCORES} FROM ({SCORE_INPUTS_SQL}) i"
+
+COMPARISON_SCORES_ALL_SQL = (f"SELECT provider, {_SCORES}, 5.0 + (pct_series - 50) / 10 AS diversity "
+                             f"FROM ({SCORE_INPUTS_SQL}) i")
+
+VALUE_INDEX_ALL_SQL = f"""
+SELECT provider, monthly_fee, value_index,
+       CASE WHEN monthly_fee <> 0 THEN value_index / CAST(monthly_fee AS DOUBLE) END AS value_per_fee
+FROM (SELECT provider, monthly_fee,
+             CAST(n_titles AS DOUBLE) / max_titles * 3 + (avg_score - 6) / 2 * 3
+             + pct_last5 / 100 * 2 + pct_exclusive / 100 * 2 AS value_index
+      FROM ({SCORE_INPUTS_SQL}) i) v
+"""
+
+COMPARISON_TABLE_ALL_SQL = f"""
+SELECT s.provider, c.monthly_fee, s.n_titles, s.pct_films, s.pct_series, q.avg_score, q.pct_7plus,
+       r.pct_last5, t.avg_film_min, e.pct_exclusive, c.cost_per_title
+FROM ({_R.CATALOG_SIZE_SQL}) s
+LEFT JOIN ({_R.COST_BENEFIT_SQL}) c ON c.provider = s.provider
+LEFT JOIN ({_R.CATALOG_QUALITY_SQL}) q ON q.provider = s.provider
+LEFT JOIN ({_R.CATALOG_RECENCY_SQL}) r ON r.provider = s.provider
+LEFT JOIN ({_R.RUNTIME_PROFILE_SQL}) t ON t.provider = s.provider
+LEFT JOIN ({_R.EXCLUSIVITY_SQL}) e ON e.provider = s.provider
+"""
+
+
+def best_in_column_sql(comparison_sql: str) -> str:
+    """Best-value flags over the rows of a comparison-table statement."""
+    high = [f"COALESCE({c} = MAX({c}) OVER (), FALSE) AS best_{c}" for c in SC.BEST_HIGH]
+    low = [f"COALESCE({c} = MIN({c}) OVER (), FALSE) AS best_{c}" for c in SC.BEST_LOW]
+    return f"SELECT provider, {', '.join(high + low)} FROM ({comparison_sql}) t"
+
+
+MIN_MAX_SCALE_SQL = f"""
+SELECT provider,
+       {", ".join(f"CASE WHEN MAX({c}) OVER () <> MIN({c}) OVER () THEN CAST({c} - MIN({c}) OVER () AS DOUBLE) / "
+                  f"(MAX({c}) OVER () - MIN({c}) OVER ()) * 10 END AS scaled_{c}"
+                  for c in ("n_titles", "n_films", "n_series"))}
+FROM ({_R.CATALOG_SIZE_SQL}) s
+"""
+
+PRICE_VS_QUALITY_SQL = f"""
+SELECT c.provider, c.monthly_fee, c.n_titles, q.avg_score
+FROM ({_R.COST_BENEFIT_SQL}) c JOIN ({_R.CATALOG_QUALITY_SQL}) q ON q.provider = c.provider
+"""
+
+SIZE_RANKING_SQL = f"""
+SELECT provider, n_titles, CAST(ROW_NUMBER() OVER (ORDER BY n_titles DESC NULLS FIRST, provider) AS INT) AS position
+FROM ({_R.CATALOG_SIZE_SQL}) s
+"""
+
+
+def _positions_sql(name: str, report_sql: str, order: str) -> str:
+    return (f"SELECT '{name}' AS report, provider, CAST(ROW_NUMBER() OVER (ORDER BY {order}provider) AS INT) "
+            f"AS position FROM ({report_sql}) r")
+
+
+ORDERED_REPORTS_SQL = "\nUNION ALL\n".join([
+    _positions_sql("catalog_size", _R.CATALOG_SIZE_SQL, "n_titles DESC NULLS FIRST, "),
+    _positions_sql("catalog_quality", _R.CATALOG_QUALITY_SQL, "avg_score DESC NULLS FIRST, "),
+    _positions_sql("catalog_recency", _R.CATALOG_RECENCY_SQL, "avg_year DESC NULLS FIRST, "),
+    _positions_sql("cost_benefit", _R.COST_BENEFIT_SQL, "cost_per_title ASC NULLS LAST, "),
+    _positions_sql("runtime_profile", _R.RUNTIME_PROFILE_SQL, ""),
+    _positions_sql("exclusivity", _R.EXCLUSIVITY_SQL, "pct_exclusive DESC NULLS FIRST, "),
+])
+
+HEADLINE_LEADERS_SQL = f"""
+WITH v AS (
+  SELECT 'n_titles' AS metric, provider, CAST(n_titles AS DOUBLE) AS value, -CAST(n_titles AS DOUBLE) AS k
+    FROM ({_R.CATALOG_SIZE_SQL}) a
+  UNION ALL SELECT 'cost_per_title', provider, cost_per_title, cost_per_title FROM ({_R.COST_BENEFIT_SQL}) b
+  UNION ALL SELECT 'avg_score', provider, avg_score, -avg_score FROM ({_R.CATALOG_QUALITY_SQL}) c
+  UNION ALL SELECT 'pct_last5', provider, pct_last5, -pct_last5 FROM ({_R.CATALOG_RECENCY_SQL}) d
+), top AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY metric ORDER BY k ASC NULLS LAST, provider) AS rn FROM v
+)
+SELECT metric, top.provider AS leader, COALESCE(p.display_name, top.provider) AS display_name, value
+FROM top LEFT JOIN providers p ON p.provider = top.provider
+WHERE rn = 1
+"""

@@ -1,13 +1,10 @@
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from reelscope.session import build_session  # noqa: E402
+from reelscope.session import build_session
 
 TABLES = ["catalog", "providers", "listing_pages", "title_details", "grid_pages", "title_pages",
           "api_items", "html_items"]
