@@ -76,3 +76,92 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, provider and category: listed edges and distinct listed paths."""
     return X.listing_sizes(Tables(spark, tables_dir).listing_pages())
+
+
+# ---- Plain-SQL statements of the JSON extraction jobs.
+
+LISTING_SEEDS_SQL = f"""
+SELECT p.provider_id, c.category, p.provider,
+       '{SITE}/br/provedor/' || p.provider || '/' || c.category AS url,
+       CASE WHEN c.category = 'filmes' THEN 'MOVIE' ELSE 'SHOW' END AS object_type,
+       CAST(0 AS INTEGER) AS page_offset
+FROM providers p CROSS JOIN (VALUES ('filmes'), ('series')) c(category)
+"""
+
+_LATEST_PAGES = """
+SELECT * FROM listing_pages
+QUALIFY row_number() OVER (PARTITION BY crawl_id, provider_id, category, page_offset
+                           ORDER BY fetched_at DESC, body DESC) = 1
+"""
+
+EXPLODE_LISTINGS_SQL = f"""
+WITH pages AS ({_LATEST_PAGES}),
+valid AS (SELECT *, json_extract(body, '$.data.popularTitles.edges') AS arr FROM pages WHERE json_valid(body)),
+arrays AS (SELECT * FROM valid WHERE json_type(arr) = 'ARRAY'),
+edges AS (
+  SELECT crawl_id, provider_id, category, page_offset, i AS edge_index,
+         json_extract(arr, '$[' || i || ']') AS edge
+  FROM (SELECT *, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i FROM arrays) x
+)
+SELECT crawl_id, provider_id, category, page_offset, CAST(edge_index AS INTEGER) AS edge_index,
+       json_extract_string(edge, '$.node.id') AS node_id,
+       json_extract_string(edge, '$.node.content.title') AS title,
+       json_extract_string(edge, '$.node.content.fullPath') AS path
+FROM edges
+WHERE json_extract_string(edge, '$.node.content.fullPath') <> ''
+"""
+
+LISTING_SIZES_SQL = f"""
+SELECT crawl_id, provider_id, category, count(*) AS n_listed, count(DISTINCT path) AS n_paths
+FROM ({EXPLODE_LISTINGS_SQL}) e GROUP BY crawl_id, provider_id, category
+"""
+
+_REASON = """CASE WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
+            WHEN json_type(body, '$.data') = 'NULL' THEN 'null_data'
+            WHEN json_type(body, '$.data.urlV2') = 'NULL' THEN 'null_urlV2'
+            WHEN json_type(body, '$.data.urlV2.node') = 'NULL' THEN 'null_node'
+            WHEN json_type(body, '$.data.urlV2.node.content') = 'NULL' THEN 'null_content'
+            WHEN json_type(body, '$.data.urlV2.node.content.scoring') = 'NULL' THEN 'null_scoring' END"""
+
+REJECTED_DETAILS_SQL = f"""
+SELECT crawl_id, path, fetched_at, reason
+FROM (SELECT crawl_id, path, fetched_at, {_REASON} AS reason FROM title_details) d
+WHERE reason IS NOT NULL
+"""
+
+ATTACH_DETAILS_SQL = f"""
+SELECT e.crawl_id, e.provider_id, e.category, e.page_offset, e.edge_index, e.path, d.body
+FROM ({EXPLODE_LISTINGS_SQL}) e
+JOIN (SELECT * FROM title_details
+      QUALIFY row_number() OVER (PARTITION BY crawl_id, path ORDER BY fetched_at DESC, body DESC) = 1) d
+  ON d.crawl_id = e.crawl_id AND d.path = e.path
+"""
+
+_C = "$.data.urlV2.node.content"
+
+
+def _typed(path: str, kind: str) -> str:
+    t = f"json_type(body, '{path}')"
+    v = f"json_extract_string(body, '{path}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {v} END"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS INTEGER) END"
+    return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) END"
+
+
+FLATTEN_DETAILS_SQL = f"""
+SELECT crawl_id, provider_id, category, page_offset, edge_index,
+       {_typed("$.data.urlV2.heading1", "string")} AS title,
+       {_typed(f"{_C}.originalReleaseYear", "int")} AS release_year,
+       {_typed(f"{_C}.runtime", "int")} AS runtime_min,
+       {_typed(f"{_C}.scoring.imdbScore", "number")} AS imdb_score,
+       CASE WHEN {_typed(f"{_C}.scoring.imdbVotes", "number")} > -2147483649
+             AND {_typed(f"{_C}.scoring.imdbVotes", "number")} < 2147483648
+            THEN CAST(trunc({_typed(f"{_C}.scoring.imdbVotes", "number")}) AS INTEGER) END AS imdb_votes,
+       {_typed(f"{_C}.ageCertification", "string")} AS age_rating,
+       {_typed(f"{_C}.shortDescription", "string")} AS synopsis,
+       '{SITE}' || path AS url
+FROM (SELECT * FROM ({ATTACH_DETAILS_SQL}) a WHERE json_valid(body)) v
+WHERE ({_REASON}) IS NULL
+"""

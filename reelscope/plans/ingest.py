@@ -31,6 +31,8 @@ from reelscope.operators import extract as X
 from reelscope.operators import validate as V
 from reelscope.operators import web as W
 from reelscope.operators.joins import dimension
+from reelscope.plans import extract as _X
+from reelscope.plans import reports as _R
 from reelscope.plans.extract import SITE
 from reelscope.plans.reports import ReportSet
 from reelscope.session import delete_own, work_dir
@@ -135,3 +137,25 @@ def post_ingest_exclusivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = api_rows(t.listing_pages(), t.title_details()).valid
     bag = t.catalog().select(*schemas.CATALOG_ROW_COLUMNS).unionByName(new.select(*schemas.CATALOG_ROW_COLUMNS))
     return ReportSet(bag, t.providers(), as_of_year=datetime.date.today().year).exclusivity()
+
+
+# ---- Plain-SQL statements of the crawl reports, built on the extraction and report statements.
+
+# Valid rows a load of the archives adds (empty strings as NULL, catalog constraints applied).
+_VALID_CRAWL_ROWS = f"""
+SELECT * FROM (
+  SELECT NULLIF(provider_id, '') AS provider_id, NULLIF(category, '') AS category,
+         NULLIF(title, '') AS title, NULLIF(age_rating, '') AS age_rating, NULLIF(url, '') AS url
+  FROM ({_X.FLATTEN_DETAILS_SQL}) f) r
+WHERE provider_id IS NOT NULL AND category IS NOT NULL AND length(provider_id) <= 50
+  AND length(category) <= 20 AND coalesce(length(title), 0) <= 200
+  AND coalesce(length(age_rating), 0) <= 20 AND coalesce(length(url), 0) <= 500
+"""
+
+CRAWL_CATALOG_SIZE_SQL = (f"WITH bag AS ({_VALID_CRAWL_ROWS})\n"
+                          + _R.CATALOG_SIZE_SQL.replace("FROM catalog", "FROM bag"))
+
+POST_INGEST_EXCLUSIVITY_SQL = (
+    f"WITH bag AS (SELECT provider_id, category, title FROM catalog UNION ALL "
+    f"SELECT provider_id, category, title FROM ({_VALID_CRAWL_ROWS}) v)\n"
+    + _R.EXCLUSIVITY_SQL.replace("FROM catalog", "FROM bag"))
