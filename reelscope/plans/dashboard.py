@@ -24,6 +24,11 @@ def _rs(spark: SparkSession, tables_dir: str) -> ReportSet:
     return ReportSet.from_tables(spark, tables_dir)
 
 
+def _shared(spark: SparkSession, tables_dir: str) -> ReportSet:
+    """A report set whose aggregates are computed once, for jobs combining several reports."""
+    return ReportSet.from_tables(spark, tables_dir, materialize=True)
+
+
 def _inputs(rs: ReportSet) -> DataFrame:
     return SC.score_inputs(rs.size(), rs.quality(), rs.cost(), rs.recency(), rs.exclusivity())
 
@@ -82,7 +87,7 @@ def _shares(rs: ReportSet) -> DataFrame:
 
 def share_within_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each slice's share of its provider's total, for the category split and runtime bands."""
-    return _shares(_rs(spark, tables_dir)).select("series", "provider", "metric", "value", "share")
+    return _shares(_shared(spark, tables_dir)).select("series", "provider", "metric", "value", "share")
 
 
 def provider_slices(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
@@ -103,19 +108,19 @@ def select_providers(spark: SparkSession, tables_dir: str,
 
 def overview_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five scores per provider: quantity, quality, cost, recency, exclusivity."""
-    return SC.overview_scores(_inputs(_rs(spark, tables_dir)))
+    return SC.overview_scores(_inputs(_shared(spark, tables_dir)))
 
 
 def comparison_scores(spark: SparkSession, tables_dir: str,
                       selected: Sequence[str] | None = None) -> DataFrame:
     """Overview scores plus diversity for the chosen providers (maxima over all)."""
-    return SC.comparison_scores(_inputs(_rs(spark, tables_dir)), selected)
+    return SC.comparison_scores(_inputs(_shared(spark, tables_dir)), selected)
 
 
 def value_index(spark: SparkSession, tables_dir: str,
                 selected: Sequence[str] | None = None) -> DataFrame:
     """Weighted value index and index per unit of fee for the chosen providers."""
-    return SC.value_index(_inputs(_rs(spark, tables_dir)), selected)
+    return SC.value_index(_inputs(_shared(spark, tables_dir)), selected)
 
 
 def _comparison(rs: ReportSet, selected: Sequence[str] | None) -> DataFrame:
@@ -126,13 +131,13 @@ def _comparison(rs: ReportSet, selected: Sequence[str] | None) -> DataFrame:
 def comparison_table(spark: SparkSession, tables_dir: str,
                      selected: Sequence[str] | None = None) -> DataFrame:
     """Eleven headline columns per chosen provider, matched on provider."""
-    return _comparison(_rs(spark, tables_dir), selected)
+    return _comparison(_shared(spark, tables_dir), selected)
 
 
 def best_in_column(spark: SparkSession, tables_dir: str,
                    selected: Sequence[str] | None = None) -> DataFrame:
     """Flags for the best of seven comparison columns among the chosen providers."""
-    return SC.best_in_column(_comparison(_rs(spark, tables_dir), selected))
+    return SC.best_in_column(_comparison(_shared(spark, tables_dir), selected))
 
 
 def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +147,7 @@ def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_vs_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee, title count and mean score per provider, side by side."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     return SC.price_vs_quality(rs.cost(), rs.quality())
 
 
@@ -150,7 +155,7 @@ def price_vs_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row positions of the six sorted reports, NULL placement and ties fixed."""
-    return SC.report_positions(_rs(spark, tables_dir).all())
+    return SC.report_positions(_shared(spark, tables_dir).all())
 
 
 def size_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,12 +172,12 @@ def _leaders(rs: ReportSet) -> DataFrame:
 
 def headline_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leader of the four headline cards, computed from the reports."""
-    return _leaders(_rs(spark, tables_dir))
+    return _leaders(_shared(spark, tables_dir))
 
 
 def dashboard_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven reports of one dashboard run as (report, provider, metric, value) rows."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     parts = []
     for name, report in rs.all().items():
         metrics = {c: c for c in report.columns if c != "provider"}
@@ -189,7 +194,7 @@ def dashboard_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size ranking, five scores and the headline cards each provider leads."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     ranking = SC.size_ranking(rs.size())
     scores = SC.overview_scores(_inputs(rs))
     leads = (_leaders(rs).groupBy(F.col("leader").alias("provider"))
@@ -204,7 +209,7 @@ def overview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comparison_page(spark: SparkSession, tables_dir: str,
                     selected: Sequence[str] | None = None) -> DataFrame:
     """Headline table, six scores, value index and best-value flags for the chosen providers."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     table = _comparison(rs, selected)
     inputs = _inputs(rs)
     scores = SC.comparison_scores(inputs, selected)
@@ -230,7 +235,7 @@ def size_diversity_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean score and, per threshold, counts and shares of well-voted titles."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     q = rs.quality()
     counts = RS.quality_counts_long(q).withColumnRenamed("value", "n")
     shares = RS.quality_shares_long(q).withColumnRenamed("value", "pct")
@@ -242,7 +247,7 @@ def quality_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recency_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean year, recent shares and the release-decade distribution per provider."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     decades = RS.decades_long(rs.decades())
     page = decades.join(rs.recency().select("provider", "avg_year", "pct_last5", "pct_last2"),
                         "provider", "left")
@@ -252,7 +257,7 @@ def recency_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fees, cost per title group and the price-versus-quality pairing per provider."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     cost = rs.cost()
     series = (RS.cost_by_quality_long(cost).select(F.lit("quality").alias("chart"), "*")
               .unionByName(RS.cost_by_category_long(cost).select(F.lit("category").alias("chart"), "*")))
@@ -266,7 +271,7 @@ def cost_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def technical_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runtime means, film runtime bands with shares, and exclusivity per provider."""
-    rs = _rs(spark, tables_dir)
+    rs = _shared(spark, tables_dir)
     runtime = rs.runtime()
     bands = RS.share_within_provider(RS.runtime_bands_long(runtime), "runtime_band")
     page = (runtime.select("provider", "avg_film_min", "avg_episode_min")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import reports as R
 from reelscope.operators.joins import dimension
+from reelscope.session import work_dir
 from reelscope.sources.tables import Tables
 
 
@@ -33,16 +34,34 @@ def catalog_as_of_year(catalog: DataFrame) -> int:
 
 
 class ReportSet:
-    """The per-provider reports of one dashboard run, sharing one catalog scan."""
+    """The per-provider reports of one dashboard run, sharing one catalog scan.
+
+    With ``materialize=True`` (for pages that combine several reports) the
+    per-provider aggregate and the exclusivity counts are computed once and
+    checkpointed to the shared checkpoint folder: every report then reads those
+    few rows instead of re-planning its own scan of the catalog, since each
+    report prunes the aggregate differently and Spark could not reuse the
+    exchange between them.
+    """
 
     def __init__(self, catalog: DataFrame, providers: DataFrame, as_of_year: int | None = None,
-                 min_votes: int = 1000, cost_scale: int = 2):
+                 min_votes: int = 1000, cost_scale: int = 2, materialize: bool = False):
         self.catalog = catalog
         self.providers = dimension(providers)
         self._as_of_year = as_of_year
         self.min_votes = min_votes
         self.cost_scale = cost_scale
+        self.materialize = materialize
         self._measures: DataFrame | None = None
+        self._exclusivity: DataFrame | None = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        spark = df.sparkSession
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(work_dir(spark))
+        return df.checkpoint(eager=True)
 
     @property
     def as_of_year(self) -> int:
@@ -54,7 +73,7 @@ class ReportSet:
     def measures(self) -> DataFrame:
         """The shared per-provider aggregate, built once per report set."""
         if self._measures is None:
-            self._measures = R.provider_measures(self.catalog, self.as_of_year, self.min_votes)
+            self._measures = self._keep(R.provider_measures(self.catalog, self.as_of_year, self.min_votes))
         return self._measures
 
     @classmethod
@@ -81,7 +100,9 @@ class ReportSet:
         return R.runtime_profile(self.measures, self.providers)
 
     def exclusivity(self) -> DataFrame:
-        return R.exclusivity(self.catalog, self.measures, self.providers)
+        if self._exclusivity is None:
+            self._exclusivity = self._keep(R.exclusivity(self.catalog, self.measures, self.providers))
+        return self._exclusivity
 
     def all(self) -> dict[str, DataFrame]:
         """The seven reports by name, in dashboard order."""
