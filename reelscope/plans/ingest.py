@@ -42,28 +42,36 @@ from reelscope.sources.tables import Tables
 
 @dataclass
 class LoadRows:
-    """The rows of one load before storage: valid, invalid (with violations), rejected responses."""
+    """The rows of one load before storage.
 
-    valid: DataFrame
-    invalid: DataFrame
+    ``checked`` holds every cleaned row with its ``violations``; ``rejected`` the
+    archived responses that could not become rows, with reasons.
+    """
+
+    checked: DataFrame
     rejected: DataFrame | None = None
 
+    @property
+    def valid(self) -> DataFrame:
+        return V.split_valid(self.checked)[0]
+
+    @property
+    def invalid(self) -> DataFrame:
+        return V.split_valid(self.checked)[1]
+
 
 def api_rows(listing_pages: DataFrame, title_details: DataFrame, site: str = SITE) -> LoadRows:
     """Catalog rows from archived API responses: one per listed edge with a usable detail."""
     paired = X.attach_details(X.explode_listings(listing_pages), title_details)
     items = X.flatten_details(paired, base_url=site)
-    valid, invalid = V.split_valid(V.validate_rows(C.clean_api_items(items)))
-    return LoadRows(valid, invalid, X.rejected_details(title_details))
+    return LoadRows(V.validate_rows(C.clean_api_items(items)), X.rejected_details(title_details))
 
 
 def html_rows(grid_pages: DataFrame, title_pages: DataFrame, providers: DataFrame) -> LoadRows:
     """Catalog rows from archived web grids and title pages, slugs mapped to provider ids."""
     links = W.extract_links(grid_pages)
     fields = W.extract_fields(W.attach_title_pages(links, title_pages))
-    rows = C.clean_html_items(W.web_items(fields), providers)
-    valid, invalid = V.split_valid(V.validate_rows(rows))
-    return LoadRows(valid, invalid)
+    return LoadRows(V.validate_rows(C.clean_html_items(W.web_items(fields), providers)))
 
 
 def fingerprint(*frames: tuple[DataFrame, list[str]]) -> str:
@@ -77,15 +85,19 @@ def fingerprint(*frames: tuple[DataFrame, list[str]]) -> str:
 
 
 def store_load(spark: SparkSession, rows: LoadRows, store: CatalogStore, batch_id: str) -> DataFrame:
-    """Quarantine, stage, number and write one load; return the appended rows read back."""
+    """Quarantine, stage, number and write one load; return the appended rows read back.
+
+    The checked rows are computed once, into the staging copy; the quarantine
+    and the numbered load are both read from it.
+    """
     if rows.rejected is not None:
         store.write_quarantine(rows.rejected, "rejected_responses", batch_id)
-    store.write_quarantine(rows.invalid, "invalid_rows", batch_id)
     staging = f"{work_dir(spark)}/stage-{uuid.uuid4().hex}"
-    rows.valid.select(*schemas.CATALOG_ROW_COLUMNS).write.parquet(staging)
+    rows.checked.select(*schemas.CATALOG_ROW_COLUMNS, "violations").write.parquet(staging)
     try:
-        staged = spark.read.schema(schemas.CATALOG_ROW).parquet(staging)
-        numbered = V.assign_ids(staged, store.max_id(excluding_batch=batch_id))
+        valid, invalid = V.split_valid(spark.read.parquet(staging))
+        store.write_quarantine(invalid, "invalid_rows", batch_id)
+        numbered = V.assign_ids(valid, store.max_id(excluding_batch=batch_id))
         return store.write_load(numbered, batch_id)
     finally:
         delete_own(spark, staging)
@@ -115,8 +127,7 @@ def append_items(spark: SparkSession, items: DataFrame, store: CatalogStore,
     """Clean, check, number and append API items; return the whole catalog read back."""
     if batch_id is None:
         batch_id = "items-" + fingerprint((items, items.columns))
-    valid, invalid = V.split_valid(V.validate_rows(C.clean_api_items(items)))
-    store_load(spark, LoadRows(valid, invalid), store, batch_id)
+    store_load(spark, LoadRows(V.validate_rows(C.clean_api_items(items))), store, batch_id)
     return store.read_catalog()
 
 

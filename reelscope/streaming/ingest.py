@@ -2,7 +2,8 @@
 
 Items arrive as Parquet files in a landing folder. A file-source stream reads
 them with a fixed schema, ``maxFilesPerTrigger`` files per micro-batch, and
-``foreachBatch`` cleans, checks, numbers and writes each micro-batch:
+``foreachBatch`` cleans, checks, numbers and writes each micro-batch (kept in
+memory for the three passes it takes: quarantine, row counts, load):
 
 * The micro-batch's load folder is named by the query name and batch id and
   written in overwrite mode. Spark replays a batch after a failure with the
@@ -69,11 +70,14 @@ def stream_ingest(spark: SparkSession, items: DataFrame, clean: Callable[[DataFr
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"{query_name}-{batch_id:010d}"
-        checked = V.validate_rows(clean(batch))
-        valid, invalid = V.split_valid(checked)
-        store.write_quarantine(invalid, "invalid_rows", load)
-        numbered = V.assign_ids(valid.select(*schemas.CATALOG_ROW_COLUMNS), base + batch_id * ID_STRIDE)
-        store.write_load(numbered, load)
+        checked = V.validate_rows(clean(batch)).persist()
+        try:
+            valid, invalid = V.split_valid(checked)
+            store.write_quarantine(invalid, "invalid_rows", load)
+            numbered = V.assign_ids(valid.select(*schemas.CATALOG_ROW_COLUMNS), base + batch_id * ID_STRIDE)
+            store.write_load(numbered, load)
+        finally:
+            checked.unpersist()
 
     writer = (items.writeStream.queryName(query_name).option("checkpointLocation", f"{checkpoint}/state")
               .foreachBatch(load_batch))
