@@ -96,8 +96,9 @@ def with_provider(df: DataFrame, providers: DataFrame) -> DataFrame:
     return joined.select(*df.columns, "provider", "monthly_fee", "display_name")
 
 
-def _joined(measures: DataFrame, providers: DataFrame) -> DataFrame:
-    return with_provider(measures, providers)
+def _joined(measures: DataFrame, providers: DataFrame | None) -> DataFrame:
+    """The measures with provider columns; ``providers=None`` means they are already joined."""
+    return measures if providers is None else with_provider(measures, providers)
 
 
 def catalog_size(measures: DataFrame, providers: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def _title_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
-def exclusivity(catalog: DataFrame, measures: DataFrame, providers: DataFrame) -> DataFrame:
+def exclusivity(catalog: DataFrame, measures: DataFrame, providers: DataFrame | None) -> DataFrame:
     """Count and share of each provider's titled rows whose title no other provider_id carries.
 
     A title's reach counts every provider_id value over all rows, before the
@@ -212,7 +213,8 @@ def exclusivity(catalog: DataFrame, measures: DataFrame, providers: DataFrame) -
     exclusive = (stats.where(F.col("n_providers") == 1)
                  .groupBy(F.col("only_provider").alias("provider_id"))
                  .agg(F.sum("provider_rows").alias("n_exclusive")))
-    titled = measures.where(F.col("n_titled") > 0).select("provider_id", "n_titled")
+    keep = ["provider_id", "n_titled"] + (["provider"] if providers is None else [])
+    titled = measures.where(F.col("n_titled") > 0).select(*keep)
     m = _joined(titled.join(exclusive, "provider_id", "left"), providers)
     n_exclusive = F.coalesce(F.col("n_exclusive"), F.lit(0)).cast("long")
     return m.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import reports as R
 from reelscope.operators.joins import dimension
-from reelscope.session import work_dir
+from reelscope.session import scratch_path
 from reelscope.sources.tables import Tables
 
 
@@ -38,10 +38,11 @@ class ReportSet:
 
     With ``materialize=True`` (for pages that combine several reports) the
     per-provider aggregate and the exclusivity counts are computed once and
-    checkpointed to the shared checkpoint folder: every report then reads those
-    few rows instead of re-planning its own scan of the catalog, since each
-    report prunes the aggregate differently and Spark could not reuse the
-    exchange between them.
+    written as small tables in the shared work folder (``spark.checkpoint.dir``):
+    every report then reads those few rows instead of re-planning its own scan
+    of the catalog, since each report prunes the aggregate differently and Spark
+    could not reuse the exchange between them. The written table also cuts the
+    lineage, so a lost executor never re-runs the catalog scan for a page.
     """
 
     def __init__(self, catalog: DataFrame, providers: DataFrame, as_of_year: int | None = None,
@@ -56,12 +57,13 @@ class ReportSet:
         self._exclusivity: DataFrame | None = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Write a small aggregate once to the shared work folder and read it back."""
         if not self.materialize:
             return df
         spark = df.sparkSession
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(work_dir(spark))
-        return df.checkpoint(eager=True)
+        path = scratch_path(spark, "report-aggregate")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     @property
     def as_of_year(self) -> int:
@@ -73,35 +75,43 @@ class ReportSet:
     def measures(self) -> DataFrame:
         """The shared per-provider aggregate, built once per report set."""
         if self._measures is None:
-            self._measures = self._keep(R.provider_measures(self.catalog, self.as_of_year, self.min_votes))
+            measures = R.provider_measures(self.catalog, self.as_of_year, self.min_votes)
+            if self.materialize:
+                measures = self._keep(R.with_provider(measures, self.providers))
+            self._measures = measures
         return self._measures
 
+    @property
+    def _dim(self) -> DataFrame | None:
+        """The dimension to join, or None when the stored measures already carry it."""
+        return None if self.materialize else self.providers
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "ReportSet":
         t = Tables(spark, tables_dir)
         return cls(t.catalog(), t.providers(), **kw)
 
     def size(self) -> DataFrame:
-        return R.catalog_size(self.measures, self.providers)
+        return R.catalog_size(self.measures, self._dim)
 
     def quality(self) -> DataFrame:
-        return R.catalog_quality(self.measures, self.providers)
+        return R.catalog_quality(self.measures, self._dim)
 
     def recency(self) -> DataFrame:
-        return R.catalog_recency(self.measures, self.providers)
+        return R.catalog_recency(self.measures, self._dim)
 
     def decades(self) -> DataFrame:
-        return R.decade_histogram(self.measures, self.providers)
+        return R.decade_histogram(self.measures, self._dim)
 
     def cost(self) -> DataFrame:
-        return R.cost_benefit(self.measures, self.providers, self.cost_scale)
+        return R.cost_benefit(self.measures, self._dim, self.cost_scale)
 
     def runtime(self) -> DataFrame:
-        return R.runtime_profile(self.measures, self.providers)
+        return R.runtime_profile(self.measures, self._dim)
 
     def exclusivity(self) -> DataFrame:
         if self._exclusivity is None:
-            self._exclusivity = self._keep(R.exclusivity(self.catalog, self.measures, self.providers))
+            self._exclusivity = self._keep(R.exclusivity(self.catalog, self.measures, self._dim))
         return self._exclusivity
 
     def all(self) -> dict[str, DataFrame]:
