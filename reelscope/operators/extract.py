@@ -86,10 +86,9 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
     with no edges ``ended`` it. Any page with an edge continues the walk; pages
     past the first stop are ignored. A pair never listed is ``open`` at 0.
     """
-    pages = latest_per_key(listing_pages, LISTING_KEYS, "body")
-    valid = F.try_parse_json(F.col("body")).isNotNull()
-    edges = _listing_edges(F.col("body"))
-    kind = (F.when(~valid, F.lit("failed"))
+    pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
+    edges = F.try_variant_get(F.col("_v"), "$.data.popularTitles.edges", "array<variant>")
+    kind = (F.when(F.col("_v").isNull(), F.lit("failed"))
             .when(F.coalesce(F.size(edges), F.lit(-1)) > 0, F.lit("more"))
             .otherwise(F.lit("ended")))
     step = (F.col("page_offset") / F.lit(page_size)).cast("long")
@@ -101,8 +100,12 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
               .groupBy(*PAIR_KEYS)
               .agg(F.count(F.when(F.col("_rn") == F.col("step"), F.lit(1))).alias("pages_read")))
     stops = walked.where(F.col("kind") != "more").select(*PAIR_KEYS, "step", F.col("kind").alias("stop_kind"))
-    crawls = F.broadcast(listing_pages.select("crawl_id").distinct())
-    grid = seeds.select("provider_id", "category").join(crawls, how="cross")
+    # The result has one row per crawl and seed pair by definition, so it is the
+    # product of two small, size-checked dimensions (crawl runs and seed pairs).
+    from reelscope.operators.joins import dimension
+
+    crawls = dimension(listing_pages.select("crawl_id").distinct())
+    grid = seeds.select("provider_id", "category").crossJoin(crawls)
     out = (grid.join(prefix, PAIR_KEYS, "left")
            .withColumn("pages_read", F.coalesce(F.col("pages_read"), F.lit(0)))
            .join(stops.withColumnRenamed("step", "pages_read"), PAIR_KEYS + ["pages_read"], "left"))

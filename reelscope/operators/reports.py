@@ -228,14 +228,21 @@ def exclusivity(catalog: DataFrame, measures: DataFrame, providers: DataFrame |
 def with_title_reach(catalog: DataFrame) -> DataFrame:
     """Every titled row with the number of distinct provider_ids carrying its exact title.
 
-    Joins the rows back to the per-title counts on title. Titles that hold more
-    than a thousandth of the rows are split over several tasks (see
-    ``joins.skew_split_join``), so one very common title does not land in one task.
+    Joins the rows back to the per-title counts on title. The counts are written
+    once as a table in the shared work folder, since both the hot-title check and
+    the join read them. Titles that hold more than a thousandth of the rows are
+    split over several tasks (see ``joins.skew_split_join``), so one very common
+    title does not land in one task.
     """
     from reelscope.operators.joins import skew_split_join
 
+    from reelscope.session import scratch_path
+
     rows = catalog.where(F.col("title").isNotNull()).select("id", "provider_id", "category", "title")
-    stats = _title_stats(title_provider_pairs(catalog))
+    spark = catalog.sparkSession
+    path = scratch_path(spark, "title-stats")
+    _title_stats(title_provider_pairs(catalog)).select("title", "n_providers", "rows").write.parquet(path)
+    stats = spark.read.parquet(path)
     reach = stats.select("title", "n_providers")
     key_rows = stats.select("title", "rows")
     joined = skew_split_join(rows, reach, "title", key_rows, salt_of=F.xxhash64("id"))

@@ -1,6 +1,7 @@
 import datetime
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize
@@ -209,4 +210,47 @@ def test_web_jobs_on_tables(spark, sf001):
     fields = P.extract_fields(spark, sf001)
     assert fields.columns == ["crawl_id", "provider", "category", "page_no", "item_index", "title", "year_text",
                               "runtime_text", "rating_text", "age_rating", "synopsis", "url"]
-    assert fields.count() == P.attach_title_pages(spark, sf001).count()
+    paired = P.attach_title_pages(spark, sf001).collect()
+    brute_fields = [(r["crawl_id"], r["provider"], r["category"], r["page_no"], r["item_index"],
+                     *H.page_fields(r["html"]).values(), r["url"]) for r in paired]
+    assert normalize(fields.collect()) == normalize(brute_fields)
+
+
+def _walk(pages_by_offset, page_size=40):
+    """Plain-Python frontier walk over one listing's pages {offset: body}."""
+    read = 0
+    while True:
+        body = pages_by_offset.get(read * page_size)
+        if body is None:
+            return "open", read * page_size, read
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            return "failed", read * page_size, read
+        edges = (((doc or {}).get("data") or {}).get("popularTitles") or {}).get("edges") \
+            if isinstance(doc, dict) and isinstance(doc.get("data"), dict) \
+            and isinstance(doc["data"].get("popularTitles"), dict) else None
+        if not isinstance(edges, list) or not edges:
+            return "ended", None, read
+        read += 1
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_listing_frontier_matches_brute_force(spark, request, where):
+    tables = request.getfixturevalue(where)
+    rows = spark.read.schema(schemas.LISTING_PAGES).parquet(f"{tables}/listing_pages.parquet").collect()
+    latest = {}
+    for r in rows:
+        key = (r["crawl_id"], r["provider_id"], r["category"], r["page_offset"])
+        if key not in latest or (r["fetched_at"], r["body"]) > latest[key]:
+            latest[key] = (r["fetched_at"], r["body"])
+    providers = spark.read.parquet(f"{tables}/providers.parquet").collect()
+    crawls = {r["crawl_id"] for r in rows}
+    expected = set()
+    for crawl in crawls:
+        for p in providers:
+            for cat in ("filmes", "series"):
+                pages = {k[3]: v[1] for k, v in latest.items() if k[:3] == (crawl, p["provider_id"], cat)}
+                expected.add((crawl, p["provider_id"], cat, *_walk(pages)))
+    got = {tuple(r) for r in P.listing_frontier(spark, tables).collect()}
+    assert got == expected
