@@ -1,4 +1,5 @@
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,10 +58,10 @@ def boundary(spark):
     ]
     catalog = spark.createDataFrame(rows, schemas.CATALOG)
     providers = spark.createDataFrame(
-        [("aaa", "alfa-tv", __import__("decimal").Decimal("20.90"), "Alfa TV"),
-         ("bbb", "bbb-slug", __import__("decimal").Decimal("0.00"), None),
+        [("aaa", "alfa-tv", Decimal("20.90"), "Alfa TV"),
+         ("bbb", "bbb-slug", Decimal("0.00"), None),
          ("ccc", "cee", None, "Cee"),
-         ("ddd", "no-rows", __import__("decimal").Decimal("9.99"), "None Here")], schemas.PROVIDERS)
+         ("ddd", "no-rows", Decimal("9.99"), "None Here")], schemas.PROVIDERS)
     return P.ReportSet(catalog, providers, as_of_year=2025)
 
 
@@ -162,3 +163,32 @@ def test_with_title_reach_splits_hot_titles(spark):
     got = {r["id"]: r["n_providers"] for r in R.with_title_reach(catalog).collect()}
     assert len(got) == 3000
     assert all(got[i] == (2 if i % 3 else 1) for i in range(3000))
+
+
+def test_cost_scale_keeps_small_costs(spark, sf001):
+    """At two places a big catalog costs 0.00 per title; more places keep the value."""
+    two = {r["provider"]: r["cost_per_title"] for r in P.ReportSet.from_tables(spark, sf001).cost().collect()}
+    six = {r["provider"]: r["cost_per_title"]
+           for r in P.ReportSet.from_tables(spark, sf001, cost_scale=6).cost().collect()}
+    sizes = {r["provider"]: (r["monthly_fee"], r["n_titles"])
+             for r in P.ReportSet.from_tables(spark, sf001).size().collect()}
+    for p, (fee, n) in sizes.items():
+        if fee is None:
+            assert six[p] is None
+            continue
+        exact = float(fee) / n
+        assert six[p] == pytest.approx(round(exact, 6), abs=1e-6)
+        assert two[p] == pytest.approx(round(exact + 1e-12, 2), abs=1e-9)
+    scores = P.ReportSet.from_tables(spark, sf001, cost_scale=6)
+    from reelscope.operators import scores as SC
+    costs = [r["cost"] for r in SC.overview_scores(SC.score_inputs(scores.size(), scores.quality(), scores.cost(),
+                                                                   scores.recency(), scores.exclusivity())).collect()]
+    assert any(c is not None and 0 < c < 10 for c in costs)
+
+
+def test_order_report_null_placement(spark):
+    from reelscope.operators import scores as SC
+    df = spark.createDataFrame([("b", None), ("a", 1.0), ("c", None), ("d", 2.0)], "provider string, avg_score double")
+    assert [r["provider"] for r in SC.order_report(df, "catalog_quality").collect()] == ["b", "c", "d", "a"]
+    cost = spark.createDataFrame([("b", None), ("a", 1.0), ("c", 1.0)], "provider string, cost_per_title double")
+    assert [r["provider"] for r in SC.order_report(cost, "cost_benefit").collect()] == ["a", "c", "b"]
