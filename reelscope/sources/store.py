@@ -119,3 +119,18 @@ def append_catalog(rows: DataFrame, store: CatalogStore, batch_id: str) -> DataF
     """
     store.write_load(rows, batch_id)
     return store.read_catalog()
+
+
+def append_catalog_jdbc(rows: DataFrame, url: str, table: str, properties: dict,
+                        batch_size: int = 100, num_partitions: int | None = None) -> None:
+    """Append catalog rows to a relational table over JDBC, by column name.
+
+    Rows go in ``batch_size`` inserts per round trip, from at most
+    ``num_partitions`` parallel connections (coalesced when given, so a large
+    cluster does not open one connection per task). Validate the rows first:
+    a database rejects the whole batch on one over-long value.
+    """
+    out = rows.select(*schemas.CATALOG_COLUMNS)
+    if num_partitions is not None:
+        out = out.coalesce(num_partitions)
+    out.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties)
