@@ -75,3 +75,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder the calling job created in this run (never an input path)."""
     p, fs = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, is_folder) of each entry directly under ``path``; empty when it does not exist."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(p)]

@@ -7,6 +7,10 @@ with ``recursiveFileLookup``. An append writes its whole load folder in
 overwrite mode, so re-running a load that failed half-way replaces what it left
 instead of adding rows twice; loads never touch each other's folders.
 
+Each load also writes a one-row *mark* with its largest id, so finding the
+current maximum id reads the marks plus only the folders that have none (such
+as a catalog copied in from elsewhere), not the whole catalog.
+
 Nothing here deduplicates rows: the catalog is an append-only bag, and repeated
 crawls of one title are expected rows.
 """
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
+from reelscope.session import list_children
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]")
 
@@ -53,6 +58,10 @@ class CatalogStore:
     def load_path(self, batch_id: str) -> str:
         return f"{self.catalog_path}/{load_folder_name(batch_id)}"
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.root}/load_marks"
+
     # ---- Reading.
 
     def read_catalog(self) -> DataFrame:
@@ -68,19 +77,39 @@ class CatalogStore:
         return self.spark.read.schema(schemas.PROVIDERS).parquet(self.providers_path)
 
     def max_id(self, excluding_batch: str | None = None) -> int:
-        """The largest stored id, leaving out one load's own folder (for its re-run)."""
-        rows = self.read_catalog()
-        if excluding_batch is not None:
-            marker = "/" + load_folder_name(excluding_batch) + "/"
-            rows = rows.where(~F.input_file_name().contains(marker))
-        return rows.agg(F.max("id").alias("m")).first()["m"] or 0
+        """The largest stored id, leaving out one load's own folder (for its re-run).
+
+        Loads with a mark contribute their recorded maximum; only unmarked
+        folders and loose files are scanned, and only their id column.
+        """
+        skip = load_folder_name(excluding_batch) if excluding_batch is not None else None
+        entries = [(n, d) for n, d in list_children(self.spark, self.catalog_path)
+                   if n != skip and not n.startswith(("_", "."))]
+        marks = {}
+        if list_children(self.spark, self.marks_path):
+            marks = {r["load"]: r["max_id"] for r in
+                     self.spark.read.option("recursiveFileLookup", "true").parquet(self.marks_path).collect()}
+        best = max([m for n, m in marks.items() if n != skip and m is not None], default=0)
+        unmarked = [f"{self.catalog_path}/{n}" for n, is_dir in entries if not (is_dir and n in marks)]
+        if unmarked:
+            scanned = (self.spark.read.schema(schemas.CATALOG).option("recursiveFileLookup", "true")
+                       .parquet(*unmarked).agg(F.max("id").alias("m")).first()["m"])
+            best = max(best, scanned or 0)
+        return best
 
     # ---- Writing.
 
     def write_load(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Write ``rows`` as load ``batch_id`` (replacing any earlier attempt) and read it back."""
+        """Write ``rows`` as load ``batch_id`` (replacing any earlier attempt) and read it back.
+
+        Then records the load's mark: its largest id, read from the load alone.
+        """
         rows.select(*schemas.CATALOG_COLUMNS).write.mode("overwrite").parquet(self.load_path(batch_id))
-        return self.read_load(batch_id)
+        written = self.read_load(batch_id)
+        folder = load_folder_name(batch_id)
+        mark = written.agg(F.lit(folder).alias("load"), F.max("id").alias("max_id"))
+        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.marks_path}/{folder}")
+        return written
 
     def write_quarantine(self, rows: DataFrame, kind: str, batch_id: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.quarantine_path(kind)}/{load_folder_name(batch_id)}")

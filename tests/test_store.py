@@ -94,3 +94,22 @@ def test_stream_replayed_batch_replaces_itself(spark, sf001):
     for _ in range(2):
         store.write_load(V.assign_ids(rows.select(*schemas.CATALOG_ROW_COLUMNS), 10 ** 9), "html_items-0000000000")
     assert S.read_stream_loads(store, "html_items").count() == rows.count()
+
+
+def test_max_id_uses_marks_and_scans_only_unmarked_folders(spark):
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.max_id() == 0
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, "p", "filmes") + (None,) * 10 for i in ids], schemas.CATALOG)
+
+    store.write_load(rows(1, 2, 3), "a")
+    store.write_load(rows(10, 11), "b")
+    assert store.max_id() == 11
+    assert store.max_id(excluding_batch="b") == 3
+    rows(50).write.parquet(f"{store.catalog_path}/copied-in")
+    assert store.max_id() == 50
+    store.write_load(rows(7), "b")
+    assert store.max_id() == 50
+    assert store.read_catalog().count() == 5
+    assert sorted(r["id"] for r in store.read_catalog().collect()) == [1, 2, 3, 7, 50]
