@@ -45,8 +45,12 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def provider_measures(catalog: DataFrame, as_of_year: int, min_votes: int = 1000) -> DataFrame:
-    """Every count and exact sum the per-provider reports use, in one aggregate."""
+def provider_measures(catalog: DataFrame, as_of_year: int | Column, min_votes: int = 1000) -> DataFrame:
+    """Every count and exact sum the per-provider reports use, in one aggregate.
+
+    ``as_of_year`` is a year or a column holding one (such as a scalar subquery).
+    """
+    as_of = F.lit(as_of_year) if isinstance(as_of_year, int) else as_of_year
     year, score = F.col("release_year"), F.col("imdb_score")
     runtime, category = F.col("runtime_min"), F.col("category")
     voted = F.col("imdb_votes") > F.lit(min_votes)
@@ -59,7 +63,8 @@ def provider_measures(catalog: DataFrame, as_of_year: int, min_votes: int = 1000
         if hi is not None:
             cond = cond & (year < hi)
         decades.append(_count_if(cond).alias(name))
-    return (catalog.groupBy("provider_id").agg(
+    flagged = catalog.select("*", (year >= as_of - 5).alias("_last5"), (year >= as_of - 2).alias("_last2"))
+    return (flagged.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         _count_if(film).alias("n_films"),
         _count_if(series).alias("n_series"),
@@ -70,8 +75,8 @@ def provider_measures(catalog: DataFrame, as_of_year: int, min_votes: int = 1000
         _count_if(voted & (score >= 8)).alias("n_8plus"),
         F.count(year).alias("n_year"),
         F.sum(year.cast("long")).alias("sum_year"),
-        _count_if(year >= F.lit(as_of_year - 5)).alias("n_last5"),
-        _count_if(year >= F.lit(as_of_year - 2)).alias("n_last2"),
+        _count_if(F.col("_last5")).alias("n_last5"),
+        _count_if(F.col("_last2")).alias("n_last2"),
         *decades,
         F.sum(F.when(film, runtime.cast("long"))).alias("sum_film_min"),
         F.count(F.when(film, runtime)).alias("n_film_min"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import reports as R
@@ -33,6 +33,16 @@ def catalog_as_of_year(catalog: DataFrame) -> int:
     return (newest or datetime.datetime.now()).year
 
 
+def as_of_year_column(catalog: DataFrame) -> Column:
+    """The same year as a scalar subquery, planned with the report that uses it.
+
+    Reports that do not look at recency drop it during column pruning, so it
+    costs nothing there; no value travels through the Python driver.
+    """
+    year = F.coalesce(F.year(F.max("extracted_at")), F.year(F.current_date()))
+    return catalog.select(year).scalar()
+
+
 class ReportSet:
     """The per-provider reports of one dashboard run, sharing one catalog scan.
 
@@ -66,9 +76,10 @@ class ReportSet:
         return spark.read.schema(df.schema).parquet(path)
 
     @property
-    def as_of_year(self) -> int:
+    def as_of_year(self) -> int | Column:
+        """The pinned year, or the newest load stamp's year as a scalar subquery."""
         if self._as_of_year is None:
-            self._as_of_year = catalog_as_of_year(self.catalog)
+            return as_of_year_column(self.catalog)
         return self._as_of_year
 
     @property
