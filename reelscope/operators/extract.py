@@ -229,3 +229,42 @@ def listing_sizes(listing_pages: DataFrame) -> DataFrame:
     edges = explode_listings(listing_pages)
     return (edges.groupBy(*PAIR_KEYS)
             .agg(F.count(F.lit(1)).alias("n_listed"), F.countDistinct("path").alias("n_paths")))
+
+
+def crawl_changes(listing_pages: DataFrame, seeds: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per provider and category, titles added, removed and kept between consecutive complete crawls.
+
+    Only crawls whose listing ``ended`` (walked to its empty last page) take
+    part, so a crawl that stopped early does not show its unread titles as
+    removed. Titles compare by path. Each path of a crawl is tagged as the
+    "before" side of the step to the next complete crawl and the "after" side
+    of the step from the previous one; two aggregates then count the sides,
+    with no join on path.
+    """
+    from reelscope.operators.joins import dimension
+
+    complete = (listing_frontier(listing_pages, seeds, page_size)
+                .where(F.col("status") == "ended").select(*PAIR_KEYS))
+    w = Window.partitionBy("provider_id", "category").orderBy("crawl_id")
+    steps = dimension(complete.select(*PAIR_KEYS, F.lag("crawl_id").over(w).alias("prev_crawl"),
+                                      F.lead("crawl_id").over(w).alias("next_crawl")))
+    paths = explode_listings(listing_pages).select(*PAIR_KEYS, "path").distinct()
+    tagged = paths.join(steps, PAIR_KEYS, "inner")
+    before = tagged.where(F.col("next_crawl").isNotNull()).select(
+        "provider_id", "category", F.col("crawl_id").alias("from_crawl"), F.col("next_crawl").alias("to_crawl"),
+        "path", F.lit(1).alias("_before"), F.lit(0).alias("_after"))
+    after = tagged.where(F.col("prev_crawl").isNotNull()).select(
+        "provider_id", "category", F.col("prev_crawl").alias("from_crawl"), F.col("crawl_id").alias("to_crawl"),
+        "path", F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+    step_keys = ["provider_id", "category", "from_crawl", "to_crawl"]
+    per_path = (before.unionByName(after).groupBy(*step_keys, "path")
+                .agg(F.max("_before").alias("b"), F.max("_after").alias("a")))
+    counted = per_path.groupBy(*step_keys).agg(
+        F.count(F.when((F.col("b") == 0) & (F.col("a") == 1), F.lit(1))).alias("n_added"),
+        F.count(F.when((F.col("b") == 1) & (F.col("a") == 0), F.lit(1))).alias("n_removed"),
+        F.count(F.when((F.col("b") == 1) & (F.col("a") == 1), F.lit(1))).alias("n_kept"))
+    pairs = steps.where(F.col("next_crawl").isNotNull()).select(
+        "provider_id", "category", F.col("crawl_id").alias("from_crawl"), F.col("next_crawl").alias("to_crawl"))
+    out = pairs.join(counted, step_keys, "left")
+    return out.select(*step_keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                    for c in ("n_added", "n_removed", "n_kept")])

@@ -165,3 +165,10 @@ SELECT crawl_id, provider_id, category, page_offset, edge_index,
 FROM (SELECT * FROM ({ATTACH_DETAILS_SQL}) a WHERE json_valid(body)) v
 WHERE ({_REASON}) IS NULL
 """
+
+
+def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles added, removed and kept between consecutive complete crawls, per provider and category."""
+    t = Tables(spark, tables_dir)
+    seeds = dimension(X.listing_seeds(t.providers()))
+    return X.crawl_changes(t.listing_pages(), seeds)

@@ -254,3 +254,35 @@ def test_listing_frontier_matches_brute_force(spark, request, where):
                 expected.add((crawl, p["provider_id"], cat, *_walk(pages)))
     got = {tuple(r) for r in P.listing_frontier(spark, tables).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_crawl_changes_matches_set_logic(spark, request, where):
+    tables = request.getfixturevalue(where)
+    frontier = P.listing_frontier(spark, tables).collect()
+    complete = {}
+    for r in frontier:
+        if r["status"] == "ended":
+            complete.setdefault((r["provider_id"], r["category"]), []).append(r["crawl_id"])
+    paths = {}
+    for r in P.explode_listings(spark, tables).collect():
+        paths.setdefault((r["crawl_id"], r["provider_id"], r["category"]), set()).add(r["path"])
+    expected = set()
+    for (pid, cat), crawls in complete.items():
+        crawls.sort()
+        for a, b in zip(crawls, crawls[1:]):
+            before, after = paths.get((a, pid, cat), set()), paths.get((b, pid, cat), set())
+            expected.add((pid, cat, a, b, len(after - before), len(before - after), len(before & after)))
+    got = {tuple(r) for r in P.crawl_changes(spark, tables).collect()}
+    assert got == expected
+
+
+def test_crawl_changes_skips_incomplete_crawls(spark):
+    pages = spark.createDataFrame([
+        _page(1, "p", "filmes", 0, _edges("/a", "/b")), _page(1, "p", "filmes", 40, EMPTY),
+        _page(2, "p", "filmes", 0, _edges("/a")),  # stopped early: no end page
+        _page(3, "p", "filmes", 0, _edges("/b", "/c")), _page(3, "p", "filmes", 40, EMPTY),
+    ], schemas.LISTING_PAGES)
+    seeds = spark.createDataFrame([("p", "filmes")], "provider_id string, category string")
+    got = [tuple(r) for r in X.crawl_changes(pages, seeds).collect()]
+    assert got == [("p", "filmes", 1, 3, 1, 1, 1)]
