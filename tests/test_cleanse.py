@@ -1,7 +1,5 @@
 import datetime
 
-import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope import schemas

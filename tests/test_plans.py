@@ -1,7 +1,5 @@
 """Physical-plan properties the jobs rely on for large inputs."""
 
-import re
-
 from reelscope.plans import dashboard as D
 from reelscope.plans import extract as X
 from reelscope.plans import items as I
