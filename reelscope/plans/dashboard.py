@@ -408,3 +408,97 @@ SELECT metric, top.provider AS leader, COALESCE(p.display_name, top.provider) AS
 FROM top LEFT JOIN providers p ON p.provider = top.provider
 WHERE rn = 1
 """
+
+
+def _named(sql: str) -> str:
+    """Add the display name (the slug when unknown) to a statement with a provider column."""
+    return (f"SELECT x.*, COALESCE(p.display_name, x.provider) AS display_name FROM ({sql}) x "
+            f"LEFT JOIN providers p ON p.provider = x.provider")
+
+
+SIZE_DIVERSITY_PAGE_SQL = f"""
+SELECT s.provider, s.display_name, s.n_titles, s.pct_series, l.metric, l.value, l.share
+FROM ({_named(_R.CATALOG_SIZE_SQL)}) s
+JOIN ({_share_sql("category", CATEGORY_COUNTS_LONG_SQL)}) l ON l.provider = s.provider
+"""
+
+QUALITY_PAGE_SQL = f"""
+SELECT q.provider, q.display_name, q.avg_score, n.metric, n.value AS n, p.value AS pct
+FROM ({_named(_R.CATALOG_QUALITY_SQL)}) q
+JOIN ({QUALITY_COUNTS_LONG_SQL}) n ON n.provider = q.provider
+JOIN ({QUALITY_SHARES_LONG_SQL}) p ON p.provider = q.provider AND p.metric = n.metric
+"""
+
+RECENCY_PAGE_SQL = f"""
+SELECT d.provider, COALESCE(pr.display_name, d.provider) AS display_name, r.avg_year, r.pct_last5, r.pct_last2,
+       d.metric, d.value
+FROM ({DECADES_LONG_SQL}) d
+LEFT JOIN ({_R.CATALOG_RECENCY_SQL}) r ON r.provider = d.provider
+LEFT JOIN providers pr ON pr.provider = d.provider
+"""
+
+COST_PAGE_SQL = f"""
+SELECT c.provider, c.display_name, c.monthly_fee, c.n_titles, v.avg_score, l.chart, l.metric, l.value AS cost
+FROM ({_named(_R.COST_BENEFIT_SQL)}) c
+JOIN (SELECT 'quality' AS chart, * FROM ({COST_BY_QUALITY_LONG_SQL}) a
+      UNION ALL SELECT 'category' AS chart, * FROM ({COST_BY_CATEGORY_LONG_SQL}) b) l ON l.provider = c.provider
+LEFT JOIN ({PRICE_VS_QUALITY_SQL}) v ON v.provider = c.provider
+"""
+
+TECHNICAL_PAGE_SQL = f"""
+SELECT r.provider, r.display_name, r.avg_film_min, r.avg_episode_min, b.metric, b.value, b.share,
+       e.n_exclusive, e.pct_exclusive
+FROM ({_named(_R.RUNTIME_PROFILE_SQL)}) r
+JOIN ({_share_sql("runtime_band", RUNTIME_BANDS_LONG_SQL)}) b ON b.provider = r.provider
+LEFT JOIN ({_R.EXCLUSIVITY_SQL}) e ON e.provider = r.provider
+"""
+
+# Report statements and their columns after provider, in dashboard order.
+_REPORT_STATEMENTS = {
+    "catalog_size": (_R.CATALOG_SIZE_SQL, ["monthly_fee", "n_titles", "n_films", "n_series", "pct_films",
+                                           "pct_series"]),
+    "catalog_quality": (_R.CATALOG_QUALITY_SQL, ["avg_score", "n_7plus", "n_8plus", "pct_7plus", "pct_8plus"]),
+    "catalog_recency": (_R.CATALOG_RECENCY_SQL, ["avg_year", "n_last5", "n_last2", "pct_last5", "pct_last2"]),
+    "decade_histogram": (_R.DECADE_HISTOGRAM_SQL, ["pre_1980", "y1980s", "y1990s", "y2000s", "y2010s",
+                                                   "y2020s"]),
+    "cost_benefit": (_R.COST_BENEFIT_SQL, ["monthly_fee", "n_titles", "cost_per_title", "n_7plus",
+                                           "cost_per_7plus", "cost_per_film", "cost_per_series"]),
+    "runtime_profile": (_R.RUNTIME_PROFILE_SQL, ["avg_film_min", "avg_episode_min", "n_short", "n_medium",
+                                                 "n_long"]),
+    "exclusivity": (_R.EXCLUSIVITY_SQL, ["n_exclusive", "n_titles", "pct_exclusive"]),
+}
+
+DASHBOARD_REPORT_SET_SQL = _named("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, provider, '{col}' AS metric, CAST({col} AS DOUBLE) AS value FROM ({sql}) r{i}"
+    for i, (name, (sql, cols)) in enumerate(_REPORT_STATEMENTS.items()) for col in cols))
+DASHBOARD_REPORT_SET_SQL = (f"SELECT report, provider, display_name, metric, value "
+                            f"FROM ({DASHBOARD_REPORT_SET_SQL}) s")
+
+OVERVIEW_PAGE_SQL = f"""
+SELECT r.provider, COALESCE(p.display_name, r.provider) AS display_name, r.n_titles, r.position,
+       s.quantity, s.quality, s.cost, s.recency, s.exclusivity,
+       COALESCE(l.leads, CAST([] AS VARCHAR[])) AS leads
+FROM ({SIZE_RANKING_SQL}) r
+LEFT JOIN ({OVERVIEW_SCORES_SQL}) s ON s.provider = r.provider
+LEFT JOIN (SELECT leader, list_sort(list(metric)) AS leads FROM ({HEADLINE_LEADERS_SQL}) h GROUP BY leader) l
+  ON l.leader = r.provider
+LEFT JOIN providers p ON p.provider = r.provider
+"""
+
+
+def comparison_page_sql(selected_where: str) -> str:
+    """The comparison page over the providers a ``provider IN (...)`` condition keeps."""
+    chosen = f"WHERE t.provider IN {selected_where}"
+    table = f"SELECT * FROM ({COMPARISON_TABLE_ALL_SQL}) t {chosen}"
+    return f"""
+SELECT t.provider, COALESCE(p.display_name, t.provider) AS display_name, t.monthly_fee, t.n_titles, t.pct_films,
+       t.pct_series, t.avg_score, t.pct_7plus, t.pct_last5, t.avg_film_min, t.pct_exclusive, t.cost_per_title,
+       s.quantity, s.quality, s.cost, s.recency, s.exclusivity, s.diversity, v.value_index, v.value_per_fee,
+       b.best_n_titles, b.best_avg_score, b.best_pct_7plus, b.best_pct_last5, b.best_pct_exclusive,
+       b.best_monthly_fee, b.best_cost_per_title
+FROM ({table}) t
+LEFT JOIN ({COMPARISON_SCORES_ALL_SQL}) s ON s.provider = t.provider
+LEFT JOIN ({VALUE_INDEX_ALL_SQL}) v ON v.provider = t.provider
+LEFT JOIN ({best_in_column_sql(table)}) b ON b.provider = t.provider
+LEFT JOIN providers p ON p.provider = t.provider
+"""

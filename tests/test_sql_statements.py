@@ -9,7 +9,8 @@ STATEMENTS = {
     dashboard: ["category_counts_long", "quality_shares_long", "quality_counts_long", "recency_shares_long",
                 "decades_long", "cost_by_quality_long", "cost_by_category_long", "runtime_bands_long",
                 "share_within_provider", "overview_scores", "min_max_scale", "price_vs_quality", "size_ranking",
-                "ordered_reports", "headline_leaders"],
+                "ordered_reports", "headline_leaders", "size_diversity_page", "quality_page", "recency_page",
+                "cost_page", "technical_page", "dashboard_report_set", "overview_page"],
     items: ["format_runtimes", "blank_to_null", "strip_text", "parse_years", "split_ratings", "expand_votes",
             "parse_runtimes"],
     extract: ["listing_seeds", "explode_listings", "listing_sizes", "rejected_details", "attach_details",
@@ -41,6 +42,7 @@ def test_selected_jobs_match_statements(spark, sf001, selected):
              (dashboard.comparison_scores(spark, sf001, selected), chosen(dashboard.COMPARISON_SCORES_ALL_SQL)),
              (dashboard.value_index(spark, sf001, selected), chosen(dashboard.VALUE_INDEX_ALL_SQL)),
              (dashboard.best_in_column(spark, sf001, selected),
-              dashboard.best_in_column_sql(chosen(dashboard.COMPARISON_TABLE_ALL_SQL)))]
+              dashboard.best_in_column_sql(chosen(dashboard.COMPARISON_TABLE_ALL_SQL))),
+             (dashboard.comparison_page(spark, sf001, selected), dashboard.comparison_page_sql(where))]
     for df, sql in pairs:
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
