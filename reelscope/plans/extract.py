@@ -172,3 +172,59 @@ def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     seeds = dimension(X.listing_seeds(t.providers()))
     return X.crawl_changes(t.listing_pages(), seeds)
+
+_SEEDS = "SELECT provider_id, category FROM providers CROSS JOIN (VALUES ('filmes'), ('series')) c(category)"
+
+LISTING_FRONTIER_SQL = f"""
+WITH pages AS ({_LATEST_PAGES}),
+kinds AS (
+  SELECT crawl_id, provider_id, category, page_offset // 40 AS step,
+         CASE WHEN NOT json_valid(body) THEN 'failed'
+              WHEN json_type(body, '$.data.popularTitles.edges') = 'ARRAY'
+                   AND json_array_length(body, '$.data.popularTitles.edges') > 0 THEN 'more'
+              ELSE 'ended' END AS kind
+  FROM pages WHERE page_offset >= 0 AND page_offset % 40 = 0
+),
+prefix AS (
+  SELECT crawl_id, provider_id, category, count(*) FILTER (WHERE rn = step) AS pages_read
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, provider_id, category ORDER BY step) - 1 AS rn
+        FROM kinds WHERE kind = 'more') m
+  GROUP BY crawl_id, provider_id, category
+),
+grid AS (
+  SELECT c.crawl_id, s.provider_id, s.category
+  FROM (SELECT DISTINCT crawl_id FROM listing_pages) c CROSS JOIN ({_SEEDS}) s
+),
+walked AS (
+  SELECT g.crawl_id, g.provider_id, g.category, COALESCE(p.pages_read, 0) AS pages_read
+  FROM grid g LEFT JOIN prefix p
+    ON p.crawl_id = g.crawl_id AND p.provider_id = g.provider_id AND p.category = g.category
+)
+SELECT w.crawl_id, w.provider_id, w.category, COALESCE(k.kind, 'open') AS status,
+       CASE WHEN COALESCE(k.kind, 'open') <> 'ended' THEN CAST(w.pages_read * 40 AS INTEGER) END AS next_offset,
+       CAST(w.pages_read AS INTEGER) AS pages_read
+FROM walked w LEFT JOIN kinds k
+  ON k.crawl_id = w.crawl_id AND k.provider_id = w.provider_id AND k.category = w.category
+ AND k.step = w.pages_read AND k.kind <> 'more'
+"""
+
+CRAWL_CHANGES_SQL = f"""
+WITH complete AS (SELECT crawl_id, provider_id, category FROM ({LISTING_FRONTIER_SQL}) f WHERE status = 'ended'),
+steps AS (
+  SELECT provider_id, category, crawl_id AS from_crawl,
+         lead(crawl_id) OVER (PARTITION BY provider_id, category ORDER BY crawl_id) AS to_crawl
+  FROM complete
+),
+paths AS (SELECT DISTINCT crawl_id, provider_id, category, path FROM ({EXPLODE_LISTINGS_SQL}) e)
+SELECT s.provider_id, s.category, s.from_crawl, s.to_crawl,
+       (SELECT count(*) FROM paths b WHERE b.crawl_id = s.to_crawl AND b.provider_id = s.provider_id
+          AND b.category = s.category AND b.path NOT IN (SELECT a.path FROM paths a WHERE a.crawl_id = s.from_crawl
+          AND a.provider_id = s.provider_id AND a.category = s.category)) AS n_added,
+       (SELECT count(*) FROM paths a WHERE a.crawl_id = s.from_crawl AND a.provider_id = s.provider_id
+          AND a.category = s.category AND a.path NOT IN (SELECT b.path FROM paths b WHERE b.crawl_id = s.to_crawl
+          AND b.provider_id = s.provider_id AND b.category = s.category)) AS n_removed,
+       (SELECT count(*) FROM paths a WHERE a.crawl_id = s.from_crawl AND a.provider_id = s.provider_id
+          AND a.category = s.category AND a.path IN (SELECT b.path FROM paths b WHERE b.crawl_id = s.to_crawl
+          AND b.provider_id = s.provider_id AND b.category = s.category)) AS n_kept
+FROM steps s WHERE s.to_crawl IS NOT NULL
+"""

@@ -14,7 +14,7 @@ STATEMENTS = {
     items: ["format_runtimes", "blank_to_null", "strip_text", "parse_years", "split_ratings", "expand_votes",
             "parse_runtimes"],
     extract: ["listing_seeds", "explode_listings", "listing_sizes", "rejected_details", "attach_details",
-              "flatten_details"],
+              "flatten_details", "listing_frontier", "crawl_changes"],
     ingest: ["crawl_catalog_size", "post_ingest_exclusivity"],
     reports: ["age_rating_profile"],
 }
