@@ -286,3 +286,44 @@ def test_crawl_changes_skips_incomplete_crawls(spark):
     seeds = spark.createDataFrame([("p", "filmes")], "provider_id string, category string")
     got = [tuple(r) for r in X.crawl_changes(pages, seeds).collect()]
     assert got == [("p", "filmes", 1, 3, 1, 1, 1)]
+
+
+def _regex_fields(page):
+    """A second, regex-based reading of a title page, written from the field rules alone."""
+    import html as htmlmod
+    import re
+
+    s = re.sub(r"<script\b.*?</script>", "", page or "", flags=re.S | re.I)
+
+    def first(pattern, text):
+        m = re.search(pattern, text, flags=re.S)
+        return htmlmod.unescape(m.group(1)) if m else None
+
+    direct = []
+    for body in re.findall(r'<div class="title-detail-hero-details__item">(.*?)</div>', s, flags=re.S):
+        depth = 0
+        for tok in re.findall(r"<[^>]+>|[^<]+", body):
+            if tok.startswith("</"):
+                depth -= 1
+            elif tok.startswith("<"):
+                depth += 0 if tok.endswith("/>") or re.match(r"<(br|img)\b", tok) else 1
+            elif depth == 0:
+                direct.append(htmlmod.unescape(tok))
+    synopsis = re.search(r'<div id="synopsis">(.*?)</div>', s, flags=re.S)
+    return {
+        "title": first(r'<h1 class="title-detail-hero__details__title">([^<]+)', s),
+        "year_text": first(r'<span class="release-year">([^<]+)', s),
+        "runtime_text": direct[-1] if direct else None,
+        "rating_text": first(r'<span class="imdb-score">([^<]+)', s),
+        "age_rating": first(r'<div class="title-detail-hero-details__item">([^<]+)<span id="age-rating-popover"', s),
+        "synopsis": first(r"<p>([^<]+)", synopsis.group(1)) if synopsis else None,
+    }
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_page_fields_agree_with_a_second_reading(spark, request, where):
+    tables = request.getfixturevalue(where)
+    pages = spark.read.schema(schemas.TITLE_PAGES).parquet(f"{tables}/title_pages.parquet").collect()
+    assert pages
+    for r in pages:
+        assert H.page_fields(r["html"]) == _regex_fields(r["html"]), r["url"]
