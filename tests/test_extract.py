@@ -327,3 +327,46 @@ def test_page_fields_agree_with_a_second_reading(spark, request, where):
     assert pages
     for r in pages:
         assert H.page_fields(r["html"]) == _regex_fields(r["html"]), r["url"]
+
+
+def _regex_links(page, url):
+    """A second, token-based reading of a grid page, written from the link rules alone."""
+    import html as htmlmod
+    import re
+    from urllib.parse import urljoin
+
+    s = re.sub(r"<script\b.*?</script>", "", page or "", flags=re.S | re.I)
+    stack, items, index = [], {}, -1
+    for tok in re.findall(r"<[^>]+>|[^<]+", s):
+        if tok.startswith("</"):
+            if tok[2:-1].strip().lower() == "div" and stack:
+                stack.pop()
+            continue
+        if not tok.startswith("<") or tok.startswith("<!"):
+            continue
+        m = re.match(r"<\s*([a-zA-Z0-9]+)", tok)
+        name = m.group(1).lower() if m else ""
+        if name == "div":
+            cls = re.search(r'class\s*=\s*"([^"]*)"', tok)
+            if cls and "title-list-grid__item" in htmlmod.unescape(cls.group(1)).split():
+                index += 1
+                items[index] = None
+                stack.append(index)
+            else:
+                stack.append(None)
+        elif name == "a":
+            href = re.search(r'href\s*=\s*"([^"]*)"', tok)
+            if href is not None:
+                for owner in stack:
+                    if owner is not None and items[owner] is None:
+                        items[owner] = urljoin(url, htmlmod.unescape(href.group(1)))
+    return [(i, link) for i, link in sorted(items.items()) if link is not None]
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_grid_links_agree_with_a_second_reading(spark, request, where):
+    tables = request.getfixturevalue(where)
+    pages = spark.read.schema(schemas.GRID_PAGES).parquet(f"{tables}/grid_pages.parquet").collect()
+    assert pages
+    for r in pages:
+        assert H.grid_links(r["html"], r["url"]) == _regex_links(r["html"], r["url"]), r["url"]
