@@ -30,14 +30,12 @@ _FIELDS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in H.FIELD
 def latest_pages(df: DataFrame, keys: list[str], payload: list[str], stamp: str = "fetched_at") -> DataFrame:
     """One row per key: the columns of the latest fetch, ties by the greatest payload.
 
-    Pages are hash-partitioned by their key into ``spark.sql.shuffle.partitions``
-    parts before the aggregate. That is the one shuffle the aggregate needs
-    anyway, but with a fixed count, so the CPU-heavy HTML parsing that follows
-    keeps that many parallel tasks instead of being coalesced into a few.
+    A ``max(struct)`` aggregate: each map task keeps one copy per key before the
+    shuffle, so a page fetched very many times (even a third of the archive)
+    sends one row per task, not all its copies to one reducer.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = F.max(F.struct(F.col(stamp), *[F.col(c) for c in payload])).alias("_best")
-    return (df.repartition(parts, *keys).groupBy(*keys).agg(best)
+    return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [stamp, *payload]]))
 
 
