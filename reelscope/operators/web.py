@@ -68,6 +68,29 @@ def extract_fields(paired: DataFrame) -> DataFrame:
     return parsed.select(*LINK_KEYS, *[F.col(f"_f.{n}").alias(n) for n in H.FIELD_NAMES], "url")
 
 
+def page_fields(title_pages: DataFrame) -> DataFrame:
+    """The six text fields of each archived title page (latest fetch per crawl and URL).
+
+    Each page is parsed once, however many grid items link to it.
+    """
+    pages = latest_pages(title_pages, ["crawl_id", "url"], ["html"])
+    parsed = pages.select("crawl_id", "url", _page_fields(F.col("html")).alias("_f"))
+    return parsed.select("crawl_id", "url", *[F.col(f"_f.{n}").alias(n) for n in H.FIELD_NAMES])
+
+
+def fields_for_links(links: DataFrame, title_pages: DataFrame) -> DataFrame:
+    """Grid links paired with their title page's fields: the same rows as
+    ``extract_fields(attach_title_pages(links, title_pages))``.
+
+    Pages are parsed before the join, so a page linked from many grid items is
+    read once and the join moves small field rows instead of HTML; a URL linked
+    from a very large share of items is a skewed join key that AQE splits.
+    """
+    keyed = links.withColumnRenamed("link", "url")
+    joined = keyed.join(page_fields(title_pages), ["crawl_id", "url"], "inner")
+    return joined.select(*LINK_KEYS, *H.FIELD_NAMES, "url")
+
+
 def web_items(fields: DataFrame) -> DataFrame:
     """Title-page fields shaped as the web crawler's items (slug, category, texts, url)."""
     return fields.select("provider", "category", "title", "year_text", "runtime_text", "rating_text",

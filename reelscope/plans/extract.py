@@ -70,7 +70,8 @@ def attach_title_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, year, runtime, rating, age rating and synopsis text of each paired page."""
-    return W.extract_fields(_title_pages(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    return W.fields_for_links(W.extract_links(t.grid_pages()), t.title_pages())
 
 
 def listing_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

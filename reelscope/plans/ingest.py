@@ -69,8 +69,7 @@ def api_rows(listing_pages: DataFrame, title_details: DataFrame, site: str = SIT
 
 def html_rows(grid_pages: DataFrame, title_pages: DataFrame, providers: DataFrame) -> LoadRows:
     """Catalog rows from archived web grids and title pages, slugs mapped to provider ids."""
-    links = W.extract_links(grid_pages)
-    fields = W.extract_fields(W.attach_title_pages(links, title_pages))
+    fields = W.fields_for_links(W.extract_links(grid_pages), title_pages)
     return LoadRows(V.validate_rows(C.clean_html_items(W.web_items(fields), providers)))
 
 

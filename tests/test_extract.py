@@ -370,3 +370,13 @@ def test_grid_links_agree_with_a_second_reading(spark, request, where):
     assert pages
     for r in pages:
         assert H.grid_links(r["html"], r["url"]) == _regex_links(r["html"], r["url"]), r["url"]
+
+
+def test_fields_for_links_equals_parsing_the_pairs(spark, sf001):
+    t_grid = spark.read.schema(schemas.GRID_PAGES).parquet(f"{sf001}/grid_pages.parquet")
+    t_pages = spark.read.schema(schemas.TITLE_PAGES).parquet(f"{sf001}/title_pages.parquet")
+    links = W.extract_links(t_grid)
+    direct = W.extract_fields(W.attach_title_pages(links, t_pages))
+    reordered = W.fields_for_links(links, t_pages)
+    assert reordered.columns == direct.columns
+    assert normalize(reordered.collect()) == normalize(direct.collect())
