@@ -203,9 +203,10 @@ def flatten_details(paired: DataFrame, base_url: str = "",
     leaf is extracted once and then type-checked.
     """
     keys = list(keys)
-    kept = _with_reason(_parsed(paired.select(*keys, "path", "body"))).where(F.col("reason").isNull())
-    leaves = kept.select(*keys, "path", *[F.variant_get(F.col("_v"), path, "variant").alias(f"_{name}")
-                                          for name, path, _ in DETAIL_FIELDS])
+    carried = keys + ([] if "path" in keys else ["path"])
+    kept = _with_reason(_parsed(paired.select(*carried, "body"))).where(F.col("reason").isNull())
+    leaves = kept.select(*carried, *[F.variant_get(F.col("_v"), path, "variant").alias(f"_{name}")
+                                     for name, path, _ in DETAIL_FIELDS])
     kinds = leaves.select(*leaves.columns, *[F.schema_of_variant(F.col(f"_{name}")).alias(f"_k_{name}")
                                              for name, _, _ in DETAIL_FIELDS])
     values = {name: _typed_leaf(F.col(f"_{name}"), F.col(f"_k_{name}"), kind) for name, _, kind in DETAIL_FIELDS}
@@ -214,6 +215,21 @@ def flatten_details(paired: DataFrame, base_url: str = "",
                         F.concat(F.lit(base_url), F.col("path")).alias("url"))
 
 
+def details_for_listings(listed: DataFrame, title_details: DataFrame, base_url: str = "") -> DataFrame:
+    """Listed edges with their typed detail fields: the same rows as
+    ``flatten_details(attach_details(listed, title_details))``.
+
+    Each deduplicated response is parsed once per crawl and path before the
+    join, so a title listed by every provider is read once and the join carries
+    small typed rows instead of response bodies.
+    """
+    details = latest_per_key(title_details, ["crawl_id", "path"], "body").drop("fetched_at")
+    typed = flatten_details(details, base_url=base_url, keys=("crawl_id", "path"))
+    edges = listed.select(*LISTING_KEYS, "edge_index", "path")
+    joined = edges.join(typed, ["crawl_id", "path"], "inner")
+    return joined.select(*LISTING_KEYS, "edge_index", *[name for name, _, _ in DETAIL_FIELDS], "url")
+
+
 def rejected_details(title_details: DataFrame) -> DataFrame:
     """Every archived detail response (repeats included) that cannot become an item, with why."""
     checked = _with_reason(_parsed(title_details.select("crawl_id", "path", "fetched_at", "body")))

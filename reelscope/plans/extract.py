@@ -46,7 +46,8 @@ def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_details(spark: SparkSession, tables_dir: str, site: str = SITE) -> DataFrame:
     """Each paired detail response as a typed API item with its full URL."""
-    return X.flatten_details(_paired(Tables(spark, tables_dir)), base_url=site)
+    t = Tables(spark, tables_dir)
+    return X.details_for_listings(X.explode_listings(t.listing_pages()), t.title_details(), base_url=site)
 
 
 def rejected_details(spark: SparkSession, tables_dir: str) -> DataFrame:

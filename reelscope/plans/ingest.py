@@ -62,8 +62,7 @@ class LoadRows:
 
 def api_rows(listing_pages: DataFrame, title_details: DataFrame, site: str = SITE) -> LoadRows:
     """Catalog rows from archived API responses: one per listed edge with a usable detail."""
-    paired = X.attach_details(X.explode_listings(listing_pages), title_details)
-    items = X.flatten_details(paired, base_url=site)
+    items = X.details_for_listings(X.explode_listings(listing_pages), title_details, base_url=site)
     return LoadRows(V.validate_rows(C.clean_api_items(items)), X.rejected_details(title_details))
 
 

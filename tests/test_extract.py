@@ -380,3 +380,14 @@ def test_fields_for_links_equals_parsing_the_pairs(spark, sf001):
     reordered = W.fields_for_links(links, t_pages)
     assert reordered.columns == direct.columns
     assert normalize(reordered.collect()) == normalize(direct.collect())
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_details_for_listings_equals_flattening_the_pairs(spark, request, where):
+    tables = request.getfixturevalue(where)
+    listed = X.explode_listings(spark.read.schema(schemas.LISTING_PAGES).parquet(f"{tables}/listing_pages.parquet"))
+    details = spark.read.schema(schemas.TITLE_DETAILS).parquet(f"{tables}/title_details.parquet")
+    direct = X.flatten_details(X.attach_details(listed, details), base_url="https://s")
+    reordered = X.details_for_listings(listed, details, base_url="https://s")
+    assert reordered.columns == direct.columns
+    assert normalize(reordered.collect()) == normalize(direct.collect())
