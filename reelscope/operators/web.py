@@ -95,3 +95,17 @@ def web_items(fields: DataFrame) -> DataFrame:
     """Title-page fields shaped as the web crawler's items (slug, category, texts, url)."""
     return fields.select("provider", "category", "title", "year_text", "runtime_text", "rating_text",
                          "age_rating", "synopsis", "url")
+
+
+def refetch_title_pages(title_pages: DataFrame) -> DataFrame:
+    """Title pages to fetch again: the latest archived copy yields none of the six fields.
+
+    Access-denied and error pages parse to all-NULL items; listing them (with the
+    fetch time of the copy that failed) replaces retrying inside the crawler.
+    """
+    pages = latest_pages(title_pages, ["crawl_id", "url"], ["html"])
+    parsed = pages.select("crawl_id", "url", "fetched_at", _page_fields(F.col("html")).alias("_f"))
+    empty = F.lit(True)
+    for n in H.FIELD_NAMES:
+        empty = empty & F.col(f"_f.{n}").isNull()
+    return parsed.where(empty).select("crawl_id", "url", "fetched_at", F.lit("no_fields").alias("reason"))

@@ -230,3 +230,8 @@ SELECT s.provider_id, s.category, s.from_crawl, s.to_crawl,
           AND b.provider_id = s.provider_id AND b.category = s.category)) AS n_kept
 FROM steps s WHERE s.to_crawl IS NOT NULL
 """
+
+
+def refetch_title_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived title pages whose latest copy yields no fields, to be fetched again."""
+    return W.refetch_title_pages(Tables(spark, tables_dir).title_pages())

@@ -391,3 +391,18 @@ def test_details_for_listings_equals_flattening_the_pairs(spark, request, where)
     reordered = X.details_for_listings(listed, details, base_url="https://s")
     assert reordered.columns == direct.columns
     assert normalize(reordered.collect()) == normalize(direct.collect())
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_refetch_title_pages_matches_brute_force(spark, request, where):
+    tables = request.getfixturevalue(where)
+    rows = spark.read.schema(schemas.TITLE_PAGES).parquet(f"{tables}/title_pages.parquet").collect()
+    latest = {}
+    for r in rows:
+        key = (r["crawl_id"], r["url"])
+        if key not in latest or (r["fetched_at"], r["html"]) > latest[key]:
+            latest[key] = (r["fetched_at"], r["html"])
+    expected = {(k[0], k[1], v[0], "no_fields") for k, v in latest.items()
+                if all(x is None for x in H.page_fields(v[1]).values())}
+    got = {tuple(r) for r in P.refetch_title_pages(spark, tables).collect()}
+    assert got == expected and expected
