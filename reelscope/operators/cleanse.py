@@ -25,8 +25,8 @@ from reelscope.functions.text import none_to_null, strip_scraped, strip_ws
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Text patterns. Digits are ASCII; white space is Unicode ((?U) flag).
-SIGNED_INT = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 HOURS_MINUTES = r"(?U)([0-9]+)h\s*([0-9]*)min"
 MINUTES_ONLY = r"([0-9]+)min"
 HOURS_ONLY = r"([0-9]+)h"
@@ -83,12 +83,13 @@ def with_runtime_minutes(df: DataFrame, text_col: str, out_col: str = "runtime_m
         parts.append(F.regexp_extract(text, HOURS_ONLY, 1).alias("_rt_b"))
     staged = df.select("*", *parts)
     h, hm, mo = F.col("_rt_h"), F.col("_rt_hm"), F.col("_rt_m")
-    combined = h.try_cast("long") * 60 + F.coalesce(F.nullif(hm, F.lit("")).try_cast("long"), F.lit(0))
+    minutes = F.when(hm == F.lit(""), F.lit(0).cast("long")).otherwise(hm.try_cast("long"))
+    combined = F.try_add(F.try_multiply(h.try_cast("long"), F.lit(60)), minutes)
     result = (F.when(h != F.lit(""), _int_in_range(combined))
               .when(mo != F.lit(""), _int_in_range(mo.try_cast("long"))))
     if bare_hours:
         bo = F.col("_rt_b")
-        result = result.when(bo != F.lit(""), _int_in_range(bo.try_cast("long") * 60))
+        result = result.when(bo != F.lit(""), _int_in_range(F.try_multiply(bo.try_cast("long"), F.lit(60))))
     out = staged.withColumn(out_col, F.when(text.isNotNull(), result))
     return out.drop(*[c for c in ("_rt_h", "_rt_hm", "_rt_m", "_rt_b") if c in out.columns])
 

@@ -4,12 +4,10 @@ The crawler's per-response callbacks become jobs over whole archive tables:
 
 * ``latest_per_key`` keeps one archived copy per request (latest fetch, ties by
   the greatest body) with a ``max(struct)`` aggregate, which combines map-side.
-* ``explode_listings`` parses listing bodies with a narrow ``from_json`` schema
-  and emits one row per usable edge; a bad edge is skipped alone.
+* ``explode_listings`` emits one row per usable edge; a bad edge is skipped alone.
 * ``listing_frontier`` finds, per crawl and listing, the unbroken run of pages
   from offset 0 and reports where the listing ended or must resume.
-* ``flatten_details`` and ``rejected_details`` read detail bodies as VARIANT, which
-  tells an explicit JSON ``null`` from a missing key and lets every leaf be
+* All of them read bodies as VARIANT, by one strict parse (``_parsed``), which tells an explicit JSON ``null`` from a missing key and lets every leaf be
   type-checked before it is cast.
 """
 
@@ -20,13 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope import schemas
 from reelscope.operators.joins import dimension
 
 PAGE_SIZE = 40
 CATEGORIES = ("filmes", "series")
 LISTING_KEYS = ["crawl_id", "provider_id", "category", "page_offset"]
 PAIR_KEYS = ["crawl_id", "provider_id", "category"]
+EDGES_PATH = "$.data.popularTitles.edges"
 
 # Object type of each category in listing requests: films are movies, anything else shows.
 MOVIE_CATEGORY, MOVIE, SHOW = "filmes", "MOVIE", "SHOW"
@@ -57,25 +55,23 @@ def listing_seeds(providers: DataFrame, categories: Sequence[str] = CATEGORIES,
     )
 
 
-def _listing_edges(body: Column) -> Column:
-    return F.from_json(body, schemas.LISTING_BODY).getField("data").getField("popularTitles").getField("edges")
-
-
 def explode_listings(listing_pages: DataFrame) -> DataFrame:
-    """One row per listed edge with a non-empty ``node.content.fullPath``.
+    """One row per listed edge whose ``node.content.fullPath`` is a non-empty string.
 
     Pages repeated for one request are read once (latest fetch). Invalid JSON or
     empty, null or missing edges give no rows.
     """
-    pages = latest_per_key(listing_pages, LISTING_KEYS, "body")
-    edges = pages.select(*LISTING_KEYS, F.posexplode(_listing_edges(F.col("body"))).alias("edge_index", "edge"))
-    content = F.col("edge.node.content")
-    path = content.getField("fullPath")
-    return (edges.where(path.isNotNull() & (path != F.lit("")))
-            .select(*LISTING_KEYS, F.col("edge_index").cast("int"),
-                    F.col("edge.node.id").alias("node_id"),
-                    content.getField("title").alias("title"),
-                    path.alias("path")))
+    pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
+    edges = pages.select(*LISTING_KEYS, F.posexplode(
+        F.try_variant_get(F.col("_v"), EDGES_PATH, "array<variant>")).alias("edge_index", "_edge"))
+    edge = F.col("_edge")
+    leaves = edges.select(*LISTING_KEYS, F.col("edge_index").cast("int"),
+                          F.try_variant_get(edge, "$.node.id", "string").alias("node_id"),
+                          F.try_variant_get(edge, "$.node.content.title", "string").alias("title"),
+                          F.try_variant_get(edge, "$.node.content.fullPath", "variant").alias("_path"))
+    text = (F.schema_of_variant(F.col("_path")) == F.lit("STRING"))
+    return (leaves.withColumn("path", F.when(text, F.try_variant_get(F.col("_path"), "$", "string")))
+            .where(F.col("path") != F.lit("")).drop("_path"))
 
 
 def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
@@ -88,7 +84,7 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
     past the first stop are ignored. A pair never listed is ``open`` at 0.
     """
     pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
-    edges = F.try_variant_get(F.col("_v"), "$.data.popularTitles.edges", "array<variant>")
+    edges = F.try_variant_get(F.col("_v"), EDGES_PATH, "array<variant>")
     kind = (F.when(F.col("_v").isNull(), F.lit("failed"))
             .when(F.coalesce(F.size(edges), F.lit(-1)) > 0, F.lit("more"))
             .otherwise(F.lit("ended")))
@@ -144,11 +140,22 @@ def _parsed(df: DataFrame, body: str = "body") -> DataFrame:
 
     The parse is produced by a one-row ``inline``: the optimizer neither pushes
     filters on its result below that generator nor inlines it into later
-    projections, so each body is parsed exactly once.
+    projections, so each body is parsed exactly once. It is parsed as the only
+    element of an array: the parser would ignore text after a complete value.
+    Objects that repeat a key are valid JSON; the last value counts.
     """
-    parsed = F.struct(F.try_parse_json(F.col(body)).alias("_v"),
-                      F.col(body).rlike(r"^[ \t\n\r]*\{").alias("_obj"))
-    return df.select(*df.columns, F.inline(F.array(parsed)))
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    parsed = F.struct(alone.alias("_a"), F.col(body).rlike(r"^[ \t\n\r]*\{").alias("_obj"))
+    conf, repeated = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(repeated, "false")
+    # The setting is read when the expression is analyzed, which happens right here.
+    conf.set(repeated, "true")
+    try:
+        read = df.select(*df.columns, F.inline(F.array(parsed)))
+    finally:
+        conf.set(repeated, before)
+    one = F.size(F.try_variant_get(F.col("_a"), "$", "array<variant>")) == 1
+    return read.select(*df.columns, F.when(one, F.variant_get(F.col("_a"), "$[0]", "variant")).alias("_v"), "_obj")
 
 
 def _with_reason(parsed: DataFrame) -> DataFrame:

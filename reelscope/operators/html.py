@@ -51,31 +51,49 @@ class Node:
             node = node.parent
 
 
+def _first_values(attrs: list[tuple[str, str | None]]) -> dict[str, str]:
+    """Attribute values by name; of a repeated attribute, the first counts."""
+    return {name: value or "" for name, value in reversed(attrs)}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
         self.position = 0
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag == "p":
             self._close("p", stop_at_scope=True)
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        node = Node(tag, _first_values(attrs), self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        self.in_text = False
+        node = Node(tag, _first_values(attrs), self.stack[-1])
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         self._close(tag)
 
     def handle_data(self, data):
+        # The parser hands over one text node in pieces where it holds a bare "<".
+        if self.in_text:
+            place, text = self.stack[-1].children.pop()
+            self.stack[-1].children.append((place, text + data))
+            return
         self.stack[-1].children.append((self.position, data))
         self.position += 1
+        self.in_text = True
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def _close(self, tag, stop_at_scope=False):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -140,13 +158,20 @@ def page_fields(html: str | None) -> dict:
 
 
 def grid_links(html: str | None, page_url: str) -> list[tuple[int, str]]:
-    """(item_index, absolute link) for each grid item holding an anchor with an href."""
+    """(item_index, absolute link) for each grid item holding an anchor with an href.
+
+    An item whose first href is no URL at all, such as ``http://[bad``, has no link.
+    """
     out = []
     items = [e for e in parse(html).iter() if e.tag == GRID_ITEM_CLASS[0] and e.has_class(GRID_ITEM_CLASS[1])]
     for index, item in enumerate(items):
         href = next((a.attrs["href"] for a in item.iter() if a.tag == "a" and "href" in a.attrs), None)
-        if href is not None:
+        if href is None:
+            continue
+        try:
             out.append((index, urljoin(page_url, href)))
+        except ValueError:
+            continue
     return out
 
 
