@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.numeric import as_exact, exact_mean, exact_ratio, pct
 from reelscope.operators.joins import skew_split_join
-from reelscope.session import scratch_path
+from reelscope.session import stored
 
 FILMS, SERIES = "filmes", "series"
 
@@ -242,10 +242,7 @@ def with_title_reach(catalog: DataFrame) -> DataFrame:
     title does not land in one task.
     """
     rows = catalog.where(F.col("title").isNotNull()).select("id", "provider_id", "category", "title")
-    spark = catalog.sparkSession
-    path = scratch_path(spark, "title-stats")
-    _title_stats(title_provider_pairs(catalog)).select("title", "n_providers", "rows").write.parquet(path)
-    stats = spark.read.parquet(path)
+    stats = stored(_title_stats(title_provider_pairs(catalog)).select("title", "n_providers", "rows"), "title-stats")
     reach = stats.select("title", "n_providers")
     key_rows = stats.select("title", "rows")
     joined = skew_split_join(rows, reach, "title", key_rows, salt_of=F.xxhash64("id"))

@@ -4,10 +4,9 @@ Parquet enforces neither NOT NULL nor ``VARCHAR(n)`` limits, so ``validate_rows`
 checks them before a write and lists every rule a row breaks; valid rows are
 appended and the rest quarantined, instead of one bad row failing a batch.
 
-``assign_ids`` gives dense, unique ids above the current maximum. It numbers the
-rows of each partition after an exact count per partition, so the same input
-files always give the same ids: read the rows from a staged table so a retried
-task numbers them the same way.
+``assign_ids`` gives dense, unique ids above the current maximum. Rows are numbered
+by their place in stored files, so a retried task, or a later job that splits the
+files differently, numbers them the same way.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.session import stored
+
 # Catalog constraints: columns that must not be NULL, and maximum lengths in characters.
 NOT_NULL = ("provider_id", "category")
 MAX_LENGTH = (
@@ -53,20 +54,26 @@ def max_id(existing: DataFrame) -> int:
 def assign_ids(rows: DataFrame, above: int) -> DataFrame:
     """Prefix unique, dense ids ``above + 1, above + 2, ...`` to ``rows``.
 
-    One small aggregate counts rows per input partition (at most one row per
-    partition reaches the driver); each row's id is its partition's offset plus
-    its position within the partition. No global sort and no single-task window.
+    The rows are stored first and numbered by their place in the files written, which no later
+    job can see differently, however it splits those files.
+    """
+    return number_stored(stored(rows, "numbered"), above).select("id", *rows.columns)
+
+
+def number_stored(rows: DataFrame, above: int, room: int | None = None) -> DataFrame:
+    """Prefix unique ids greater than ``above`` to rows read from Parquet files.
+
+    Each file has an offset, and a row's id follows from its position there. Rows filtered out
+    since leave gaps. More than ``room`` ids are an error. One row for each file, of which a load writes one per task, reaches the driver.
     """
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << 33))
-    tagged = rows.select(pid.alias("_pid"), local.alias("_pos"), *rows.columns)
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    place = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    last = {r["_file"]: r["n"] for r in place.groupBy("_file").agg((F.max("_row") + 1).alias("n")).collect()}
     offsets, running = [], above
-    for part, n in counts:
-        offsets.append((part, running))
-        running += n
-    spark = rows.sparkSession
-    offs = F.broadcast(spark.createDataFrame(offsets or [(0, above)], "_pid int, _off long"))
-    numbered = tagged.join(offs, "_pid", "inner")
-    return numbered.select((F.col("_off") + F.col("_pos") + 1).alias("id"), *rows.columns)
+    for file in sorted(last):
+        offsets.append((file, running))
+        running += last[file]
+    if room is not None and running - above > room:
+        raise ValueError(f"{running - above} rows exceed the {room} ids reserved for a load")
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(offsets, "_file string, _offset long"))
+    return (place.join(offsets, "_file")
+            .select((F.col("_offset") + F.col("_row") + 1).alias("id"), *rows.columns))

@@ -8,12 +8,13 @@ Every load follows the same steps:
 3. Stage the valid rows (without ids) as Parquet in the shared work folder. This
    cuts the lineage, and numbering a file scan is reproducible, so a retried task
    assigns the same ids.
-4. Number the staged rows above the current largest id, leaving the load's own
-   folder out of that maximum, and write them as the load's folder.
+4. Number the staged rows in the id range that the store reserves for the load, and
+   write them as the load's folder.
 
-A load is named by ``batch_id``; by default a fingerprint of its input keys, so
-running the same input again (for example after a failed write) replaces the
-earlier attempt instead of appending a second copy.
+A load is named by ``batch_id``. Archive loads take a fingerprint of their input keys by
+default, so running the same archive again (for example after a failed write) replaces the
+earlier attempt instead of appending a second copy. Items have no keys and may repeat: each
+``append_items`` call is a new load unless a caller who retries passes the same ``batch_id``.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from reelscope.plans import reports as _R
 from reelscope.plans.extract import SITE
 from reelscope.plans.reports import ReportSet
 from reelscope.session import delete_own, work_dir
-from reelscope.sources.store import CatalogStore
+from reelscope.sources.store import ID_RANGE, CatalogStore
 from reelscope.sources.tables import Tables
 
 
@@ -95,8 +96,7 @@ def store_load(spark: SparkSession, rows: LoadRows, store: CatalogStore, batch_i
     try:
         valid, invalid = V.split_valid(spark.read.parquet(staging))
         store.write_quarantine(invalid, "invalid_rows", batch_id)
-        numbered = V.assign_ids(valid, store.max_id(excluding_batch=batch_id))
-        return store.write_load(numbered, batch_id)
+        return store.write_load(V.number_stored(valid, store.reserve_ids(batch_id), ID_RANGE), batch_id)
     finally:
         delete_own(spark, staging)
 
@@ -124,7 +124,7 @@ def append_items(spark: SparkSession, items: DataFrame, store: CatalogStore,
                  batch_id: str | None = None) -> DataFrame:
     """Clean, check, number and append API items; return the whole catalog read back."""
     if batch_id is None:
-        batch_id = "items-" + fingerprint((items, items.columns))
+        batch_id = f"items-{uuid.uuid4().hex}"
     store_load(spark, LoadRows(V.validate_rows(C.clean_api_items(items))), store, batch_id)
     return store.read_catalog()
 

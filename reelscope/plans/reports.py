@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import reports as R
 from reelscope.operators.joins import dimension
-from reelscope.session import scratch_path
+from reelscope.session import stored
 from reelscope.sources.tables import Tables
 
 
@@ -70,10 +70,7 @@ class ReportSet:
         """Write a small aggregate once to the shared work folder and read it back."""
         if not self.materialize:
             return df
-        spark = df.sparkSession
-        path = scratch_path(spark, "report-aggregate")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return stored(df, "report-aggregate")
 
     @property
     def as_of_year(self) -> int | Column:

@@ -9,11 +9,12 @@ folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the work folder and read it from there.
+
+    Frames made from it stay usable as long as this Python process runs; then the folder goes.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    folder, files = _fs_path(spark, path)
+    atexit.register(files.delete, folder, True)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,6 +86,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists. One of several callers at a time succeeds, as far
+    as the file system creates files atomically (HDFS does)."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.createNewFile(p))
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder the calling job created in this run (never an input path)."""
     p, fs = _fs_path(spark, path)

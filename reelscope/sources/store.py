@@ -7,8 +7,10 @@ with ``recursiveFileLookup``. An append writes its whole load folder in
 overwrite mode, so re-running a load that failed half-way replaces what it left
 instead of adding rows twice; loads never touch each other's folders.
 
-Each load also writes a one-row *mark* with its largest id, so finding the
-current maximum id reads the marks plus only the folders that have none (such
+Each load numbers its rows in an id range of its own, reserved in the store, so
+loads and streams that run side by side, or stop half-way, never repeat an id.
+It also writes a one-row *mark* with its largest id, so finding the current
+maximum id reads the marks plus only the folders that have none (such
 as a catalog copied in from elsewhere), not the whole catalog.
 
 Nothing here deduplicates rows: the catalog is an append-only bag, and repeated
@@ -23,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
-from reelscope.session import list_children
+from reelscope.session import create_file, list_children
+
+# Ids reserved for one load: far more than its rows.
+ID_RANGE = 1 << 32
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]")
 
@@ -69,6 +74,15 @@ class CatalogStore:
         return (self.spark.read.schema(schemas.CATALOG).option("recursiveFileLookup", "true")
                 .parquet(self.catalog_path))
 
+    def read_loads(self, prefix: str) -> DataFrame:
+        """The rows of all loads whose name starts with ``prefix``, from their folders alone."""
+        start = load_folder_name(prefix)
+        paths = [f"{self.catalog_path}/{name}" for name, is_folder in list_children(self.spark, self.catalog_path)
+                 if is_folder and name.startswith(start)]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.CATALOG)
+        return self.spark.read.schema(schemas.CATALOG).parquet(*paths)
+
     def read_load(self, batch_id: str) -> DataFrame:
         """The rows one load appended."""
         return self.spark.read.schema(schemas.CATALOG).parquet(self.load_path(batch_id))
@@ -97,6 +111,27 @@ class CatalogStore:
             best = max(best, scanned or 0)
         return best
 
+    # ---- Ids.
+
+    def reserve_ids(self, batch_id: str) -> int:
+        """The id above which load ``batch_id`` may number its rows, up to ``ID_RANGE`` of them.
+
+        Ranges are taken by creating a file that must not exist yet, so two loads that run at the
+        same time never share one. A load that is run again finds its own range.
+        """
+        taken, owners = f"{self.root}/id_ranges/taken", f"{self.root}/id_ranges/owners"
+        load = load_folder_name(batch_id)
+        own = [int(name.rpartition("=")[2]) for name, _ in list_children(self.spark, owners)
+               if name.rpartition("=")[0] == load]
+        if own:
+            return min(own) * ID_RANGE
+        number = 1 + max([self.max_id(batch_id) // ID_RANGE,
+                          *[int(name) for name, _ in list_children(self.spark, taken)]])
+        while not create_file(self.spark, f"{taken}/{number}"):
+            number += 1
+        create_file(self.spark, f"{owners}/{load}={number}")
+        return number * ID_RANGE
+
     # ---- Writing.
 
     def write_load(self, rows: DataFrame, batch_id: str) -> DataFrame:

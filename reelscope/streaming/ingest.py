@@ -2,17 +2,14 @@
 
 Items arrive as Parquet files in a landing folder. A file-source stream reads
 them with a fixed schema, ``maxFilesPerTrigger`` files per micro-batch, and
-``foreachBatch`` cleans, checks, numbers and writes each micro-batch (kept in
-memory for the three passes it takes: quarantine, row counts, load):
+``foreachBatch`` cleans, checks, numbers and writes each micro-batch as a load of its own:
 
 * The micro-batch's load folder is named by the query name and batch id and
   written in overwrite mode. Spark replays a batch after a failure with the
   same files and the same batch id, so a replay replaces its own earlier output
   and adds no duplicate rows.
-* Ids are ``base + batch_id * ID_STRIDE + 1 + position``, where ``base`` is the
-  largest id in the store when the query first started, recorded beside the
-  checkpoint so a restart reuses it. Positions are dense within a micro-batch
-  (see ``assign_ids``), so ids never collide across batches or restarts.
+* Each micro-batch numbers its rows in an id range that the store reserves for it by
+  name, so a replay uses the same range, and streams on one store never share one.
 * ``trigger(availableNow=True)`` processes everything that has landed, the last
   partial batch included, and stops; the checkpoint makes the next run resume
   after the last committed batch without loss.
@@ -26,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,23 +30,9 @@ from reelscope import schemas
 from reelscope.operators import cleanse as C
 from reelscope.operators import validate as V
 from reelscope.operators.joins import dimension
-from reelscope.session import path_exists
+from reelscope.plans.ingest import LoadRows, store_load
 from reelscope.sources.store import CatalogStore
 
-# Id space reserved per micro-batch: far more rows than one batch holds.
-ID_STRIDE = 1 << 32
-
-
-def _start_base(spark: SparkSession, store: CatalogStore, checkpoint: str) -> int:
-    """The id base of this stream: read from its checkpoint folder, else recorded now."""
-    path = f"{checkpoint}/id_base"
-    if path_exists(spark, path):
-        return spark.read.parquet(path).first()["base"]
-    base = store.max_id()
-    spark.createDataFrame([(base,)], "base long").coalesce(1).write.mode("overwrite").parquet(path)
-    return base
-
-
 def item_stream(spark: SparkSession, landing: str, schema: StructType,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of the item files landing in ``landing``, read with a fixed schema."""
@@ -66,18 +48,9 @@ def stream_ingest(spark: SparkSession, items: DataFrame, clean: Callable[[DataFr
     ``clean`` maps raw items to catalog rows without ids. Invalid rows go to the
     ``invalid_rows`` quarantine, one folder per micro-batch.
     """
-    base = _start_base(spark, store, checkpoint)
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load = f"{query_name}-{batch_id:010d}"
-        checked = V.validate_rows(clean(batch)).persist()
-        try:
-            valid, invalid = V.split_valid(checked)
-            store.write_quarantine(invalid, "invalid_rows", load)
-            numbered = V.assign_ids(valid.select(*schemas.CATALOG_ROW_COLUMNS), base + batch_id * ID_STRIDE)
-            store.write_load(numbered, load)
-        finally:
-            checked.unpersist()
+        rows = LoadRows(V.validate_rows(clean(batch)))
+        store_load(batch.sparkSession, rows, store, f"{query_name}-{batch_id:010d}")
 
     writer = (items.writeStream.queryName(query_name).option("checkpointLocation", f"{checkpoint}/state")
               .foreachBatch(load_batch))
@@ -106,5 +79,4 @@ def html_item_stream(spark: SparkSession, landing: str, providers: DataFrame, st
 
 def read_stream_loads(store: CatalogStore, query_name: str) -> DataFrame:
     """The rows a stream appended, over all of its micro-batches."""
-    marker = f"/batch-{query_name}-"
-    return store.read_catalog().where(F.input_file_name().contains(marker))
+    return store.read_loads(f"{query_name}-")
