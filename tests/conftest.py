@@ -7,7 +7,7 @@ import pytest
 from reelscope.session import build_session
 
 TABLES = ["catalog", "providers", "listing_pages", "title_details", "grid_pages", "title_pages",
-          "api_items", "html_items"]
+          "api_items", "html_items", "crawl_loads"]
 
 
 def data_root() -> str:
