@@ -38,6 +38,7 @@ def test_pages_read_the_catalog_only_through_stored_aggregates(spark, sf001):
 
 def test_detail_bodies_are_parsed_once(spark, sf001):
     plan = _plan(X.flatten_details(spark, sf001))
-    assert plan.count("parseJson") == 1
+    # Once for the listing bodies and once for the detail bodies.
+    assert plan.count("parseJson") == 2
     plan = _plan(I.clean_html_items(spark, sf001))
     assert plan.count("regexp_extract") <= 4
