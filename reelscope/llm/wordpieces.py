@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct words and pre-tokens that a worker keeps; beyond it, the table starts anew.
-KEPT = 400_000
+KEPT = 1_000_000
 
 
 class _SpaceNextToSpace(Exception):
