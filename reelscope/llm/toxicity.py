@@ -115,8 +115,9 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
             .mapInPandas(gather, "label int, buckets binary").collect())
     if not rows:
         return None
-    data = sorted((bytes(r["buckets"]), r["label"]) for r in rows)
-    return _fit([(np.frombuffer(b, np.uint32).astype(np.int64), y) for b, y in data])
+    # Sorted, so that every run trains on the texts in the same order.
+    rows.sort(key=lambda r: (r["buckets"], r["label"]))
+    return _fit([(np.frombuffer(r["buckets"], np.uint32), r["label"]) for r in rows])
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
@@ -139,10 +140,10 @@ def _fit(data: list[tuple[np.ndarray, int]]) -> ToxicityModel:
         return np.where(np.abs(z) <= free, 0.0,
                         (np.sign(z) * free - z) / ((BETA + np.sqrt(seen[at])) / ALPHA + L2))
 
-    data = [(np.append(buckets, always), label) for buckets, label in data]
     for _ in range(EPOCHS):
         for i in random.permutation(len(data)):
-            at, label = data[i]
+            buckets, label = data[i]
+            at = np.append(buckets, np.uint32(always))
             now = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(now.sum(), -30, 30))) - label
             change = (np.sqrt(seen[at] + slope * slope) - np.sqrt(seen[at])) / ALPHA
