@@ -26,7 +26,7 @@ from reelscope.llm.ordering import cut_lineage, running_total
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 256
 # Rows of a group that are summed or ranked in one task, about.
-STRETCH = 1 << 13
+STRETCH = 1 << 12
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
