@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.sampling import labelled_sample
+from reelscope.llm.sampling import sample_rows
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -128,7 +128,7 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", key:
 
     labelled = (examples.where(F.col(text).isNotNull() & F.col(language).isNotNull())
                 .select(F.col(text).alias("_text"), F.col(language).alias("_label"), F.col(key).alias("_key")))
-    rows = (labelled_sample(labelled, "_key", limit).select("_text", "_label")
+    rows = (sample_rows(labelled, "_key", limit).select("_text", "_label")
             .mapInPandas(gather, "label string, buckets binary, shares binary").collect())
     if not rows:
         return None

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.sampling import labelled_sample
+from reelscope.llm.sampling import sample_rows
 
 BITS = 20
 # Labelled texts that a model is trained on at most.
@@ -123,7 +123,7 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
                    limit: int = TRAINING_TEXTS) -> DataFrame:
     """The documents of at most ``limit`` labels: few enough to broadcast and find by one scan."""
-    chosen = labelled_sample(labels.where(F.col(key).isNotNull()), key, limit)
+    chosen = sample_rows(labels, key, limit)
     return docs.join(F.broadcast(chosen), key)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.ordering import cut_lineage
+from reelscope.llm.sampling import sample_rows
 
 # Vectors that the partitions are learned from at most, and neighbours in their graph.
 SAMPLE = 8192
@@ -159,7 +160,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head(1)
     count = lengths[0]["count"] if lengths else 0
     usable = usable.where(F.size("vector") == (lengths[0]["n"] if lengths else 0))
-    sample = usable.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    sample = sample_rows(usable, "id", SAMPLE).orderBy("id").select("vector").collect()
     wanted = 1 << max(0, min(8, round(math.log2(max(count, 1) ** 0.5 / 4))))
     router, probes = learn(np.array([r["vector"] for r in sample]), wanted, k)
 
