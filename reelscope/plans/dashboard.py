@@ -2,8 +2,7 @@
 
 Each job takes ``(spark, tables_dir)`` (plus a provider selection where the page
 has one) and builds on one ``ReportSet``, so every page scans the catalog at most
-three times: for the shared per-provider aggregate, for title reach, and one
-column for the as-of year.
+twice: for the shared per-provider aggregate and for title reach.
 ``selected=None`` means every provider, as the dashboard starts.
 """
 

@@ -5,9 +5,9 @@ shares one ``provider_measures`` aggregate between the reports it returns, so a
 page that joins several reports scans the catalog once (Spark reuses the
 identical exchange).
 
-Reports are "as of" a year: by default the year of the newest ``extracted_at``
-in the catalog, so re-running on an archived catalog gives the same answer. Pass
-``as_of_year`` to pin another.
+Recency is counted back from ``AS_OF_YEAR``, so the same titles give the same
+figures on every run. Pass another ``as_of_year``, or None for the year of the
+newest ``extracted_at`` in the catalog.
 
 Each ``*_SQL`` constant states the same report in plain SQL over tables named
 ``catalog`` and ``providers``, with integer arithmetic for exact half-up rounding;
@@ -16,8 +16,6 @@ the tests compare the jobs with it.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +25,11 @@ from reelscope.session import stored
 from reelscope.sources.tables import Tables
 
 
-def catalog_as_of_year(catalog: DataFrame) -> int:
-    """The calendar year of the newest load stamp, or the current year if none."""
-    newest = catalog.agg(F.max("extracted_at").alias("m")).first()["m"]
-    return (newest or datetime.datetime.now()).year
+AS_OF_YEAR = 2025
 
 
 def as_of_year_column(catalog: DataFrame) -> Column:
-    """The same year as a scalar subquery, planned with the report that uses it.
+    """The year of the newest load stamp (the current year if none), as a scalar subquery.
 
     Reports that do not look at recency drop it during column pruning, so it
     costs nothing there; no value travels through the Python driver.
@@ -95,9 +90,10 @@ class ReportSet:
         return None if self.materialize else self.providers
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "ReportSet":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, as_of_year: int | None = AS_OF_YEAR,
+                    **kw) -> "ReportSet":
         t = Tables(spark, tables_dir)
-        return cls(t.catalog(), t.providers(), **kw)
+        return cls(t.catalog(), t.providers(), as_of_year=as_of_year, **kw)
 
     def size(self) -> DataFrame:
         return R.catalog_size(self.measures, self._dim)
