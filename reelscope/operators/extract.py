@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import dimension
+from reelscope.operators.joins import dimension, splittable_join
+from reelscope.session import stored
 
 PAGE_SIZE = 40
 CATEGORIES = ("filmes", "series")
@@ -61,17 +62,32 @@ def explode_listings(listing_pages: DataFrame) -> DataFrame:
     Pages repeated for one request are read once (latest fetch). Invalid JSON or
     empty, null or missing edges give no rows.
     """
-    pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
-    edges = pages.select(*LISTING_KEYS, F.posexplode(
-        F.try_variant_get(F.col("_v"), EDGES_PATH, "array<variant>")).alias("edge_index", "_edge"))
+    edges = _listed_pages(listing_pages).select(*LISTING_KEYS, F.posexplode("_edges").alias("edge_index", "_edge"))
     edge = F.col("_edge")
     leaves = edges.select(*LISTING_KEYS, F.col("edge_index").cast("int"),
                           F.try_variant_get(edge, "$.node.id", "string").alias("node_id"),
                           F.try_variant_get(edge, "$.node.content.title", "string").alias("title"),
-                          F.try_variant_get(edge, "$.node.content.fullPath", "variant").alias("_path"))
-    text = (F.schema_of_variant(F.col("_path")) == F.lit("STRING"))
-    return (leaves.withColumn("path", F.when(text, F.try_variant_get(F.col("_path"), "$", "string")))
-            .where(F.col("path") != F.lit("")).drop("_path"))
+                          _edge_path(edge).alias("path"))
+    return leaves.where(F.col("path") != F.lit(""))
+
+
+def _listed_pages(listing_pages: DataFrame) -> DataFrame:
+    """The latest copy of each page: its edges, and ``kind``: what they mean for the listing.
+
+    ``failed`` without valid JSON, ``more`` with an edge, else ``ended``.
+    """
+    pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
+    edges = F.try_variant_get(F.col("_v"), EDGES_PATH, "array<variant>")
+    kind = (F.when(F.col("_v").isNull(), F.lit("failed"))
+            .when(F.coalesce(F.size(edges), F.lit(-1)) > 0, F.lit("more"))
+            .otherwise(F.lit("ended")))
+    return pages.select(*LISTING_KEYS, edges.alias("_edges"), kind.alias("kind"))
+
+
+def _edge_path(edge: Column) -> Column:
+    """The path of a listed title, or NULL when it is not a string."""
+    path = F.try_variant_get(edge, "$.node.content.fullPath", "variant")
+    return F.when(F.schema_of_variant(path) == F.lit("STRING"), F.try_variant_get(path, "$", "string"))
 
 
 def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
@@ -83,14 +99,14 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
     with no edges ``ended`` it. Any page with an edge continues the walk; pages
     past the first stop are ignored. A pair never listed is ``open`` at 0.
     """
-    pages = _parsed(latest_per_key(listing_pages, LISTING_KEYS, "body"))
-    edges = F.try_variant_get(F.col("_v"), EDGES_PATH, "array<variant>")
-    kind = (F.when(F.col("_v").isNull(), F.lit("failed"))
-            .when(F.coalesce(F.size(edges), F.lit(-1)) > 0, F.lit("more"))
-            .otherwise(F.lit("ended")))
+    return _frontier(_listed_pages(listing_pages), listing_pages.select("crawl_id"), seeds, page_size)
+
+
+def _frontier(pages: DataFrame, crawls: DataFrame, seeds: DataFrame, page_size: int) -> DataFrame:
+    """`listing_frontier` of pages whose ``kind`` is known."""
     step = (F.col("page_offset") / F.lit(page_size)).cast("long")
     on_grid = (F.col("page_offset") >= 0) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0)
-    walked = pages.where(on_grid).select(*PAIR_KEYS, step.alias("step"), kind.alias("kind"))
+    walked = pages.where(on_grid).select(*PAIR_KEYS, step.alias("step"), "kind")
     more = walked.where(F.col("kind") == "more")
     w = Window.partitionBy(*PAIR_KEYS).orderBy("step")
     prefix = (more.withColumn("_rn", F.row_number().over(w) - 1)
@@ -99,8 +115,7 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
     stops = walked.where(F.col("kind") != "more").select(*PAIR_KEYS, "step", F.col("kind").alias("stop_kind"))
     # The result has one row per crawl and seed pair by definition, so it is the
     # product of two small, size-checked dimensions (crawl runs and seed pairs).
-    crawls = dimension(listing_pages.select("crawl_id").distinct())
-    grid = seeds.select("provider_id", "category").crossJoin(crawls)
+    grid = seeds.select("provider_id", "category").crossJoin(dimension(crawls.distinct()))
     out = (grid.join(prefix, PAIR_KEYS, "left")
            .withColumn("pages_read", F.coalesce(F.col("pages_read"), F.lit(0)))
            .join(stops.withColumnRenamed("step", "pages_read"), PAIR_KEYS + ["pages_read"], "left"))
@@ -118,7 +133,7 @@ def attach_details(listed: DataFrame, title_details: DataFrame) -> DataFrame:
     two rows with the same body.
     """
     details = latest_per_key(title_details, ["crawl_id", "path"], "body").drop("fetched_at")
-    return (listed.join(details, ["crawl_id", "path"], "inner")
+    return (splittable_join(listed, details, ["crawl_id", "path"])
             .select(*LISTING_KEYS, "edge_index", "path", "body"))
 
 
@@ -233,7 +248,7 @@ def details_for_listings(listed: DataFrame, title_details: DataFrame, base_url:
     details = latest_per_key(title_details, ["crawl_id", "path"], "body").drop("fetched_at")
     typed = flatten_details(details, base_url=base_url, keys=("crawl_id", "path"))
     edges = listed.select(*LISTING_KEYS, "edge_index", "path")
-    joined = edges.join(typed, ["crawl_id", "path"], "inner")
+    joined = splittable_join(edges, typed, ["crawl_id", "path"])
     return joined.select(*LISTING_KEYS, "edge_index", *[name for name, _, _ in DETAIL_FIELDS], "url")
 
 
@@ -261,14 +276,16 @@ def crawl_changes(listing_pages: DataFrame, seeds: DataFrame, page_size: int = P
     removed. Titles compare by path. Each path of a crawl is tagged as the
     "before" side of the step to the next complete crawl and the "after" side
     of the step from the previous one; two aggregates then count the sides,
-    with no join on path.
+    with no join on path. Bodies are parsed once, and only their paths are stored.
     """
-    complete = (listing_frontier(listing_pages, seeds, page_size)
+    listed = F.filter(F.transform("_edges", _edge_path), lambda path: path != F.lit(""))
+    pages = stored(_listed_pages(listing_pages).select(*LISTING_KEYS, "kind", listed.alias("paths")), "listed-paths")
+    complete = (_frontier(pages, pages.select("crawl_id"), seeds, page_size)
                 .where(F.col("status") == "ended").select(*PAIR_KEYS))
     w = Window.partitionBy("provider_id", "category").orderBy("crawl_id")
     steps = dimension(complete.select(*PAIR_KEYS, F.lag("crawl_id").over(w).alias("prev_crawl"),
                                       F.lead("crawl_id").over(w).alias("next_crawl")))
-    paths = explode_listings(listing_pages).select(*PAIR_KEYS, "path").distinct()
+    paths = pages.select(*PAIR_KEYS, F.explode("paths").alias("path")).distinct()
     tagged = paths.join(steps, PAIR_KEYS, "inner")
     before = tagged.where(F.col("next_crawl").isNotNull()).select(
         "provider_id", "category", F.col("crawl_id").alias("from_crawl"), F.col("next_crawl").alias("to_crawl"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators import html as H
+from reelscope.operators.joins import splittable_join
 
 GRID_KEYS = ["crawl_id", "provider", "category", "page_no"]
 LINK_KEYS = [*GRID_KEYS, "item_index"]
@@ -53,7 +54,7 @@ def attach_title_pages(links: DataFrame, title_pages: DataFrame) -> DataFrame:
     """Pair each grid link with its crawl's latest title page at exactly that URL."""
     pages = latest_pages(title_pages, ["crawl_id", "url"], ["html"]).drop("fetched_at")
     keyed = links.withColumnRenamed("link", "url")
-    pairs = keyed.join(pages, ["crawl_id", "url"], "inner")
+    pairs = splittable_join(keyed, pages, ["crawl_id", "url"])
     return pairs.select(*LINK_KEYS, "url", "html")
 
 
@@ -87,7 +88,7 @@ def fields_for_links(links: DataFrame, title_pages: DataFrame) -> DataFrame:
     from a very large share of items is a skewed join key that AQE splits.
     """
     keyed = links.withColumnRenamed("link", "url")
-    joined = keyed.join(page_fields(title_pages), ["crawl_id", "url"], "inner")
+    joined = splittable_join(keyed, page_fields(title_pages), ["crawl_id", "url"])
     return joined.select(*LINK_KEYS, *H.FIELD_NAMES, "url")
 
 

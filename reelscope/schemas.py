@@ -122,20 +122,3 @@ TABLES: dict[str, T.StructType] = {
     "api_items": API_ITEMS,
     "html_items": HTML_ITEMS,
 }
-
-# JSON shape of a listing response body; only the fields the extractor reads.
-LISTING_BODY = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("popularTitles", T.StructType([
-            T.StructField("edges", T.ArrayType(T.StructType([
-                T.StructField("node", T.StructType([
-                    T.StructField("id", S),
-                    T.StructField("content", T.StructType([
-                        T.StructField("title", S),
-                        T.StructField("fullPath", S),
-                    ])),
-                ])),
-            ]))),
-        ])),
-    ])),
-])

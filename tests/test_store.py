@@ -1,3 +1,4 @@
+import datetime
 import os
 import shutil
 import tempfile
@@ -13,6 +14,7 @@ from reelscope.plans import ingest as I
 from reelscope.sources.store import CatalogStore, append_catalog, init_tables
 from reelscope.sources.tables import Tables
 from reelscope.streaming import ingest as S
+from test_extract import GRID, TITLE_PAGE
 
 
 def _store(spark, tables):
@@ -113,3 +115,41 @@ def test_max_id_uses_marks_and_scans_only_unmarked_folders(spark):
     assert store.max_id() == 50
     assert store.read_catalog().count() == 5
     assert sorted(r["id"] for r in store.read_catalog().collect()) == [1, 2, 3, 7, 50]
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.select(*schemas.CATALOG_ROW_COLUMNS[:-1]).collect()), key=lambda r: r[-1])
+
+
+def test_html_catalog_ingest_rows(spark):
+    """Rows worked out by hand from made-up pages; the second link leads to an error page."""
+    day, site = datetime.datetime(2025, 1, 1), "https://site.example/br"
+    later = day + datetime.timedelta(days=1)
+    grid = spark.createDataFrame([(1, "novavista", "filmes", f"{site}/provedor/x/filmes", 1, day, GRID)], schemas.GRID_PAGES)
+    titles = spark.createDataFrame([(1, f"{site}/filme/um", day, "<p>Access denied</p>"), (1, f"{site}/filme/um", later, TITLE_PAGE),
+                                    (1, f"{site}/provedor/x/filme/dois?x=1&y=2", day, "<p>Access denied</p>"),
+                                    (2, f"{site}/provedor/quatro", day, TITLE_PAGE)], schemas.TITLE_PAGES)
+    providers = spark.createDataFrame([("nvs", "novavista", None, "NovaVista")], schemas.PROVIDERS)
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="store-"))
+    expected = [("nvs", "filmes", "Sombra & Luz", 2024, "1h 58min", 118, 8.4, 1_900_000, "14", "Primeira linha", f"{site}/filme/um"),
+                ("nvs", "filmes", *[None] * 8, f"{site}/provedor/x/filme/dois?x=1&y=2")]
+    for _ in range(2):
+        assert _rows(I.html_catalog_ingest(spark, grid, titles, providers, store)) == expected
+    assert store.read_catalog().count() == 2
+
+
+def test_html_item_stream_rows_over_a_restart(spark):
+    """Made-up items; the second arrives after the stream has stopped."""
+    day = datetime.datetime(2025, 1, 1)
+    items = [("novavista", "filmes", " Alfa\n", "(2019)", "1h 5min", "7.5 (1.2k)", " 14 ", "None", "u1", day),
+             ("unknown-slug", "series", "None", "()", "1h", "6,4 (2 mil)", "", "\tsyn ", "u2", day)]
+    providers = spark.createDataFrame([("nvs", "novavista", None, "NovaVista")], schemas.PROVIDERS)
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="store-"))
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    for item in [[items[0]], [items[1]], []]:
+        if item:
+            spark.createDataFrame(item, schemas.HTML_ITEMS).coalesce(1).write.mode("append").parquet(landing)
+        S.html_item_stream(spark, landing, providers, store, checkpoint).awaitTermination()
+    assert _rows(S.read_stream_loads(store, "html_items")) == [
+        ("nvs", "filmes", "Alfa", 2019, "1h 5min", 65, 7.5, 1200, "14", None, "u1"),
+        ("unknown-slug", "series", None, None, "1h", None, None, None, "", "syn", "u2")]
