@@ -30,15 +30,15 @@ def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     return df
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join whose hot keys adaptive execution can split over several tasks.
+def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join whose hot keys adaptive execution can split over several tasks.
 
     Spark splits only sides that it shuffles for the join. A side just aggregated by the same
     keys would be joined where it lies, so a key computed from the others is added, for which
     both sides are shuffled.
     """
     spread = F.xxhash64(*keys).alias("_spread")
-    return left.select("*", spread).join(right.select("*", spread), [*keys, "_spread"]).drop("_spread")
+    return left.select("*", spread).join(right.select("*", spread), [*keys, "_spread"], how).drop("_spread")
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, key: str, key_rows: DataFrame,

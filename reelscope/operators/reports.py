@@ -269,3 +269,30 @@ def age_rating_profile(catalog: DataFrame, providers: DataFrame) -> DataFrame:
     joined = with_provider(shared, providers)
     return joined.select("provider", "age_rating", "n_titles",
                          pct(F.col("n_titles"), F.col("_total")).alias("pct_titles"))
+
+
+def subscription_pairs(catalog: DataFrame, providers: DataFrame) -> DataFrame:
+    """For every two providers with titles: how many they offer and share, and what both cost.
+
+    Titles are distinct texts. Those that the same set of providers carries are counted together
+    first, so pairs are formed from a few sets, not from titles. ``providers`` is a small dimension,
+    and the result has a row for each pair of it.
+    """
+    known = providers.select("provider_id", "provider", "monthly_fee")
+    carried = title_provider_pairs(catalog).join(known.select("provider_id"), "provider_id")
+    sets = (carried.groupBy("title").agg(F.sort_array(F.collect_set("provider_id")).alias("ids"))
+            .groupBy("ids").agg(F.count("*").alias("n")))
+    sets = stored(sets, "provider-sets")
+    each = (sets.select(F.explode("ids").alias("provider_id"), "n").groupBy("provider_id").agg(F.sum("n").alias("n_titles"))
+            .join(known, "provider_id"))
+    one, two = (each.select(*[F.col(c).alias(f"{c}_{side}") for c in each.columns]) for side in "ab")
+    shared = (sets.select("ids", "n", F.explode("ids").alias("provider_id_a"))
+              .select("provider_id_a", "n", F.explode("ids").alias("provider_id_b")).where("provider_id_a < provider_id_b")
+              .groupBy("provider_id_a", "provider_id_b").agg(F.sum("n").alias("n_shared")))
+    pairs = (one.join(two, F.col("provider_id_a") < F.col("provider_id_b"))
+             .join(shared, ["provider_id_a", "provider_id_b"], "left").fillna(0, ["n_shared"])
+             .withColumn("n_titles", F.col("n_titles_a") + F.col("n_titles_b") - F.col("n_shared"))
+             .withColumn("monthly_fee", F.col("monthly_fee_a") + F.col("monthly_fee_b")))
+    return pairs.select("provider_id_a", "provider_id_b", "provider_a", "provider_b", "n_titles_a", "n_titles_b",
+                        "n_shared", "n_titles", pct(F.col("n_shared"), F.col("n_titles")).alias("pct_shared"),
+                        "monthly_fee", exact_ratio(F.col("monthly_fee"), F.col("n_titles"), 2).alias("cost_per_title"))

@@ -32,9 +32,11 @@ from reelscope.operators import extract as X
 from reelscope.operators import validate as V
 from reelscope.operators import web as W
 from reelscope.operators.joins import dimension
+from reelscope.operators.repair import repair_rows
 from reelscope.plans import extract as _X
 from reelscope.plans import reports as _R
 from reelscope.plans.extract import SITE
+from reelscope.plans.loads import not_loaded
 from reelscope.plans.reports import ReportSet
 from reelscope.session import delete_own, work_dir
 from reelscope.sources.store import ID_RANGE, CatalogStore
@@ -120,6 +122,33 @@ def html_catalog_ingest(spark: SparkSession, grid_pages: DataFrame, title_pages:
     return store_load(spark, html_rows(grid_pages, title_pages, dimension(providers)), store, batch_id)
 
 
+def new_crawl_ingest(spark: SparkSession, archives: dict[str, DataFrame], providers: DataFrame,
+                     store: CatalogStore) -> DataFrame:
+    """Load every archived crawl that the store has no finished load of; return the appended rows.
+
+    ``archives`` holds the four archive tables by name. A crawl's API and web responses make up one
+    load, recorded when all its rows are stored. After a failure, the next run takes up the
+    crawls not yet recorded, and a load that was cut short is replaced. The crawls still to load are
+    few, one for each crawler run, so they are loaded one after the other.
+    """
+    pending = not_loaded(archives, store.read_crawl_loads()).where("crawl_id is not null")
+    loads = {r["crawl_id"]: f"crawl-{r['crawl_id']}" for r in pending.select("crawl_id").orderBy("crawl_id").collect()}
+    providers = dimension(providers)
+    for crawl, batch_id in loads.items():
+        started = datetime.datetime.now()
+        own = {name: archive.where(F.col("crawl_id") == crawl) for name, archive in archives.items()}
+        api = api_rows(own["listing_pages"], own["title_details"])
+        web = html_rows(own["grid_pages"], own["title_pages"], providers)
+        store_load(spark, LoadRows(api.checked.unionByName(web.checked), api.rejected), store, batch_id)
+        store.record_crawl(crawl, batch_id, started)
+    return store.read_crawls(loads)
+
+
+def repair_catalog(store: CatalogStore, providers: DataFrame) -> DataFrame:
+    """Mend the stored catalog's provider ids and runtimes (`repair.repair_rows`); return it read back."""
+    return store.replace_catalog(lambda rows: repair_rows(rows, providers))
+
+
 def append_items(spark: SparkSession, items: DataFrame, store: CatalogStore,
                  batch_id: str | None = None) -> DataFrame:
     """Clean, check, number and append API items; return the whole catalog read back."""
@@ -150,15 +179,19 @@ def post_ingest_exclusivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- Plain-SQL statements of the crawl reports, built on the extraction and report statements.
 
+# The catalog constraints that a crawled row can break.
+VALID_ROW_SQL = """
+length(provider_id) BETWEEN 1 AND 50 AND length(category) BETWEEN 1 AND 20 AND coalesce(length(title), 0) <= 200
+  AND coalesce(length(age_rating), 0) <= 20 AND coalesce(length(url), 0) <= 500
+"""
+
 # Valid rows a load of the archives adds (empty strings as NULL, catalog constraints applied).
 _VALID_CRAWL_ROWS = f"""
 SELECT * FROM (
   SELECT NULLIF(provider_id, '') AS provider_id, NULLIF(category, '') AS category,
          NULLIF(title, '') AS title, NULLIF(age_rating, '') AS age_rating, NULLIF(url, '') AS url
   FROM ({_X.FLATTEN_DETAILS_SQL}) f) r
-WHERE provider_id IS NOT NULL AND category IS NOT NULL AND length(provider_id) <= 50
-  AND length(category) <= 20 AND coalesce(length(title), 0) <= 200
-  AND coalesce(length(age_rating), 0) <= 20 AND coalesce(length(url), 0) <= 500
+WHERE {VALID_ROW_SQL}
 """
 
 CRAWL_CATALOG_SIZE_SQL = (f"WITH bag AS ({_VALID_CRAWL_ROWS})\n"
@@ -168,3 +201,16 @@ POST_INGEST_EXCLUSIVITY_SQL = (
     f"WITH bag AS (SELECT provider_id, category, title FROM catalog UNION ALL "
     f"SELECT provider_id, category, title FROM ({_VALID_CRAWL_ROWS}) v)\n"
     + _R.EXCLUSIVITY_SQL.replace("FROM catalog", "FROM bag"))
+
+_RUNTIME = "'(?:([0-9]+)h(?: ([0-9]+)min)?|([0-9]+)min)'"
+_MINUTES = " + ".join(f"{unit} * CAST('0' || regexp_extract(runtime_text, {_RUNTIME}, {group}) AS HUGEINT)"
+                      for group, unit in ((1, 60), (2, 1), (3, 1)))
+REPAIR_CATALOG_SQL = f"""
+SELECT * REPLACE (
+  CASE WHEN provider_id IN (SELECT provider_id FROM providers) THEN provider_id
+       ELSE coalesce((SELECT min(p.provider_id) FROM providers p WHERE p.provider = c.provider_id), provider_id)
+  END AS provider_id,
+  coalesce(runtime_min, CASE WHEN regexp_full_match(runtime_text, {_RUNTIME}) THEN TRY_CAST({_MINUTES} AS INTEGER) END)
+    AS runtime_min)
+FROM catalog c
+"""

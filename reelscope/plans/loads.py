@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
-from reelscope.operators.joins import dimension
-from reelscope.sources.tables import Tables, table_path
+from reelscope.operators.repair import with_provider_ids
+from reelscope.sources.tables import Tables
 
 ARCHIVES = ("listing_pages", "title_details", "grid_pages", "title_pages")
 
 
 def pending_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`not_loaded` of the archives and the record of loads in a tables folder."""
+    tables = Tables(spark, tables_dir)
+    return not_loaded({name: tables.read(name) for name in ARCHIVES}, tables.crawl_loads())
+
+
+def not_loaded(archives: dict[str, DataFrame], loads: DataFrame) -> DataFrame:
     """Archived crawls that no finished load contains yet, with what the archive holds of each.
 
     A load that broke off leaves its crawl pending. Each archive is counted on its own, so the
@@ -24,13 +30,12 @@ def pending_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     def held(name: str) -> DataFrame:
         counts = [F.count("*" if name == other else F.lit(None)).alias(f"n_{other}") for other in ARCHIVES]
-        return spark.read.parquet(table_path(tables_dir, name)).groupBy("crawl_id").agg(
+        return archives[name].groupBy("crawl_id").agg(
             *counts, F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
 
     archived = (reduce(DataFrame.unionByName, [held(name) for name in ARCHIVES]).groupBy("crawl_id")
                 .agg(*[F.sum(f"n_{name}").alias(f"n_{name}") for name in ARCHIVES],
                      F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at")))
-    loads = spark.read.parquet(table_path(tables_dir, "crawl_loads"))
     return archived.join(loads.where("finished_at is not null").select("crawl_id"), "crawl_id", "left_anti")
 
 
@@ -50,13 +55,7 @@ def title_dedup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     the latest; a title crawled very many times is reduced to one row in every task before the shuffle.
     """
     tables = Tables(spark, tables_dir)
-    providers = tables.providers()
-    known = dimension(providers.select(F.col("provider_id").alias("_known")).distinct())
-    slugs = dimension(providers.groupBy(F.col("provider").alias("_slug")).agg(F.min("provider_id").alias("_named")))
-    rows = tables.catalog()
-    rows = (rows.join(known, rows["provider_id"] == known["_known"], "left")
-            .join(slugs, rows["provider_id"] == slugs["_slug"], "left")
-            .withColumn("provider_id", F.coalesce("_known", "_named", "provider_id"))
+    rows = (with_provider_ids(tables.catalog(), tables.providers())
             .withColumn("title_key", title_key(F.col("title"))).where(F.col("title_key") != ""))
     others = [c for c in schemas.CATALOG_COLUMNS if c not in ("provider_id", "category")]
     latest = rows.groupBy("provider_id", "category", "title_key").agg(F.max_by(F.struct(*others), "id").alias("_row"))

@@ -195,7 +195,7 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- Plain-SQL statements of the reports (integer arithmetic, exact half-up rounding).
 
-def _half_up(num: str, den: str, places: int) -> str:
+def half_up(num: str, den: str, places: int) -> str:
     """SQL for num / den (num >= 0 integer, den > 0) rounded half up; NULL when den = 0."""
     scale = 10 ** places
     return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE "
@@ -204,12 +204,12 @@ def _half_up(num: str, den: str, places: int) -> str:
 
 
 def _signed_half_up(num: str, den: str, places: int) -> str:
-    """Like ``_half_up`` but for a numerator of either sign (away from zero)."""
-    return f"(sign({num}) * ({_half_up(f'abs({num})', den, places)}))"
+    """Like ``half_up`` but for a numerator of either sign (away from zero)."""
+    return f"(sign({num}) * ({half_up(f'abs({num})', den, places)}))"
 
 
 def _pct(a: str, b: str) -> str:
-    return _half_up(f"100 * ({a})", b, 1)
+    return half_up(f"100 * ({a})", b, 1)
 
 
 _JOINED = "catalog c JOIN providers p ON c.provider_id = p.provider_id"
@@ -228,7 +228,7 @@ GROUP BY p.provider, p.monthly_fee
 
 CATALOG_QUALITY_SQL = f"""
 SELECT p.provider,
-       {_half_up(f"sum(CAST(round(c.imdb_score * 1000000) AS HUGEINT)) FILTER (WHERE {_VOTED})",
+       {half_up(f"sum(CAST(round(c.imdb_score * 1000000) AS HUGEINT)) FILTER (WHERE {_VOTED})",
                  f"1000000 * count(c.imdb_score) FILTER (WHERE {_VOTED})", 2)} AS avg_score,
        count(*) FILTER (WHERE {_VOTED} AND c.imdb_score >= 7) AS n_7plus,
        count(*) FILTER (WHERE {_VOTED} AND c.imdb_score >= 8) AS n_8plus,
@@ -242,7 +242,7 @@ GROUP BY p.provider
 
 CATALOG_RECENCY_SQL = f"""
 SELECT p.provider,
-       {_half_up("sum(c.release_year)", "count(c.release_year)", 1)} AS avg_year,
+       {half_up("sum(c.release_year)", "count(c.release_year)", 1)} AS avg_year,
        count(*) FILTER (WHERE c.release_year >= 2020) AS n_last5,
        count(*) FILTER (WHERE c.release_year >= 2023) AS n_last2,
        {_pct("count(*) FILTER (WHERE c.release_year >= 2020)", "count(c.release_year)")} AS pct_last5,
@@ -267,7 +267,7 @@ _CENTS = "CAST(round(p.monthly_fee * 100) AS HUGEINT)"
 
 
 def _cost(count_sql: str) -> str:
-    return _half_up(f"{_CENTS}", f"100 * ({count_sql})", 2)
+    return half_up(f"{_CENTS}", f"100 * ({count_sql})", 2)
 
 
 COST_BENEFIT_SQL = f"""
@@ -342,3 +342,27 @@ SELECT p.provider, c.age_rating, count(*) AS n_titles,
 FROM {_JOINED}
 GROUP BY p.provider, c.provider_id, c.age_rating
 """
+
+
+def subscription_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every two services cost together, and how many titles they offer and share."""
+    t = Tables(spark, tables_dir)
+    return R.subscription_pairs(t.catalog(), dimension(t.providers()))
+
+
+SUBSCRIPTION_PAIRS_SQL = f"""
+WITH offers AS (SELECT DISTINCT p.provider_id, p.provider, p.monthly_fee, c.title FROM {_JOINED} WHERE c.title IS NOT NULL),
+each AS (SELECT provider_id, provider, monthly_fee, count(*) AS n FROM offers GROUP BY ALL),
+pairs AS (
+  SELECT a.provider_id AS provider_id_a, b.provider_id AS provider_id_b, a.provider AS provider_a, b.provider AS provider_b,
+         a.n AS n_titles_a, b.n AS n_titles_b,
+         (SELECT count(*) FROM offers x JOIN offers y ON x.title = y.title
+          WHERE x.provider_id = a.provider_id AND y.provider_id = b.provider_id) AS n_shared,
+         a.monthly_fee + b.monthly_fee AS monthly_fee
+  FROM each a JOIN each b ON a.provider_id < b.provider_id),
+counted AS (SELECT *, n_titles_a + n_titles_b - n_shared AS n_titles FROM pairs)
+SELECT provider_id_a, provider_id_b, provider_a, provider_b, n_titles_a, n_titles_b, n_shared, n_titles,
+       {_pct("n_shared", "n_titles")} AS pct_shared, monthly_fee,
+       {half_up("CAST(monthly_fee * 100 AS BIGINT)", "100 * n_titles", 2)} AS cost_per_title
+FROM counted
+"""

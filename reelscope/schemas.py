@@ -112,6 +112,16 @@ HTML_ITEMS = _struct(
     ("emitted_at", TS),
 )
 
+# The record of loads into the catalog, one row for each attempt to load a crawl.
+CRAWL_LOADS = _struct(
+    ("load_id", L),
+    ("crawl_id", L),
+    ("started_at", TS),
+    ("finished_at", TS),
+    ("first_id", L),
+    ("last_id", L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "catalog": CATALOG,
     "providers": PROVIDERS,
@@ -121,4 +131,5 @@ TABLES: dict[str, T.StructType] = {
     "title_pages": TITLE_PAGES,
     "api_items": API_ITEMS,
     "html_items": HTML_ITEMS,
+    "crawl_loads": CRAWL_LOADS,
 }

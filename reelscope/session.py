@@ -99,6 +99,19 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move_own(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder the calling job created in this run."""
+    source, fs = _fs_path(spark, path)
+    if not fs.rename(source, _fs_path(spark, to)[0]):
+        raise OSError(f"{path} could not be renamed to {to}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` as a folder unless it exists."""
+    p, fs = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_folder) of each entry directly under ``path``; empty when it does not exist."""
     p, fs = _fs_path(spark, path)

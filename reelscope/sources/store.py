@@ -19,13 +19,17 @@ crawls of one title are expected rows.
 
 from __future__ import annotations
 
+import datetime
 import re
+import uuid
+from collections.abc import Callable
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
-from reelscope.session import create_file, list_children
+from reelscope.session import create_file, list_children, make_folder, move_own
 
 # Ids reserved for one load: far more than its rows.
 ID_RANGE = 1 << 32
@@ -41,6 +45,11 @@ def load_folder_name(batch_id: str) -> str:
     return "batch-" + _SAFE.sub("_", str(batch_id))
 
 
+def _load_of_file() -> Column:
+    """The name of the folder that a row's file lies in."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2)
+
+
 class CatalogStore:
     """Paths and tables of one catalog namespace rooted at ``root``."""
 
@@ -51,7 +60,17 @@ class CatalogStore:
 
     @property
     def catalog_path(self) -> str:
-        return f"{self.root}/catalog"
+        """The folder of the catalog: the first one, or what `replace_catalog` last put in its place."""
+        versions = [name.partition("=") for name, _ in list_children(self.spark, self.versions_path)]
+        return f"{self.root}/{max(versions, key=lambda v: int(v[0]))[2] if versions else 'catalog'}"
+
+    @property
+    def versions_path(self) -> str:
+        return f"{self.root}/catalog_versions"
+
+    @property
+    def crawl_loads_path(self) -> str:
+        return f"{self.root}/crawl_loads"
 
     @property
     def providers_path(self) -> str:
@@ -87,6 +106,23 @@ class CatalogStore:
         """The rows one load appended."""
         return self.spark.read.schema(schemas.CATALOG).parquet(self.load_path(batch_id))
 
+    def read_crawls(self, batch_ids: dict[int, str]) -> DataFrame:
+        """The rows of one load for each crawl, with its ``crawl_id``."""
+        if not batch_ids:
+            return self.spark.createDataFrame([], schemas.CATALOG).select(F.lit(0).cast("long").alias("crawl_id"), "*")
+        crawls = F.broadcast(self.spark.createDataFrame(
+            [(load_folder_name(batch), crawl) for crawl, batch in batch_ids.items()], "_load string, crawl_id long"))
+        rows = self.spark.read.schema(schemas.CATALOG).parquet(*[self.load_path(batch) for batch in batch_ids.values()])
+        return (rows.select("*", _load_of_file().alias("_load")).join(crawls, "_load")
+                .select("crawl_id", *schemas.CATALOG_COLUMNS))
+
+    def read_crawl_loads(self) -> DataFrame:
+        """The record of crawls loaded; empty before the first."""
+        if not list_children(self.spark, self.crawl_loads_path):
+            return self.spark.createDataFrame([], schemas.CRAWL_LOADS)
+        return (self.spark.read.schema(schemas.CRAWL_LOADS).option("recursiveFileLookup", "true")
+                .parquet(self.crawl_loads_path))
+
     def read_providers(self) -> DataFrame:
         return self.spark.read.schema(schemas.PROVIDERS).parquet(self.providers_path)
 
@@ -125,7 +161,8 @@ class CatalogStore:
                if name.rpartition("=")[0] == load]
         if own:
             return min(own) * ID_RANGE
-        number = 1 + max([self.max_id(batch_id) // ID_RANGE,
+        recorded = self.read_crawl_loads().agg(F.max("last_id")).first()[0] or 0
+        number = 1 + max([max(self.max_id(batch_id), recorded) // ID_RANGE,
                           *[int(name) for name, _ in list_children(self.spark, taken)]])
         while not create_file(self.spark, f"{taken}/{number}"):
             number += 1
@@ -146,6 +183,50 @@ class CatalogStore:
         mark.coalesce(1).write.mode("overwrite").parquet(f"{self.marks_path}/{folder}")
         return written
 
+    def record_crawl(self, crawl_id: int, batch_id: str, started_at: datetime.datetime) -> None:
+        """Record that load ``batch_id`` has brought in the whole crawl, also when it has no rows."""
+        first, last = self.read_load(batch_id).agg(F.min("id"), F.max("id")).first()
+        load_id = 1 + (self.read_crawl_loads().agg(F.max("load_id")).first()[0] or 0)
+        row = self.spark.createDataFrame(
+            [(load_id, crawl_id, started_at, datetime.datetime.now(), first, last)], schemas.CRAWL_LOADS)
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.crawl_loads_path}/{load_folder_name(batch_id)}")
+
+    def replace_catalog(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite the stored catalog as ``change`` gives it, and return it read back.
+
+        The new rows go to a folder beside the old one, with the same load folders, so a load can
+        still be run again. Readers see the old catalog until the new one is complete; it is never
+        deleted here. Loads must not run meanwhile: one that adds a folder makes this fail, and
+        leaves the old catalog in place.
+        """
+        old, name = self.catalog_path, f"catalog-{uuid.uuid4().hex}"
+        loads = sorted(list_children(self.spark, old))
+        in_load = F.when(_load_of_file() == old.rpartition("/")[2], "batch-unnamed").otherwise(_load_of_file())
+        rows = change(self.read_catalog().select("*", in_load.alias("load")))
+        new = f"{self.root}/{name}"
+        rows.select(*schemas.CATALOG_COLUMNS, "load").write.partitionBy("load").parquet(new)
+        for folder, _ in list_children(self.spark, new):
+            if folder.startswith("load="):
+                move_own(self.spark, f"{new}/{folder}", f"{new}/{folder.removeprefix('load=')}")
+        for load, is_folder in loads:
+            if is_folder and not load.startswith(("_", ".")):
+                make_folder(self.spark, f"{new}/{load}")
+        if sorted(list_children(self.spark, old)) != loads or self.catalog_path != old:
+            raise RuntimeError("the catalog changed while it was rewritten; the rewrite was not used")
+        number = len(list_children(self.spark, self.versions_path)) + 1
+        create_file(self.spark, f"{self.versions_path}/{number}={name}")
+        self._move_table(old, new)
+        return self.read_catalog()
+
+    def _move_table(self, old: str, new: str) -> None:
+        """Let the session catalog's table, if it was made for this store, read the new folder."""
+        table = f"`{self.namespace}`.catalog"
+        if self.spark.catalog.tableExists(table):
+            described = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
+            if urlparse(described["data_type"]).path.rstrip("/") == urlparse(old).path:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{new}'")
+                self.spark.catalog.refreshTable(table)
+
     def write_quarantine(self, rows: DataFrame, kind: str, batch_id: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.quarantine_path(kind)}/{load_folder_name(batch_id)}")
 

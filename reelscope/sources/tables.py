@@ -58,6 +58,9 @@ class Tables:
     def html_items(self) -> DataFrame:
         return self.read("html_items")
 
+    def crawl_loads(self) -> DataFrame:
+        return self.read("crawl_loads")
+
 
 def read_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Read a stored catalog (a Parquet path) with the catalog's fixed schema.

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck, normalize
-from reelscope.plans import dashboard, extract, ingest, items, loads, reports
+from reelscope.plans import dashboard, extract, history, ingest, items, loads, reports
 
 STATEMENTS = {
     dashboard: ["category_counts_long", "quality_shares_long", "quality_counts_long", "recency_shares_long",
@@ -17,7 +17,8 @@ STATEMENTS = {
               "flatten_details", "listing_frontier", "crawl_changes"],
     ingest: ["crawl_catalog_size", "post_ingest_exclusivity"],
     loads: ["pending_crawls", "title_dedup_view"],
-    reports: ["age_rating_profile"],
+    history: ["trace_catalog_rows", "load_history", "crawl_losses"],
+    reports: ["age_rating_profile", "subscription_pairs"],
 }
 CASES = [(module, name) for module, names in STATEMENTS.items() for name in names]
 

@@ -4,13 +4,16 @@ import shutil
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalize
+from conftest import duck, normalize
 from reelscope import schemas
 from reelscope.operators import cleanse as C
 from reelscope.operators import validate as V
+from reelscope.operators.repair import stated_minutes
 from reelscope.plans import ingest as I
+from reelscope.plans.loads import ARCHIVES
 from reelscope.sources.store import CatalogStore, append_catalog, init_tables
 from reelscope.sources.tables import Tables
 from reelscope.streaming import ingest as S
@@ -153,3 +156,55 @@ def test_html_item_stream_rows_over_a_restart(spark):
     assert _rows(S.read_stream_loads(store, "html_items")) == [
         ("nvs", "filmes", "Alfa", 2019, "1h 5min", 65, 7.5, 1200, "14", None, "u1"),
         ("unknown-slug", "series", None, None, "1h", None, None, None, "", "syn", "u2")]
+
+
+def test_new_crawls_are_loaded_once(spark, sf001):
+    """A second run appends nothing; a crawl that is new in the archive is then loaded alone."""
+    t, store = Tables(spark, sf001), _store(spark, sf001)
+    archives = {name: t.read(name) for name in ARCHIVES}
+    crawls = sorted(r[0] for r in archives["listing_pages"].select("crawl_id").distinct().collect())
+    before = store.max_id()
+
+    def load(*known):
+        held = {name: df.where(F.col("crawl_id").isin(*known)) for name, df in archives.items()}
+        return I.new_crawl_ingest(spark, held, t.providers(), store)
+
+    first = load(crawls[0])
+    api = I.api_rows(archives["listing_pages"], archives["title_details"]).valid
+    web = I.html_rows(archives["grid_pages"], archives["title_pages"], t.providers()).valid
+    assert load(crawls[0]).count() == 0
+    second = load(*crawls)
+    assert {r[0] for r in first.select("crawl_id").distinct().collect()} == {crawls[0]}
+    assert crawls[0] not in {r[0] for r in second.select("crawl_id").distinct().collect()}
+    both = first.unionByName(second)
+    assert both.count() == api.count() + web.count() == both.select("id").distinct().count()
+    assert both.agg(F.min("id")).first()[0] > before
+    loads = store.read_crawl_loads()
+    inside = both.alias("r").join(loads.alias("l"), F.expr("r.id between l.first_id and l.last_id"))
+    assert inside.where("r.crawl_id = l.crawl_id").count() == inside.count() == both.count()
+
+
+def test_repair_replaces_the_catalog_and_keeps_its_loads(spark, sf001):
+    store, providers = _store(spark, sf001), Tables(spark, sf001).providers()
+    store.write_load(Tables(spark, sf001).catalog().limit(0), "empty")
+    want = duck(sf001).execute(I.REPAIR_CATALOG_SQL).fetchall()
+    old = store.catalog_path
+    assert normalize(I.repair_catalog(store, providers).collect()) == normalize(want)
+    assert store.catalog_path != old and store.read_load("base").count() == len(want)
+    assert store.read_load("empty").count() == 0 and spark.read.parquet(f"{old}/batch-base").count() == len(want)
+    assert normalize(I.repair_catalog(store, providers).collect()) == normalize(want)
+
+    def disturbed(rows):
+        store.write_load(Tables(spark, sf001).catalog().limit(1), "meanwhile")
+        return rows
+
+    with pytest.raises(RuntimeError):
+        store.replace_catalog(disturbed)
+    assert store.read_catalog().count() == len(want) + 1
+
+
+def test_stated_minutes(spark):
+    texts = {"2h 30min": 150, "2h": 120, "0min": 0, "45min": 45, "2h  30min": None, "2H": None, " 2h": None, "2h\n": None,
+             "": None, None: None, "99999999999999999999h": None, "35791395h": None, "2h30min": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", stated_minutes(F.col("t")).alias("m")).collect()
+    assert {r["t"]: r["m"] for r in rows} == texts
