@@ -208,3 +208,13 @@ def test_stated_minutes(spark):
              "": None, None: None, "99999999999999999999h": None, "35791395h": None, "2h30min": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", stated_minutes(F.col("t")).alias("m")).collect()
     assert {r["t"]: r["m"] for r in rows} == texts
+
+
+def test_a_registered_table_follows_the_repaired_catalog(spark, sf0001):
+    root, ns = tempfile.mkdtemp(prefix="ns-"), "ns_" + uuid.uuid4().hex[:8]
+    t = Tables(spark, sf0001)
+    init_tables(spark, root, t.providers(), ns)
+    store = CatalogStore(spark, root, ns)
+    store.write_load(t.catalog(), "base")
+    repaired = I.repair_catalog(store, t.providers())
+    assert normalize(spark.table(f"{ns}.catalog").collect()) == normalize(repaired.collect())
