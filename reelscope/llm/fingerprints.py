@@ -2,14 +2,18 @@
 
 Every 32-byte window of a text has an entropy, and `entropy_ranks` counts over the whole corpus
 how rare each entropy is. A window that is the rarest of its surroundings for long enough becomes
-a feature of the text. Features go into Bloom filters of 2,048 bits; a full filter is followed by
-a new one. The fingerprint is the chain of filters in hexadecimal. Two fingerprints are compared
-filter by filter: the bits they share beyond what chance gives, against the bits they could share.
-A text under 256 characters has too few windows to choose from; all its 6-byte windows are features.
+a feature of the text. A short text has few such windows, so 6-byte windows are features too: all
+of them in a text with up to 256, and an ever smaller share the longer a text is. The lowest hashes
+are taken, so a longer text takes those that a shorter near copy takes, but for a few, and texts of
+any two lengths can be compared. Features go into Bloom filters of 2,048 bits; a full filter is
+followed by a new one. The fingerprint is the chain of filters in hexadecimal. Two fingerprints are
+compared filter by filter: the bits they share beyond what chance gives, against the bits they
+could share.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,8 +26,10 @@ WINDOW = 32
 # neighbouring windows, that hold it.
 SURROUNDING = 64
 POPULARITY = 16
-SHORT_TEXT = 256
 SHORT_WINDOW = 6
+# Texts with no more short windows than this take all, and every text takes some.
+SHORT_TEXT = 256
+LEAST_SHORT = 8
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
 BITS_PER_FEATURE = 5
@@ -117,12 +123,29 @@ def _features(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(f) if f else np.empty(0, np.uint64) for f in found]
 
 
-def _every_window(text: str) -> np.ndarray:
-    """The hashes of all short windows of a text; for a still shorter text, of the text itself."""
-    data = np.frombuffer(text.encode().ljust(SHORT_WINDOW, b"\0"), np.uint8)
-    windows = np.lib.stride_tricks.sliding_window_view(data, SHORT_WINDOW)
-    hashes = np.pad(windows, ((0, 0), (0, 8 - SHORT_WINDOW))).view(np.uint64).ravel() * _MIX[0]
-    return (hashes ^ (hashes >> np.uint64(32))) * _MIX[1]
+def _short_features(text: str) -> np.ndarray:
+    """The lowest hashes of a text's short windows, in ascending order.
+
+    A text with twice as many windows as a short text takes a quarter of them, so the number falls
+    as selected windows become more. A text shorter than a window is filled up with zeros.
+    """
+    data = text.encode().ljust(SHORT_WINDOW, b"\0")
+    count = len(data) - SHORT_WINDOW + 1
+    limit = 2.0 ** 64 * min(1.0, SHORT_TEXT / count) ** 2
+    # Few hashes have to be sorted, unless those up to here turn out to be copies of too few.
+    likely = max(limit, 2.0 ** 64 * 8 * LEAST_SHORT / count)
+    lowest = np.empty(0, np.uint64)
+    for start in range(0, count, _STRETCH):
+        part = data[start:start + _STRETCH + SHORT_WINDOW - 1]
+        # The eight bytes from each place on, without those after the window.
+        hashes = np.ndarray(len(part) - SHORT_WINDOW + 1, "<u8", part + bytes(8 - SHORT_WINDOW), strides=(1,))
+        hashes = (hashes & np.uint64((1 << 8 * SHORT_WINDOW) - 1)) * _MIX[0]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX[1]
+        low = np.unique(np.concatenate((lowest, hashes[hashes <= likely])))
+        if np.count_nonzero(low <= likely) < LEAST_SHORT:
+            low = np.unique(np.concatenate((lowest, hashes)))
+        lowest = low[:max(LEAST_SHORT, np.count_nonzero(low <= limit))]
+    return lowest
 
 
 def digests(texts: list[str], ranks: np.ndarray) -> list[str]:
@@ -132,8 +155,7 @@ def digests(texts: list[str], ranks: np.ndarray) -> list[str]:
         if not text:
             out.append("")
             continue
-        if len(text) < SHORT_TEXT or not len(hashes):
-            hashes = _every_window(text)
+        hashes = np.concatenate((_short_features(text), hashes))
         hashes = hashes[np.sort(np.unique(hashes, return_index=True)[1])]
         bits = np.zeros((-(-len(hashes) // FILTER_FEATURES), FILTER_BITS), np.uint8)
         order = np.arange(len(hashes)) // FILTER_FEATURES

@@ -76,6 +76,20 @@ def test_fingerprints(docs, none, odd_texts):
     assert [r[0] for r in docs.where("doc_id < 3").select(expand(compress(F.col("text")))).collect()]
 
 
+def test_fingerprints_compare_texts_of_any_two_lengths(docs):
+    ranks = fingerprints.entropy_ranks(docs)
+    text, other = _text(70, 400), _text(71, 400)
+
+    def alike(one, two):
+        return fingerprints.likeness(*fingerprints.digests([one, two], ranks))
+
+    assert alike(text[:250], text[:260]) > 0.8
+    assert all(alike(text[:n], text[:n * 9 // 10]) > 0.6 for n in range(40, 1200, 20))
+    assert all(alike(text[:n], other[:n]) < 0.25 for n in range(40, 1200, 20))
+    # No window of a run of one character is rare enough to be selected.
+    assert alike("a" * 300 + "b", "a" * 240 + "b") > 0.8
+
+
 def test_languages(spark, none):
     ends = {"north": ("ska", "ler", "vik"), "south": ("ano", "eti", "ola")}
     pick = random.Random(2)
