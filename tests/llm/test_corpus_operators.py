@@ -219,6 +219,20 @@ def test_main_text(spark):
     assert pages.shared_lines(list("abcbdab"), list("bdcaba")) and len(pages.shared_lines(list("abcbdab"), list("bdcaba"))) == 4
 
 
+def test_articles_inside_forms_and_named_layouts():
+    story = "<article><h1>Title</h1><p>Story</p></article>"
+    kept = (["Title", "Story"], True)
+    assert pages.blocks(f'<form id="aspnetForm"><div>Menu</div>{story}<input><button>Go</button></form>') == kept
+    assert pages.blocks('<form id="aspnetForm"><p>Story</p><label>Name</label><select><option>x</select></form>') == (["Story"], False)
+    for name in ("content-sidebar-wrap", "layout has-sidebar", "search", "no-ads"):
+        assert pages.blocks(f'<div class="{name}"><p>Menu</p>{story}</div>') == kept
+        assert pages.blocks(f'<div class="{name}"><p>Menu</p><main><h1>Title</h1><p>Story</p></main></div>') == kept
+    assert pages.blocks('<div class="has-comments"><main><h1>Title</h1><p>Story</p></main></div>') == kept
+    for beside in ('div class="comments-area"', "aside", 'div class="sidebar"', 'section id="related-posts"', "footer"):
+        other = f"<{beside}><article><p>Other</p></article></{beside.split()[0]}>"
+        assert pages.blocks(f"<main>{story}{other}</main>{other}") == kept
+
+
 def test_toxicity(spark, none):
     pick = random.Random(5)
     rows = [(i, _text(i, 40) + (" grumpf " + _text(-i, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
