@@ -233,6 +233,27 @@ def test_articles_inside_forms_and_named_layouts():
         assert pages.blocks(f"<main>{story}{other}</main>{other}") == kept
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    plain = "<body><div>Site name</div><p>{}</p><div>All rights reserved</div></body>"
+    story, printed = plain.format("A story of its own"), plain.format("A story of its own") + "<p>Print</p>"
+    rows = [(1, "https://a.example/x?ref=1", story), (2, "https://a.example/x?ref=2", story),
+            *[(10 + i, f"https://b.example/x?ref={i}", story) for i in range(5)], (15, "https://b.example/x/print", printed),
+            (16, "https://b.example/y", plain.format("Another story")),
+            *[(20 + i, f"https://b.example/z?ref={i}", plain.format("A third story")) for i in range(5)]]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.main_text(table.coalesce(1)).collect()}
+    whole = "Site name\nA story of its own\nAll rights reserved"
+    assert sorted(got) == sorted(r[0] for r in rows) and got[1] == got[2] == whole
+    assert all("A story of its own" in got[i] for i in range(10, 16)) and got[16] == "Another story"
+    assert all("A third story" in got[i] for i in range(20, 25))
+    # In one range of URLs, copies find the next other page, or the last one, however many lie between.
+    template = pages._Template()
+    lines = [["Site", text, "Rights"] for text in ["First story"] * 4 + ["Second story"] * 4]
+    done = [row for i, own in enumerate(lines) for row in
+            template.add((i,), "a", own, [lines[j] if 0 <= j < 8 else None for j in (i + 1, i - 1)])]
+    assert sorted([*done, *template.finish()]) == [(i, own[1]) for i, own in enumerate(lines)]
+
+
 def test_toxicity(spark, none):
     pick = random.Random(5)
     rows = [(i, _text(i, 40) + (" grumpf " + _text(-i, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
