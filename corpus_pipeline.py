@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; the last of a source may be cut short."""
-    return _counted(mixing.mixed_documents(docs, mixing.mix(docs, queries.SOURCE_WEIGHTS)))
+    """Whole documents, as often as the mix takes them."""
+    return mixing.mixed_documents(docs, mixing.mix(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,10 +11,8 @@ after the last. The last slot of a source takes only what is missing to its targ
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -111,23 +109,15 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
 def mixed_documents(docs: DataFrame, mixed: Mix, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
-    Where a source's target ends inside a document, its text ends there too. Equal rows are taken
-    from one of them, so none is counted twice.
+    Texts stay whole: where a source's target ends inside a document, it is taken if at least half
+    of it is wanted, which comes nearest to the target. Equal rows are taken from one of them, so
+    none is counted twice.
     """
     takes = (mixed.spans.groupBy("source_no", "place", "turn", "key", "mark", "size").agg(F.sum("words").alias("words"))
-             .select(F.col("key").alias("_key"), F.col("mark").alias("_of"), (F.col("words") < F.col("size")).alias("_cut"),
-                     F.col("words").alias("_words")))
+             .where("2 * words >= size").select(F.col("key").alias("_key"), F.col("mark").alias("_of")))
     texts = docs.withColumn("_mark", F.xxhash64(key, text)).dropDuplicates([key, "_mark"])
     taken = texts.join(takes, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_of")))
-
-    @F.pandas_udf("string")
-    def first_words(texts: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else t[:next(islice(re.finditer(WORD, t), int(n) - 1, None)).end()]
-                          for t, n in zip(texts, words)], dtype=object)
-
-    # Only the texts to be cut are sent to Python.
-    short = first_words(F.when(F.col("_cut"), F.col(text)), F.col("_words"))
-    return taken.withColumn(text, F.coalesce(short, F.col(text))).select(docs.columns)
+    return taken.select(docs.columns)
 
 
 def _schedule(spark, plan: list[tuple]) -> DataFrame:

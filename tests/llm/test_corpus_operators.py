@@ -122,7 +122,13 @@ def test_mix_reaches_its_targets(docs, none, odd_texts):
         assert sum(words) == int(target)
     back = mixing.mixed_documents(docs, mixed)
     assert back.columns == docs.columns
-    assert back.select(F.sum(F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")))).first()[0] == sum(taken.values())
+    # Texts come back whole, and each source as near to its target as whole texts allow.
+    came = [(r["doc_id"], r["text"]) for r in back.collect()]
+    assert all(text == odd_texts[i] for i, text in came)
+    for source in {r["source_no"] for r in rows}:
+        own = {r["key"]: r for r in rows if r["source_no"] == source}
+        words, last = sum(own[i]["size"] for i, _ in came if i in own), max(r["size"] for r in own.values())
+        assert abs(words - int(next(iter(own.values()))["target"])) <= last / 2
     assert mixing.mix(none, (1,)).spans.count() == 0
     assert mixing.targets([10, 100], [1, 1], 110, 2) == [20.0, 90.0]
 
