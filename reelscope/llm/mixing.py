@@ -111,13 +111,15 @@ def mixed_documents(docs: DataFrame, mixed: Mix, key: str = "doc_id", text: str
 
     Texts stay whole: where a source's target ends inside a document, it is taken if at least half
     of it is wanted, which comes nearest to the target. Equal rows are taken from one of them, so
-    none is counted twice.
+    none is counted twice. Rows come in the order of the schedule, each at the first slot that takes
+    of it, so any stretch of them holds the sources in their proportions.
     """
-    takes = (mixed.spans.groupBy("source_no", "place", "turn", "key", "mark", "size").agg(F.sum("words").alias("words"))
-             .where("2 * words >= size").select(F.col("key").alias("_key"), F.col("mark").alias("_of")))
+    takes = (mixed.spans.groupBy("source_no", "place", "turn", "key", "mark", "size")
+             .agg(F.sum("words").alias("words"), F.min("position").alias("_position"))
+             .where("2 * words >= size").select(F.col("key").alias("_key"), F.col("mark").alias("_of"), "_position"))
     texts = docs.withColumn("_mark", F.xxhash64(key, text)).dropDuplicates([key, "_mark"])
     taken = texts.join(takes, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_of")))
-    return taken.select(docs.columns)
+    return taken.orderBy("_position").select(docs.columns)
 
 
 def _schedule(spark, plan: list[tuple]) -> DataFrame:

@@ -129,6 +129,17 @@ def test_mix_reaches_its_targets(docs, none, odd_texts):
         own = {r["key"]: r for r in rows if r["source_no"] == source}
         words, last = sum(own[i]["size"] for i, _ in came if i in own), max(r["size"] for r in own.values())
         assert abs(words - int(next(iter(own.values()))["target"])) <= last / 2
+    # They come in the order of the schedule.
+    takes = {}
+    for r in mixed.spans.collect():
+        words, position = takes.get((r["key"], r["turn"], r["size"]), (0, r["position"]))
+        takes[r["key"], r["turn"], r["size"]] = words + r["words"], min(position, r["position"])
+    places = {}
+    for (i, _, size), (words, position) in takes.items():
+        if 2 * words >= size:
+            places.setdefault(position, []).append(i)
+    ids = iter(i for i, _ in came)
+    assert all(sorted(next(ids) for _ in places[p]) == sorted(places[p]) for p in sorted(places)) and next(ids, None) is None
     assert mixing.mix(none, (1,)).spans.count() == 0
     assert mixing.targets([10, 100], [1, 1], 110, 2) == [20.0, 90.0]
 
