@@ -27,13 +27,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id.
+    """One row of each group of near duplicates, that with the smallest id.
 
-    Rows without an id cannot be grouped, and stay.
+    Rows are told apart by id and text, so ids may be missing, or stand for several texts.
     """
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    marked = docs.withColumn("_mark", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(marked, key="_mark").select("_mark", "component_id").distinct()
+    first = (groups.join(marked.select("_mark", "doc_id").distinct(), "_mark").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_mark")).alias("kept")))
+    kept = marked.join(first.select("kept._mark"), "_mark", "left_semi")
+    return kept.dropDuplicates(["_mark"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

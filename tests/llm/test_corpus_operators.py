@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelscope.llm import (components, fingerprints, languages, lines, mixing, packing, pages, simhash, tokens, toxicity,
                            vectors)
 from reelscope.llm.compressed import compress, expand
@@ -174,6 +175,18 @@ def test_simhash_finds_every_link(spark, docs, none, odd_texts):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_go_by_row(spark, none):
+    copied, near = _text(1, 80), _text(1, 80) + " end"
+    rows = [(1, copied), (1, copied), (2, near), (2, _text(2, 80)), (3, _text(3, 80)), (None, _text(4, 80)),
+            (None, _text(4, 80)), (None, copied), (4, _text(3, 80))]
+    table = spark.createDataFrame([(i, t, None, "s", "m", "k") for i, t in rows], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert left.columns == table.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [
+        (0, _text(4, 80)), (1, copied), (2, _text(2, 80)), (3, _text(3, 80))]
+    assert corpus_pipeline.drop_near_duplicates(spark, none, "").count() == 0
+
+
 def test_repeated_lines(spark, none):
     shared, rare = "A line that many documents hold", "a line that only two documents hold"
     texts = {1: f"{shared}\nown one", 2: f"  {shared.upper()}\t\n{rare}", 5: f"{shared}\n{shared}\n", 4: rare, 7: None, 8: "", 9: "short\n" * 3}
