@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.compressed import compress, expand
 from reelscope.llm.ordering import cut_lineage, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,11 +116,14 @@ def mixed_documents(docs: DataFrame, mixed: Mix, key: str = "doc_id", text: str
     of it, so any stretch of them holds the sources in their proportions.
     """
     takes = (mixed.spans.groupBy("source_no", "place", "turn", "key", "mark", "size")
-             .agg(F.sum("words").alias("words"), F.min("position").alias("_position"))
-             .where("2 * words >= size").select(F.col("key").alias("_key"), F.col("mark").alias("_of"), "_position"))
-    texts = docs.withColumn("_mark", F.xxhash64(key, text)).dropDuplicates([key, "_mark"])
-    taken = texts.join(takes, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_of")))
-    return taken.orderBy("_position").select(docs.columns)
+             .agg(F.sum("words").alias("words"), F.min("position").alias("position"))
+             .where("2 * words >= size").select(F.struct("key", "mark").alias("id"), "position"))
+    # Texts are compressed for the shuffles, and whole rows lie in a struct, out of reach of other names.
+    carried = [(compress(docs[c]) if c == text else docs[c]).alias(c) for c in docs.columns]
+    once = (docs.select(F.struct(docs[key].alias("key"), F.xxhash64(docs[key], docs[text]).alias("mark")).alias("id"),
+                        F.struct(*carried).alias("row")).dropDuplicates(["id"]))
+    taken = once.join(takes, "id").orderBy("position").select("row.*")
+    return taken.withColumn(text, expand(F.col(text)))
 
 
 def _schedule(spark, plan: list[tuple]) -> DataFrame:

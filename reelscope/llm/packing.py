@@ -71,9 +71,9 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     final = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from reelscope.llm.wordpieces import word_pieces
+        from reelscope.llm.encoding import token_ids
 
-        table = word_pieces(tokenizer)
+        encoder = token_ids(tokenizer)
         sequence = TaskContext.get().partitionId() << 36
         room = WINDOWS * (capacity - ROOM)
         rows, held, waiting, size = [], [], [], 0
@@ -97,7 +97,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
 
         for batch in batches:
             for name, words in zip(batch["_key"].astype(object), batch["_text"]):
-                ids = table.ids(words or "") + final
+                ids = encoder.ids(words or "") + final
                 total, start = len(ids) // 4, 0
                 while total - start >= capacity:
                     place([(name, start, ids[4 * start:4 * (start + capacity)], total)])

@@ -40,13 +40,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document a weighted mix of all sources takes."""
+    """How many words of every document a weighted mix of all sources takes, and in which slot first."""
     mixed = mixing.mix(read(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
-    taken = mixed.spans.groupBy("source_no", "place").agg(F.sum("words").alias("taken"))
+    taken = (mixed.spans.groupBy("source_no", "place")
+             .agg(F.sum("words").alias("taken"), F.min("position").alias("first_slot")))
     return (mixed.documents.withColumn("place", F.when(F.col("size") > 0, F.col("place")))
             .join(taken, ["source_no", "place"], "left")
             .select(F.col("key").alias("doc_id"), "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

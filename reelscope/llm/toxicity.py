@@ -31,6 +31,7 @@ L1 = 0.1
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a"):ord("z") + 1] = True
 _LETTER[128:] = True
+# Bytes of text that are worked on at a time.
 _STRETCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
@@ -39,14 +40,13 @@ _POWERS: list[np.ndarray] = []
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2^64, and their inverses, as many as asked for."""
     if not _POWERS or len(_POWERS[0]) < length:
-        size = max(length, 2 * _STRETCH)
-        _POWERS[:] = [np.multiply.accumulate(np.full(size, factor, np.uint64))
+        _POWERS[:] = [np.multiply.accumulate(np.full(max(length, 2 * _STRETCH), factor, np.uint64))
                       for factor in (_BASE, pow(_BASE, -1, 1 << 64))]
     return _POWERS[0][:length], _POWERS[1][:length]
 
 
-def _patterns(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every pattern in texts side by side: the text it is in and its bucket."""
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word in lower-case UTF-8 starts, and its hash."""
     raw = np.frombuffer(data, np.uint8)
     letter = np.concatenate(([False], _LETTER[raw], [False]))
     edge = np.flatnonzero(letter[1:] != letter[:-1])
@@ -54,8 +54,11 @@ def _patterns(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers(len(raw) + 1)
     summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum(raw * up[:len(raw)], dtype=np.uint64)))
     word = (summed[end] - summed[first]) * down[first]
-    word ^= word >> np.uint64(31)
-    owner = np.searchsorted(starts, first, "right") - 1
+    return first, word ^ (word >> np.uint64(31))
+
+
+def _patterns(word: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the bucket of every pattern in a row of words, none across owners."""
     owners, hashes = [owner], [word * np.uint64(_BASE)]
     for gap in (1, 2):
         same = owner[gap:] == owner[:-gap]
@@ -65,16 +68,43 @@ def _patterns(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _stretches(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and buckets of the patterns of all texts, some 256 KB of text at a time."""
+def _buckets_of_long(data: bytes) -> np.ndarray:
+    """Which buckets the patterns of one long text fall into; it is read a stretch at a time.
+
+    Stretches end between words and hand their last two words on, so no pair is lost; only a run of
+    letters longer than a stretch is cut into several words.
+    """
+    found, carried, at = np.zeros(1 << BITS, bool), np.empty(0, np.uint64), 0
+    while at < len(data):
+        part = data[at:at + _STRETCH]
+        if at + len(part) < len(data):
+            between = np.flatnonzero(~_LETTER[np.frombuffer(part, np.uint8)])
+            part = part[:between[-1] + 1] if len(between) else part
+        words = np.concatenate((carried, _words(part)[1]))
+        found[_patterns(words, np.zeros(len(words), np.int64))[1]] = True
+        carried, at = words[-2:], at + len(part)
+    return found
+
+
+def _buckets(texts: list[str], wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and ``wanted`` buckets of the patterns of all texts, each pair once, a stretch at a time."""
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
+        data = text.lower().encode()
+        if len(data) > _STRETCH:
+            found = np.flatnonzero(_buckets_of_long(data) & wanted)
+            yield np.full(len(found), row), found
+            data = b""
         rows.append(row)
-        parts.append(text.lower().encode())
-        size += len(parts[-1]) + 1
+        parts.append(data)
+        size += len(data) + 1
         if size >= _STRETCH or row == len(texts) - 1:
-            owner, bucket = _patterns(b" ".join(parts), np.cumsum([0] + [len(p) + 1 for p in parts[:-1]]))
-            yield np.array(rows)[owner], bucket
+            first, word = _words(b" ".join(parts))
+            starts = np.cumsum([0] + [len(p) + 1 for p in parts[:-1]])
+            owner, bucket = _patterns(word, np.searchsorted(starts, first, "right") - 1)
+            kept = wanted[bucket]
+            found = np.unique((np.array(rows)[owner[kept]] << BITS) | bucket[kept])
+            yield found >> BITS, found & ((1 << BITS) - 1)
             rows, parts, size = [], [], 0
 
 
@@ -90,10 +120,8 @@ class ToxicityModel:
         dense = np.zeros(1 << BITS, np.float32)
         dense[self.buckets] = self.weights
         total = np.full(len(texts), self.bias)
-        for row, bucket in _stretches(texts):
-            weighs = dense[bucket] != 0
-            found = np.unique((row[weighs] << BITS) | bucket[weighs])
-            np.add.at(total, found >> BITS, dense[found & ((1 << BITS) - 1)])
+        for row, bucket in _buckets(texts, dense != 0):
+            np.add.at(total, row, dense[bucket])
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -104,9 +132,9 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
     buckets of each text.
     """
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every = np.ones(1 << BITS, bool)
         for batch in batches:
-            found = [np.unique(np.concatenate([b for _, b in _stretches([t])] or [np.empty(0, int)]))
-                     for t in batch["_text"]]
+            found = [np.unique(np.concatenate([b for _, b in _buckets([t], every)])) for t in batch["_text"]]
             yield pd.DataFrame({"label": batch["_label"],
                                 "buckets": [f.astype(np.uint32).tobytes() for f in found]})
 

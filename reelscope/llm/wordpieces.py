@@ -1,42 +1,27 @@
-"""Byte-level BPE of whole texts at the speed of a dictionary lookup.
+"""Token counts of whole texts at the speed of a dictionary lookup.
 
-The tokenizer never merges across the pre-tokens that its split pattern finds, so a text's tokens
-are those of its pre-tokens. Every distinct pre-token is tokenized once in a worker and then looked
-up, and so is every distinct word between two single spaces.
+The tokenizer never merges across the pre-tokens that its split pattern finds, so a text has as
+many tokens as its pre-tokens together. The pieces of every distinct pre-token are counted once in a
+worker and then looked up, and so are those of every distinct word between two single spaces.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import struct
 from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
-# How byte-level BPE splits a text before merging (the pattern of its public definition).
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from reelscope.llm.encoding import SPLIT, byte_letters, read_byte_bpe
+
 # Distinct words and pre-tokens that a worker keeps; beyond it, the table starts anew.
-KEPT = 1_000_000
+KEPT = 300_000
 
 
 class _SpaceNextToSpace(Exception):
     """A word that a space does not separate cleanly from its neighbour."""
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _byte_letters() -> dict[int, str]:
-    """Byte-level BPE writes printable bytes as themselves, the others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class _Table(dict):
     """A dictionary that works out missing entries and never exceeds its bound."""
 
@@ -53,66 +38,42 @@ class _Table(dict):
 
 
 class WordPieces:
-    """Token ids of texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
+    """How many ids ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
     ``path`` names a tokenizers JSON file with a byte-level BPE; environment variables in it are
     read where the task runs. Other kinds of tokenizer raise ValueError.
     """
 
     def __init__(self, path: str):
-        path = os.path.expandvars(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        split = spec.get("pre_tokenizer") or {}
-        if (spec["model"]["type"] != "BPE" or spec.get("normalizer") or split.get("type") != "ByteLevel"
-                or split.get("add_prefix_space") or not split.get("use_regex", True)):
-            raise ValueError(f"{path} holds no plain byte-level BPE")
+        path, spec = read_byte_bpe(path)
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
+        self.split = regex.compile(SPLIT)
         self.pieces = _Table(self._piece)
-        self.ids_after_space = _Table(self._word)
-        self.counts_after_space = _Table(lambda word: len(self._word(word)) // 4)
+        self.after_space = _Table(self._word)
 
-    def _piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(self.letters)
-        return _packed([t.id for t in self.tokenizer.model.tokenize(written)])
+    def _piece(self, piece: str) -> int:
+        return len(self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, word: str) -> int:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _SpaceNextToSpace
         return self._all(" " + word)
 
-    def _all(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
-
-    def _whole(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return self._all(text)
-
-    def _plain_start(self, first: str, text: str) -> bool:
-        return not (first == "" or first[-1].isspace() or any(token in text for token in self.added))
-
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        first, *words = text.split(" ")
-        if self._plain_start(first, text):
-            try:
-                return self._all(first) + b"".join(map(self.ids_after_space.__getitem__, words))
-            except _SpaceNextToSpace:
-                pass
-        return self._whole(text)
+    def _all(self, text: str) -> int:
+        return sum(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def count(self, text: str) -> int:
-        """How many ids a text has."""
+        if any(token in text for token in self.added):
+            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *words = text.split(" ")
-        if self._plain_start(first, text):
+        if first and not first[-1].isspace():
             try:
-                return len(self._all(first)) // 4 + sum(map(self.counts_after_space.__getitem__, words))
+                return self._all(first) + sum(map(self.after_space.__getitem__, words))
             except _SpaceNextToSpace:
                 pass
-        return len(self._whole(text)) // 4
+        return self._all(text)
 
 
 @lru_cache(maxsize=1)
