@@ -31,12 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows are told apart by id and text, so ids may be missing, or stand for several texts.
     """
-    marked = docs.withColumn("_mark", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicates(marked, key="_mark").select("_mark", "component_id").distinct()
-    first = (groups.join(marked.select("_mark", "doc_id").distinct(), "_mark").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_mark")).alias("kept")))
-    kept = marked.join(first.select("kept._mark"), "_mark", "left_semi")
-    return kept.dropDuplicates(["_mark"]).select(docs.columns)
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "doc_id", "text", F.struct("*").alias("row"))
+    groups = simhash.near_duplicates(marked.select("mark", "text"), key="mark").select("mark", "component_id").distinct()
+    first = (groups.join(marked.select("mark", "doc_id").distinct(), "mark").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "mark")).alias("kept")))
+    kept = marked.select("mark", "row").join(first.select("kept.mark"), "mark", "left_semi")
+    return kept.dropDuplicates(["mark"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
