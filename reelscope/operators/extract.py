@@ -155,12 +155,13 @@ def _parsed(df: DataFrame, body: str = "body") -> DataFrame:
 
     The parse is produced by a one-row ``inline``: the optimizer neither pushes
     filters on its result below that generator nor inlines it into later
-    projections, so each body is parsed exactly once. It is parsed as the only
-    element of an array: the parser would ignore text after a complete value.
+    projections, so each body is parsed exactly once. It is parsed as the first
+    of two elements of an array, since the parser ignores text after a complete value. The second is
+    the body's hash, and the body counts only if that is found right behind it.
     Objects that repeat a key are valid JSON; the last value counts.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    parsed = F.struct(alone.alias("_a"), F.col(body).rlike(r"^[ \t\n\r]*\{").alias("_obj"))
+    closed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+    parsed = F.struct(closed.alias("_a"), F.col(body).rlike(r"^[ \t\n\r]*\{").alias("_obj"))
     conf, repeated = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
     before = conf.get(repeated, "false")
     # The setting is read when the expression is analyzed, which happens right here.
@@ -169,7 +170,7 @@ def _parsed(df: DataFrame, body: str = "body") -> DataFrame:
         read = df.select(*df.columns, F.inline(F.array(parsed)))
     finally:
         conf.set(repeated, before)
-    one = F.size(F.try_variant_get(F.col("_a"), "$", "array<variant>")) == 1
+    one = F.try_variant_get(F.col("_a"), "$[1]", "long") == F.xxhash64(body)
     return read.select(*df.columns, F.when(one, F.variant_get(F.col("_a"), "$[0]", "variant")).alias("_v"), "_obj")
 
 

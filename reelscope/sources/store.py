@@ -9,9 +9,7 @@ instead of adding rows twice; loads never touch each other's folders.
 
 Each load numbers its rows in an id range of its own, reserved in the store, so
 loads and streams that run side by side, or stop half-way, never repeat an id.
-It also writes a one-row *mark* with its largest id, so finding the current
-maximum id reads the marks plus only the folders that have none (such
-as a catalog copied in from elsewhere), not the whole catalog.
+Only the first reservation reads the catalog, to find what was copied in before.
 
 Nothing here deduplicates rows: the catalog is an append-only bag, and repeated
 crawls of one title are expected rows.
@@ -83,8 +81,8 @@ class CatalogStore:
         return f"{self.catalog_path}/{load_folder_name(batch_id)}"
 
     @property
-    def marks_path(self) -> str:
-        return f"{self.root}/load_marks"
+    def ranges_path(self) -> str:
+        return f"{self.root}/id_ranges"
 
     # ---- Reading.
 
@@ -126,26 +124,11 @@ class CatalogStore:
     def read_providers(self) -> DataFrame:
         return self.spark.read.schema(schemas.PROVIDERS).parquet(self.providers_path)
 
-    def max_id(self, excluding_batch: str | None = None) -> int:
-        """The largest stored id, leaving out one load's own folder (for its re-run).
-
-        Loads with a mark contribute their recorded maximum; only unmarked
-        folders and loose files are scanned, and only their id column.
-        """
-        skip = load_folder_name(excluding_batch) if excluding_batch is not None else None
-        entries = [(n, d) for n, d in list_children(self.spark, self.catalog_path)
-                   if n != skip and not n.startswith(("_", "."))]
-        marks = {}
-        if list_children(self.spark, self.marks_path):
-            marks = {r["load"]: r["max_id"] for r in
-                     self.spark.read.option("recursiveFileLookup", "true").parquet(self.marks_path).collect()}
-        best = max([m for n, m in marks.items() if n != skip and m is not None], default=0)
-        unmarked = [f"{self.catalog_path}/{n}" for n, is_dir in entries if not (is_dir and n in marks)]
-        if unmarked:
-            scanned = (self.spark.read.schema(schemas.CATALOG).option("recursiveFileLookup", "true")
-                       .parquet(*unmarked).agg(F.max("id").alias("m")).first()["m"])
-            best = max(best, scanned or 0)
-        return best
+    def max_id(self) -> int:
+        """The largest stored id, from the id column alone; 0 in an empty store."""
+        if not list_children(self.spark, self.catalog_path):
+            return 0
+        return self.read_catalog().agg(F.max("id")).first()[0] or 0
 
     # ---- Ids.
 
@@ -153,34 +136,37 @@ class CatalogStore:
         """The id above which load ``batch_id`` may number its rows, up to ``ID_RANGE`` of them.
 
         Ranges are taken by creating a file that must not exist yet, so two loads that run at the
-        same time never share one. A load that is run again finds its own range.
+        same time never share one. A load that is run again finds its own range. The first
+        reservation also takes all ranges up to the ids stored and recorded so far.
         """
-        taken, owners = f"{self.root}/id_ranges/taken", f"{self.root}/id_ranges/owners"
-        load = load_folder_name(batch_id)
-        own = [int(name.rpartition("=")[2]) for name, _ in list_children(self.spark, owners)
-               if name.rpartition("=")[0] == load]
+        load, owners = load_folder_name(batch_id), list_children(self.spark, f"{self.ranges_path}/owners")
+        own = [int(name.rpartition("=")[2]) for name, _ in owners if name.rpartition("=")[0] == load]
         if own:
             return min(own) * ID_RANGE
-        recorded = self.read_crawl_loads().agg(F.max("last_id")).first()[0] or 0
-        number = 1 + max([max(self.max_id(batch_id), recorded) // ID_RANGE,
-                          *[int(name) for name, _ in list_children(self.spark, taken)]])
-        while not create_file(self.spark, f"{taken}/{number}"):
+        if not owners:
+            recorded = self.read_crawl_loads().agg(F.max("last_id")).first()[0] or 0
+            self._take_range(max(self.max_id(), recorded) // ID_RANGE)
+        number = 1 + max(int(name) for name, _ in list_children(self.spark, f"{self.ranges_path}/taken"))
+        while not self._take_range(number):
             number += 1
-        create_file(self.spark, f"{owners}/{load}={number}")
+        create_file(self.spark, f"{self.ranges_path}/owners/{load}={number}")
         return number * ID_RANGE
 
+    def _take_range(self, number: int) -> bool:
+        return create_file(self.spark, f"{self.ranges_path}/taken/{number}")
+
     # ---- Writing.
 
     def write_load(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Write ``rows`` as load ``batch_id`` (replacing any earlier attempt) and read it back.
 
-        Then records the load's mark: its largest id, read from the load alone.
+        Rows that were not numbered in a range reserved for the load are read for their largest id,
+        so that no later load is given the same ones.
         """
         rows.select(*schemas.CATALOG_COLUMNS).write.mode("overwrite").parquet(self.load_path(batch_id))
-        written = self.read_load(batch_id)
-        folder = load_folder_name(batch_id)
-        mark = written.agg(F.lit(folder).alias("load"), F.max("id").alias("max_id"))
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.marks_path}/{folder}")
+        written, load = self.read_load(batch_id), load_folder_name(batch_id)
+        if not any(name.rpartition("=")[0] == load for name, _ in list_children(self.spark, f"{self.ranges_path}/owners")):
+            self._take_range((written.agg(F.max("id")).first()[0] or 0) // ID_RANGE)
         return written
 
     def record_crawl(self, crawl_id: int, batch_id: str, started_at: datetime.datetime) -> None:

@@ -111,11 +111,12 @@ def test_listing_pages_are_read_strictly_edge_by_edge(spark):
 def test_rejected_details_know_invalid_json(spark):
     fine = '{"data": {"urlV2": {"heading1": "a"}}}'
     rows = [(1, "/fine", fine), (1, "/after", fine + "}"), (1, "/two", fine + "," + fine),
-            (1, "/twice", '{"data": {}, "data": {}}'), (1, "/empty", "")]
+            (1, "/twice", '{"data": {}, "data": {}}'), (1, "/empty", ""), (1, "/bracket", fine + "] x"),
+            (1, "/closed", fine + "]"), (1, "/list", fine + ",1]")]
     details = (spark.createDataFrame(rows, "crawl_id long, path string, body string")
                .withColumn("fetched_at", F.lit("2025-01-01").cast("timestamp_ntz")))
     got = {r["path"]: r["reason"] for r in X.rejected_details(details).collect()}
-    assert got == {"/after": "invalid_json", "/two": "invalid_json", "/empty": "invalid_json"}
+    assert got == {"/after": "invalid_json", "/two": "invalid_json", "/empty": "invalid_json", "/bracket": "invalid_json", "/closed": "invalid_json", "/list": "invalid_json"}
 
 
 def test_bad_web_text_gives_null(spark):

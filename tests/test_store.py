@@ -14,7 +14,7 @@ from reelscope.operators import validate as V
 from reelscope.operators.repair import stated_minutes
 from reelscope.plans import ingest as I
 from reelscope.plans.loads import ARCHIVES
-from reelscope.sources.store import CatalogStore, append_catalog, init_tables
+from reelscope.sources.store import ID_RANGE, CatalogStore, append_catalog, init_tables
 from reelscope.sources.tables import Tables
 from reelscope.streaming import ingest as S
 from test_extract import GRID, TITLE_PAGE
@@ -101,23 +101,20 @@ def test_stream_replayed_batch_replaces_itself(spark, sf001):
     assert S.read_stream_loads(store, "html_items").count() == rows.count()
 
 
-def test_max_id_uses_marks_and_scans_only_unmarked_folders(spark):
+def test_loads_are_numbered_above_rows_copied_in(spark):
     store = CatalogStore(spark, tempfile.mkdtemp(prefix="store-"))
     assert store.max_id() == 0
 
     def rows(*ids):
         return spark.createDataFrame([(i, "p", "filmes") + (None,) * 10 for i in ids], schemas.CATALOG)
 
-    store.write_load(rows(1, 2, 3), "a")
-    store.write_load(rows(10, 11), "b")
-    assert store.max_id() == 11
-    assert store.max_id(excluding_batch="b") == 3
-    rows(50).write.parquet(f"{store.catalog_path}/copied-in")
-    assert store.max_id() == 50
-    store.write_load(rows(7), "b")
-    assert store.max_id() == 50
-    assert store.read_catalog().count() == 5
-    assert sorted(r["id"] for r in store.read_catalog().collect()) == [1, 2, 3, 7, 50]
+    rows(5, 7 * ID_RANGE + 50).write.parquet(f"{store.catalog_path}/copied-in")
+    first = store.reserve_ids("a")
+    assert first == 8 * ID_RANGE == store.reserve_ids("a")
+    store.write_load(rows(first + 1), "a")
+    store.write_load(rows(20 * ID_RANGE + 3), "numbered-elsewhere")
+    assert store.reserve_ids("b") == 21 * ID_RANGE
+    assert store.max_id() == 20 * ID_RANGE + 3 and store.read_catalog().count() == 4
 
 
 def _rows(df):
