@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import languages, lines, mixing, packing, pages, simhash, tokens, toxicity, vectors
+from reelscope.llm import (languages, lines, mixing, packing, pages, quality, search, simhash, tokens, toxicity,
+                           vectors)
 
 # The default tokenizer; the variable is read where a task runs.
 TOKENIZER = os.path.join("$TOKENIZER_DIR", "byte_bpe_50k.json")
@@ -96,3 +97,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(toxicity.labelled_texts(docs, labels.select("doc_id", "toxic")))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by weighted words."""
+    return search.rank(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, by a model that never saw the rows marked ``held_out``."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    trusted = read(spark, tables_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = quality.train(docs.where(~held_out), trusted)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))

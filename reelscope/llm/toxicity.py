@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.sampling import sample_rows
+from reelscope.llm.words import BASE, LETTER, word_hashes
 
 BITS = 20
 # Labelled texts that a model is trained on at most.
@@ -28,41 +29,16 @@ ALPHA, BETA, L2 = 2.0, 1.0, 0.1
 # The L1 penalty for each square root of a training text: chance patterns pull no harder than that.
 L1 = 0.1
 
-_LETTER = np.zeros(256, bool)
-_LETTER[ord("a"):ord("z") + 1] = True
-_LETTER[128:] = True
 # Bytes of text that are worked on at a time.
 _STRETCH = 1 << 18
-_BASE = 0x9E3779B97F4A7C15
-_POWERS: list[np.ndarray] = []
-
-
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2^64, and their inverses, as many as asked for."""
-    if not _POWERS or len(_POWERS[0]) < length:
-        _POWERS[:] = [np.multiply.accumulate(np.full(max(length, 2 * _STRETCH), factor, np.uint64))
-                      for factor in (_BASE, pow(_BASE, -1, 1 << 64))]
-    return _POWERS[0][:length], _POWERS[1][:length]
-
-
-def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word in lower-case UTF-8 starts, and its hash."""
-    raw = np.frombuffer(data, np.uint8)
-    letter = np.concatenate(([False], _LETTER[raw], [False]))
-    edge = np.flatnonzero(letter[1:] != letter[:-1])
-    first, end = edge[::2], edge[1::2]
-    up, down = _powers(len(raw) + 1)
-    summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum(raw * up[:len(raw)], dtype=np.uint64)))
-    word = (summed[end] - summed[first]) * down[first]
-    return first, word ^ (word >> np.uint64(31))
 
 
 def _patterns(word: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The owner and the bucket of every pattern in a row of words, none across owners."""
-    owners, hashes = [owner], [word * np.uint64(_BASE)]
+    owners, hashes = [owner], [word * np.uint64(BASE)]
     for gap in (1, 2):
         same = owner[gap:] == owner[:-gap]
-        pair = word[:-gap] * np.uint64(0xC2B2AE3D27D4EB4F + 2 * gap) + word[gap:] * np.uint64(_BASE)
+        pair = word[:-gap] * np.uint64(0xC2B2AE3D27D4EB4F + 2 * gap) + word[gap:] * np.uint64(BASE)
         owners.append(owner[gap:][same])
         hashes.append((pair ^ (pair >> np.uint64(29)))[same] * np.uint64(0x165667B19E3779F9))
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - BITS)).astype(np.int64)
@@ -78,9 +54,9 @@ def _buckets_of_long(data: bytes) -> np.ndarray:
     while at < len(data):
         part = data[at:at + _STRETCH]
         if at + len(part) < len(data):
-            between = np.flatnonzero(~_LETTER[np.frombuffer(part, np.uint8)])
+            between = np.flatnonzero(~LETTER[np.frombuffer(part, np.uint8)])
             part = part[:between[-1] + 1] if len(between) else part
-        words = np.concatenate((carried, _words(part)[1]))
+        words = np.concatenate((carried, word_hashes(part)[1]))
         found[_patterns(words, np.zeros(len(words), np.int64))[1]] = True
         carried, at = words[-2:], at + len(part)
     return found
@@ -99,7 +75,7 @@ def _buckets(texts: list[str], wanted: np.ndarray) -> Iterator[tuple[np.ndarray,
         parts.append(data)
         size += len(data) + 1
         if size >= _STRETCH or row == len(texts) - 1:
-            first, word = _words(b" ".join(parts))
+            first, word = word_hashes(b" ".join(parts))
             starts = np.cumsum([0] + [len(p) + 1 for p in parts[:-1]])
             owner, bucket = _patterns(word, np.searchsorted(starts, first, "right") - 1)
             kept = wanted[bucket]
