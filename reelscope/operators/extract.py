@@ -62,16 +62,16 @@ def explode_listings(listing_pages: DataFrame) -> DataFrame:
     Pages repeated for one request are read once (latest fetch). Invalid JSON or
     empty, null or missing edges give no rows.
     """
-    edges = _listed_pages(listing_pages).select(*LISTING_KEYS, F.posexplode("_edges").alias("edge_index", "_edge"))
+    edges = listed_pages(listing_pages).select(*LISTING_KEYS, F.posexplode("_edges").alias("edge_index", "_edge"))
     edge = F.col("_edge")
     leaves = edges.select(*LISTING_KEYS, F.col("edge_index").cast("int"),
                           F.try_variant_get(edge, "$.node.id", "string").alias("node_id"),
                           F.try_variant_get(edge, "$.node.content.title", "string").alias("title"),
-                          _edge_path(edge).alias("path"))
+                          edge_path(edge).alias("path"))
     return leaves.where(F.col("path") != F.lit(""))
 
 
-def _listed_pages(listing_pages: DataFrame) -> DataFrame:
+def listed_pages(listing_pages: DataFrame) -> DataFrame:
     """The latest copy of each page: its edges, and ``kind``: what they mean for the listing.
 
     ``failed`` without valid JSON, ``more`` with an edge, else ``ended``.
@@ -84,7 +84,7 @@ def _listed_pages(listing_pages: DataFrame) -> DataFrame:
     return pages.select(*LISTING_KEYS, edges.alias("_edges"), kind.alias("kind"))
 
 
-def _edge_path(edge: Column) -> Column:
+def edge_path(edge: Column) -> Column:
     """The path of a listed title, or NULL when it is not a string."""
     path = F.try_variant_get(edge, "$.node.content.fullPath", "variant")
     return F.when(F.schema_of_variant(path) == F.lit("STRING"), F.try_variant_get(path, "$", "string"))
@@ -99,10 +99,10 @@ def listing_frontier(listing_pages: DataFrame, seeds: DataFrame,
     with no edges ``ended`` it. Any page with an edge continues the walk; pages
     past the first stop are ignored. A pair never listed is ``open`` at 0.
     """
-    return _frontier(_listed_pages(listing_pages), listing_pages.select("crawl_id"), seeds, page_size)
+    return frontier(listed_pages(listing_pages), listing_pages.select("crawl_id"), seeds, page_size)
 
 
-def _frontier(pages: DataFrame, crawls: DataFrame, seeds: DataFrame, page_size: int) -> DataFrame:
+def frontier(pages: DataFrame, crawls: DataFrame, seeds: DataFrame, page_size: int) -> DataFrame:
     """`listing_frontier` of pages whose ``kind`` is known."""
     step = (F.col("page_offset") / F.lit(page_size)).cast("long")
     on_grid = (F.col("page_offset") >= 0) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0)
@@ -279,9 +279,9 @@ def crawl_changes(listing_pages: DataFrame, seeds: DataFrame, page_size: int = P
     of the step from the previous one; two aggregates then count the sides,
     with no join on path. Bodies are parsed once, and only their paths are stored.
     """
-    listed = F.filter(F.transform("_edges", _edge_path), lambda path: path != F.lit(""))
-    pages = stored(_listed_pages(listing_pages).select(*LISTING_KEYS, "kind", listed.alias("paths")), "listed-paths")
-    complete = (_frontier(pages, pages.select("crawl_id"), seeds, page_size)
+    listed = F.filter(F.transform("_edges", edge_path), lambda path: path != F.lit(""))
+    pages = stored(listed_pages(listing_pages).select(*LISTING_KEYS, "kind", listed.alias("paths")), "listed-paths")
+    complete = (frontier(pages, pages.select("crawl_id"), seeds, page_size)
                 .where(F.col("status") == "ended").select(*PAIR_KEYS))
     w = Window.partitionBy("provider_id", "category").orderBy("crawl_id")
     steps = dimension(complete.select(*PAIR_KEYS, F.lag("crawl_id").over(w).alias("prev_crawl"),

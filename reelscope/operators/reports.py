@@ -42,6 +42,9 @@ DECADES = [
 # Film runtime bands in minutes: short below 90, medium 90 to 120 inclusive, long above 120.
 SHORT_BELOW, LONG_ABOVE = 90, 120
 
+# Services whose sets can all be compared.
+MAX_SERVICES = 20
+
 
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
@@ -296,3 +299,42 @@ def subscription_pairs(catalog: DataFrame, providers: DataFrame) -> DataFrame:
     return pairs.select("provider_id_a", "provider_id_b", "provider_a", "provider_b", "n_titles_a", "n_titles_b",
                         "n_shared", "n_titles", pct(F.col("n_shared"), F.col("n_titles")).alias("pct_shared"),
                         "monthly_fee", exact_ratio(F.col("monthly_fee"), F.col("n_titles"), 2).alias("cost_per_title"))
+
+
+def service_bundles(catalog: DataFrame, providers: DataFrame) -> DataFrame:
+    """The sets of services that no other set beats on both monthly fee and number of titles.
+
+    A set offers every distinct title text that one of its services carries. Each title becomes a bit
+    mask of the services that carry it, titles with equal masks are counted together, and every set
+    sums the masks that it meets. Services without a fee or without titles take no part. All sets are
+    looked at, so there may be `MAX_SERVICES` services at most; more are a ValueError.
+    """
+    known = providers.where("monthly_fee is not null").select("provider_id", "provider", "monthly_fee")
+    carried = title_provider_pairs(catalog).join(known.select("provider_id"), "provider_id")
+    sets = stored(carried.groupBy("title").agg(F.sort_array(F.collect_set("provider_id")).alias("ids"))
+                  .groupBy("ids").agg(F.count("*").alias("n")), "provider-sets")
+    services = (sets.select(F.explode("ids").alias("provider_id")).distinct().join(known, "provider_id")
+                .orderBy("provider").limit(MAX_SERVICES + 1).collect())
+    if len(services) > MAX_SERVICES:
+        raise ValueError(f"the sets of more than {MAX_SERVICES} services are too many to compare")
+    if not services:
+        return known.limit(0).select(F.col("provider").alias("providers"), F.lit(0).cast("long").alias("n_providers"),
+                                     F.col("monthly_fee").cast("decimal(12,2)"), F.lit(0).cast("long").alias("n_titles"))
+
+    def in_set(of: str, values: list) -> list[Column]:
+        return [F.when(F.col(of).bitwiseAND(F.lit(1 << i)) != 0, F.lit(v)) for i, v in enumerate(values)]
+
+    bits = [F.when(F.array_contains("ids", s["provider_id"]), 1 << i).otherwise(0) for i, s in enumerate(services)]
+    masks = sets.select(sum(bits, F.lit(0)).alias("mask"), "n")
+    bundles = F.sequence(F.lit(1), F.lit((1 << len(services)) - 1))
+    offered = (masks.select("n", F.explode(F.filter(bundles, lambda b: b.bitwiseAND(F.col("mask")) != 0)).alias("bundle"))
+               .groupBy("bundle").agg(F.sum("n").alias("n_titles")))
+    fee = sum([F.coalesce(c, F.lit(0)) for c in in_set("bundle", [s["monthly_fee"] for s in services])], F.lit(0))
+    slugs = F.array_compact(F.array(*in_set("bundle", [s["provider"] for s in services])))
+    priced = offered.select(F.array_join(slugs, ",").alias("providers"), F.size(slugs).cast("long").alias("n_providers"),
+                            fee.cast("decimal(12,2)").alias("monthly_fee"), "n_titles")
+    # A row for each fee remains to be compared with all cheaper ones.
+    best = priced.groupBy("monthly_fee").agg(F.max("n_titles").alias("n_titles"))
+    cheaper = F.max("n_titles").over(Window.orderBy("monthly_fee").rowsBetween(Window.unboundedPreceding, -1))
+    unbeaten = best.withColumn("_cheaper", cheaper).where("_cheaper is null or n_titles > _cheaper").drop("_cheaper")
+    return priced.join(unbeaten, ["monthly_fee", "n_titles"]).select("providers", "n_providers", "monthly_fee", "n_titles")

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.operators import matches as M
 from reelscope.operators import reports as R
 from reelscope.operators.joins import dimension
 from reelscope.session import stored
@@ -366,3 +367,35 @@ SELECT provider_id_a, provider_id_b, provider_a, provider_b, n_titles_a, n_title
        {half_up("CAST(monthly_fee * 100 AS BIGINT)", "100 * n_titles", 2)} AS cost_per_title
 FROM counted
 """
+
+
+def service_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sets of services that no other set beats on both fee and titles."""
+    t = Tables(spark, tables_dir)
+    return R.service_bundles(t.catalog(), t.providers())
+
+
+def title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title with the group of differently written titles that are the same film or series."""
+    t = Tables(spark, tables_dir)
+    return M.title_matches(t.catalog(), t.providers())
+
+
+SERVICE_BUNDLES_SQL = f"""
+WITH offers AS (
+  SELECT DISTINCT p.provider, p.monthly_fee, c.title FROM {_JOINED} WHERE c.title IS NOT NULL AND p.monthly_fee IS NOT NULL),
+service AS (
+  SELECT provider, monthly_fee, 1 << (row_number() OVER (ORDER BY provider) - 1)::INTEGER AS bit
+  FROM (SELECT DISTINCT provider, monthly_fee FROM offers)),
+mask AS (
+  SELECT m, count(*) AS n FROM (SELECT title, sum(bit)::INTEGER AS m FROM offers JOIN service USING (provider) GROUP BY title)
+  GROUP BY m),
+bundle AS (SELECT unnest(range(1, (SELECT sum(bit) + 1 FROM service)::BIGINT))::INTEGER AS b),
+priced AS (
+  SELECT string_agg(provider, ',' ORDER BY provider) AS providers, count(*) AS n_providers,
+         CAST(sum(monthly_fee) AS DECIMAL(12,2)) AS monthly_fee, (SELECT sum(n)::BIGINT FROM mask WHERE m & b <> 0) AS n_titles
+  FROM bundle JOIN service ON b & bit <> 0 GROUP BY b)
+SELECT * FROM priced p WHERE NOT EXISTS (
+  SELECT 1 FROM priced o WHERE o.monthly_fee <= p.monthly_fee AND o.n_titles >= p.n_titles
+    AND (o.monthly_fee < p.monthly_fee OR o.n_titles > p.n_titles))
+"""

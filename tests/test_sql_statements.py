@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck, normalize
-from reelscope.plans import dashboard, extract, history, ingest, items, loads, reports
+from reelscope.plans import availability, dashboard, extract, history, ingest, items, loads, reports
 
 STATEMENTS = {
     dashboard: ["category_counts_long", "quality_shares_long", "quality_counts_long", "recency_shares_long",
@@ -18,7 +18,8 @@ STATEMENTS = {
     ingest: ["crawl_catalog_size", "post_ingest_exclusivity"],
     loads: ["pending_crawls", "title_dedup_view"],
     history: ["trace_catalog_rows", "load_history", "crawl_losses"],
-    reports: ["age_rating_profile", "subscription_pairs"],
+    reports: ["age_rating_profile", "subscription_pairs", "service_bundles"],
+    availability: ["title_availability", "title_stay", "crawl_anomalies", "where_to_watch"],
 }
 CASES = [(module, name) for module, names in STATEMENTS.items() for name in names]
 
