@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.compressed import compress, expand
-from reelscope.llm.ordering import cut_lineage, running_total
+from reelscope.llm.ordering import running_total
+from reelscope.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 256

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelscope.llm import (components, fingerprints, languages, lines, mixing, packing, pages, simhash, tokens, toxicity,
+from reelscope.llm import (fingerprints, languages, lines, mixing, packing, pages, simhash, tokens, toxicity,
                            vectors)
 from reelscope.llm.compressed import compress, expand
 from reelscope.llm.ordering import running_total, with_neighbours
+from reelscope.operators import components
 
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 DOCS = "doc_id long, text string, lang string, source string, _mark string, key string"
