@@ -13,6 +13,7 @@ batch stamp. Web items arrive as text: outer white space is stripped, the text
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,20 +202,20 @@ def expand_votes(df: DataFrame, text_col: str = "rating_text", exact: bool = Fal
 
 # ---- Whole items.
 
-def clean_api_items(items: DataFrame, at: datetime.datetime | None = None) -> DataFrame:
+def clean_api_items(items: DataFrame, at: datetime.datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """API items to catalog rows: runtime text, empty strings to NULL, one batch stamp.
 
     ``emitted_at`` is dropped and no id is given; over-long values are kept for
-    ``validate_rows`` to flag.
+    ``validate_rows`` to flag. Columns named in ``carry`` come along.
     """
     rows = blank_to_null(format_runtimes(items))
-    return stamp_batch(rows, at).select(*schemas.CATALOG_ROW_COLUMNS)
+    return stamp_batch(rows, at).select(*carry, *schemas.CATALOG_ROW_COLUMNS)
 
 
 def clean_html_items(items: DataFrame, providers: DataFrame,
                      at: datetime.datetime | None = None, bare_hours: bool = False,
-                     exact_votes: bool = False) -> DataFrame:
-    """Web items to catalog rows, mapping the provider slug to its id.
+                     exact_votes: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """Web items to catalog rows, mapping the provider slug to its id. Columns in ``carry`` come along.
 
     The slug maps to ``providers.provider_id`` by exact match; an unknown slug is
     kept as the id. Pass ``providers`` through ``joins.dimension`` to broadcast it.
@@ -225,13 +226,13 @@ def clean_html_items(items: DataFrame, providers: DataFrame,
     parsed = with_rating_parts(mapped, "rating_text", exact_votes, votes_col="imdb_votes")
     parsed = with_runtime_minutes(parsed, "runtime_text", "runtime_min", bare_hours)
     rows = parsed.select(
-        F.coalesce(F.col("_pid"), F.col("provider")).alias("provider_id"),
+        *carry, F.coalesce(F.col("_pid"), F.col("provider")).alias("provider_id"),
         "category", "title",
         year_value(F.col("year_text")).alias("release_year"),
         "runtime_text", "runtime_min", "imdb_score", "imdb_votes",
         "age_rating", "synopsis", "url",
     )
-    return stamp_batch(rows, at).select(*schemas.CATALOG_ROW_COLUMNS)
+    return stamp_batch(rows, at).select(*carry, *schemas.CATALOG_ROW_COLUMNS)
 
 
 def union_item_sources(api_rows: DataFrame, html_rows: DataFrame) -> DataFrame:

@@ -97,3 +97,72 @@ def crawl_losses(listing_pages: DataFrame, title_details: DataFrame, base_url: s
     return (listing_pages.select(*X.PAIR_KEYS).distinct()
             .join(counted.select("listing.*", *counts), X.PAIR_KEYS, "left").fillna(0, counts)
             .withColumn("pct_valid", pct(F.col("n_valid"), F.col("n_listed"))))
+
+
+def latest_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The catalog rows without those of loads that a later load of the same crawl repeats.
+
+    A load without rows repeats nothing, and rows without a load stay. There is a row for each crawl
+    to compare with, however many rows it has.
+    """
+    traced = with_loads(rows, loads)
+    latest = dimension(traced.where("load_id is not null").groupBy(F.col("crawl_id").alias("_crawl"))
+                       .agg(F.max("load_id").alias("_latest")))
+    return (traced.join(latest, F.col("crawl_id") == F.col("_crawl"), "left")
+            .where("load_id is null or load_id = _latest").select(rows.columns))
+
+
+COMPARED = ("title", "release_year", "runtime_text", "runtime_min", "imdb_score", "imdb_votes", "age_rating", "synopsis")
+
+
+def source_agreement(api_items: DataFrame, web_items: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per crawl and catalog field, how often the API and the web page of a title give the same value.
+
+    Items carry their ``crawl_id``; a title is a crawl and URL that both have, and counts once however
+    often it is listed. Both sides are cleaned as they are for a load.
+    """
+    def one_each(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("crawl_id", F.col("_url").alias("url")).agg(F.min(F.struct(*COMPARED)).alias(side))
+
+    keys = ["crawl_id", "_url"]
+    api = C.clean_api_items(api_items.withColumn("_url", F.col("url")), carry=keys)
+    web = C.clean_html_items(web_items.withColumn("_url", F.col("url")), providers, carry=keys)
+    both = one_each(api, "api").join(one_each(web, "web"), ["crawl_id", "url"])
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col("api")[c].isNotNull().alias("api"), F.col("web")[c].isNotNull().alias("web"),
+                                F.coalesce(F.col("api")[c] == F.col("web")[c], F.lit(False)).alias("equal")) for c in COMPARED])
+    return both.select("crawl_id", F.inline(fields)).groupBy("crawl_id", "field").agg(
+        F.count("*").alias("n_titles"), F.count_if("equal").alias("n_equal"), F.count_if(F.expr("api and web and not equal")).alias("n_different"),
+        F.count_if(F.expr("api and not web")).alias("n_api_only"), F.count_if(F.expr("web and not api")).alias("n_web_only"),
+        F.count_if(F.expr("not api and not web")).alias("n_neither"))
+
+
+# Values that a sketch keeps at each level: quantiles are then off by well under a hundredth of all values.
+SKETCH_SIZE = 1024
+QUANTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
+
+
+def score_summaries(catalog: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per load, provider id and measure, the number of values and a sketch of how they are spread.
+
+    The measures are IMDb scores, and the minutes of films and of episodes. Sketches have a bounded
+    size and can be merged, so they can be stored for each load and combined as needed.
+    """
+    measures = F.array(
+        F.struct(F.lit("imdb_score").alias("measure"), F.col("imdb_score").alias("value")),
+        *[F.struct(F.lit(name).alias("measure"), F.when(F.col("category") == category, F.col("runtime_min").cast("double")).alias("value"))
+          for name, category in (("film_min", FILMS), ("episode_min", SERIES))])
+    rows = with_loads(catalog.select("id", "provider_id", "category", "imdb_score", "runtime_min"), loads).where("load_id is not null")
+    return (rows.select("load_id", "provider_id", F.inline(measures)).where("value is not null").groupBy("load_id", "provider_id", "measure")
+            .agg(F.count("*").alias("n_values"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+
+
+def score_quantiles(summaries: DataFrame, providers: DataFrame) -> DataFrame:
+    """Quartiles of each measure per provider: for each load, and with a NULL load for all together.
+
+    Only `score_summaries` are read; filter them by load for any other choice of loads.
+    """
+    together = summaries.groupBy(F.lit(None).cast("long").alias("load_id"), "provider_id", "measure").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return summaries.unionByName(together).join(providers.select("provider_id", "provider"), "provider_id").select(
+        "load_id", "provider", "measure", "n_values",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES])

@@ -226,8 +226,13 @@ def exclusivity(catalog: DataFrame, measures: DataFrame, providers: DataFrame |
     keep = ["provider_id", "n_titled"] + (["provider"] if providers is None else [])
     titled = measures.where(F.col("n_titled") > 0).select(*keep)
     m = _joined(titled.join(exclusive, "provider_id", "left"), providers)
+    return exclusive_share(m)
+
+
+def exclusive_share(measures: DataFrame) -> DataFrame:
+    """The exclusivity report of providers whose exclusive and titled rows are counted."""
     n_exclusive = F.coalesce(F.col("n_exclusive"), F.lit(0)).cast("long")
-    return m.select(
+    return measures.where("n_titled > 0").select(
         "provider",
         n_exclusive.alias("n_exclusive"),
         F.col("n_titled").alias("n_titles"),
@@ -338,3 +343,23 @@ def service_bundles(catalog: DataFrame, providers: DataFrame) -> DataFrame:
     cheaper = F.max("n_titles").over(Window.orderBy("monthly_fee").rowsBetween(Window.unboundedPreceding, -1))
     unbeaten = best.withColumn("_cheaper", cheaper).where("_cheaper is null or n_titles > _cheaper").drop("_cheaper")
     return priced.join(unbeaten, ["monthly_fee", "n_titles"]).select("providers", "n_providers", "monthly_fee", "n_titles")
+
+
+def top_titles(titles: DataFrame, providers: DataFrame, n: int = 10, pull: int = 1000) -> DataFrame:
+    """The ``n`` best-rated titles per provider and release decade.
+
+    ``titles`` has a row for each provider and title. Scores are drawn towards the mean of all rated
+    titles as if ``pull`` votes for it were added, so few votes neither lift a title nor shut it out.
+    Equal scores go by title key, then category.
+    """
+    rated = with_provider(titles.where("release_year is not null and imdb_score is not null and imdb_votes >= 0"), providers)
+    mean = rated.agg(F.sum(as_exact(F.col("imdb_score"))).cast("double") / F.count("*")).first()[0] or 0.0
+    decade = F.lit(DECADES[0][0])
+    for name, start, _ in DECADES[1:]:
+        decade = F.when(F.col("release_year") >= start, F.lit(name)).otherwise(decade)
+    votes = F.col("imdb_votes")
+    scored = rated.withColumn("decade", decade).withColumn(
+        "weighted_score", (votes * F.col("imdb_score") + F.lit(pull * mean)) / (votes + F.lit(pull)))
+    best = Window.partitionBy("provider", "decade").orderBy(F.desc("weighted_score"), "title_key", "category")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "provider", "decade", "rank", "category", "title_key", "title", "release_year", "imdb_score", "imdb_votes", "weighted_score")

@@ -9,6 +9,7 @@ twice: for the shared per-provider aggregate and for title reach.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,16 +179,18 @@ def headline_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven reports of one dashboard run as (report, provider, metric, value) rows."""
     rs = _shared(spark, tables_dir)
+    named = with_display_names(report_rows(rs), rs.providers)
+    return named.select("report", "provider", "display_name", "metric", "value")
+
+
+def report_rows(rs: ReportSet) -> DataFrame:
+    """All seven reports as (report, provider, metric, value) rows."""
     parts = []
     for name, report in rs.all().items():
         metrics = {c: c for c in report.columns if c != "provider"}
         typed = report.select("provider", *[F.col(c).cast("double").alias(c) for c in metrics])
         parts.append(RS.to_long(typed, metrics).select(F.lit(name).alias("report"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    named = with_display_names(out, rs.providers)
-    return named.select("report", "provider", "display_name", "metric", "value")
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---- Pages.

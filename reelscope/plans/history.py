@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.operators import extract as X
 from reelscope.operators import history as H
+from reelscope.operators import web as W
 from reelscope.operators.joins import dimension
 from reelscope.plans import extract, ingest, reports
 from reelscope.plans.extract import SITE
+from reelscope.session import stored
 from reelscope.sources.tables import Tables
 
 
@@ -29,6 +32,24 @@ def crawl_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.crawl_losses(t.listing_pages(), t.title_details(), SITE)
 
 
+def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the API and the web page of a crawled title give the same catalog values."""
+    t = Tables(spark, tables_dir)
+    api = X.details_for_listings(X.explode_listings(t.listing_pages()), t.title_details(), SITE)
+    web = W.fields_for_links(W.extract_links(t.grid_pages()), t.title_pages())
+    return H.source_agreement(api, web, dimension(t.providers()))
+
+
+def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of scores and runtimes per service, for each load and all together.
+
+    The summaries are stored first, and everything is answered from them.
+    """
+    t = Tables(spark, tables_dir)
+    summaries = stored(H.score_summaries(t.catalog(), t.crawl_loads()), "score-summaries")
+    return H.score_quantiles(summaries, dimension(t.providers()))
+
+
 _TRACED = """
 SELECT c.*, l.load_id, l.crawl_id FROM catalog c
 LEFT JOIN crawl_loads l ON l.finished_at IS NOT NULL AND c.id BETWEEN l.first_id AND l.last_id
@@ -72,3 +93,9 @@ counts AS (
   LEFT JOIN ({_PER_LISTING.format("SELECT * FROM valid")}) v USING {_KEYS})
 SELECT *, {reports.half_up("100 * n_valid", "n_listed", 1)} AS pct_valid FROM counts
 """
+
+REMOVE_REPEATED_LOADS_SQL = f"""
+WITH traced AS ({_TRACED})
+SELECT * EXCLUDE (load_id, crawl_id) FROM traced t
+WHERE load_id IS NULL OR load_id = (SELECT max(load_id) FROM traced o WHERE o.crawl_id = t.crawl_id)
+"""

@@ -31,6 +31,7 @@ from reelscope.operators import cleanse as C
 from reelscope.operators import extract as X
 from reelscope.operators import validate as V
 from reelscope.operators import web as W
+from reelscope.operators.history import latest_loads
 from reelscope.operators.joins import dimension
 from reelscope.operators.repair import repair_rows
 from reelscope.plans import extract as _X
@@ -149,6 +150,15 @@ def repair_catalog(store: CatalogStore, providers: DataFrame) -> DataFrame:
     return store.replace_catalog(lambda rows: repair_rows(rows, providers))
 
 
+def remove_repeated_loads(store: CatalogStore, loads: DataFrame | None = None) -> DataFrame:
+    """Keep only the latest load of each crawl in the stored catalog (`history.latest_loads`); return it read back.
+
+    Uses the store's own record of loads unless another is given.
+    """
+    recorded = store.read_crawl_loads() if loads is None else loads
+    return store.replace_catalog(lambda rows: latest_loads(rows, recorded))
+
+
 def append_items(spark: SparkSession, items: DataFrame, store: CatalogStore,
                  batch_id: str | None = None) -> DataFrame:
     """Clean, check, number and append API items; return the whole catalog read back."""

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
+from reelscope.operators import reports as R
+from reelscope.operators.joins import dimension
 from reelscope.operators.repair import with_provider_ids
 from reelscope.sources.tables import Tables
 
@@ -62,6 +64,11 @@ def title_dedup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("provider_id", "category", "title_key", "_row.*")
 
 
+def top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated titles per service and decade."""
+    return R.top_titles(title_dedup_view(spark, tables_dir), dimension(Tables(spark, tables_dir).providers()))
+
+
 PENDING_CRAWLS_SQL = """
 WITH archived AS (
   SELECT crawl_id, 'l' AS kind, fetched_at FROM listing_pages UNION ALL
@@ -88,3 +95,17 @@ SELECT provider_id, category, title_key, id, title, release_year, runtime_text,
 FROM keyed WHERE title_key <> ''
 QUALIFY row_number() OVER (PARTITION BY provider_id, category, title_key ORDER BY id DESC) = 1
 """
+
+TOP_TITLES_SQL = f"""
+WITH rated AS (
+  SELECT p.provider, t.* FROM ({TITLE_DEDUP_VIEW_SQL}) t JOIN providers p USING (provider_id)
+  WHERE release_year IS NOT NULL AND imdb_score IS NOT NULL AND imdb_votes >= 0),
+scored AS (
+  SELECT *, CASE WHEN release_year < 1980 THEN 'pre_1980'
+                 ELSE 'y' || least(release_year // 10 * 10, 2020) || 's' END AS decade,
+         (imdb_votes * imdb_score + 1000 * (SELECT avg(imdb_score) FROM rated)) / (imdb_votes + 1000) AS weighted_score
+  FROM rated)
+SELECT provider, decade, row_number() OVER (PARTITION BY provider, decade ORDER BY round(weighted_score, 12) DESC, title_key, category)
+         AS rank, category, title_key, title, release_year, imdb_score, imdb_votes, weighted_score
+FROM scored QUALIFY rank <= 10
+"""

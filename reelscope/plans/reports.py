@@ -96,6 +96,13 @@ class ReportSet:
         t = Tables(spark, tables_dir)
         return cls(t.catalog(), t.providers(), as_of_year=as_of_year, **kw)
 
+    @classmethod
+    def from_measures(cls, measures: DataFrame, providers: DataFrame) -> "ReportSet":
+        """Reports of measures that already carry ``n_exclusive`` and the provider's columns."""
+        reports = cls(measures, providers, materialize=True)
+        reports._measures, reports._exclusivity = measures, R.exclusive_share(measures)
+        return reports
+
     def size(self) -> DataFrame:
         return R.catalog_size(self.measures, self._dim)
 

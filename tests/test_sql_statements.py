@@ -16,7 +16,7 @@ STATEMENTS = {
     extract: ["listing_seeds", "explode_listings", "listing_sizes", "rejected_details", "attach_details",
               "flatten_details", "listing_frontier", "crawl_changes"],
     ingest: ["crawl_catalog_size", "post_ingest_exclusivity"],
-    loads: ["pending_crawls", "title_dedup_view"],
+    loads: ["pending_crawls", "title_dedup_view", "top_titles"],
     history: ["trace_catalog_rows", "load_history", "crawl_losses"],
     reports: ["age_rating_profile", "subscription_pairs", "service_bundles"],
     availability: ["title_availability", "title_stay", "crawl_anomalies", "where_to_watch"],
