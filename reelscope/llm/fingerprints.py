@@ -1,14 +1,13 @@
 """Document fingerprints from improbable features, compared by the bits they share.
 
-Every 32-byte window of a text has an entropy, and `entropy_ranks` counts over the whole corpus
-how rare each entropy is. A window that is the rarest of its surroundings for long enough becomes
-a feature of the text. A short text has few such windows, so 6-byte windows are features too: all
-of them in a text with up to 256, and an ever smaller share the longer a text is. The lowest hashes
-are taken, so a longer text takes those that a shorter near copy takes, but for a few, and texts of
-any two lengths can be compared. Features go into Bloom filters of 2,048 bits; a full filter is
-followed by a new one. The fingerprint is the chain of filters in hexadecimal. Two fingerprints are
-compared filter by filter: the bits they share beyond what chance gives, against the bits they
-could share.
+Every window of a text has an entropy, and `entropy_ranks` counts over the whole corpus how rare each
+entropy is. A window that is the rarest of its surroundings for long enough becomes a feature of the
+text. A short text has few such windows, so it also keeps those that are rare in the corpus: all in a
+text with up to 96 bytes, and an ever smaller share of the rarest the longer a text is. A longer near copy
+keeps the same ones but for a few, so texts of any two lengths can be compared. Features go into
+Bloom filters of 2,048 bits; a full filter is followed by a new one. The fingerprint is the chain of
+filters in hexadecimal. Two fingerprints are compared filter by filter: the bits they share beyond what
+chance gives, against the bits they could share.
 """
 
 from __future__ import annotations
@@ -21,23 +20,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 32
-# A feature must be the rarest window in at least this many of the 64 surroundings, each of 64
+WINDOW = 8
+# A feature must be the rarest window in at least this many of the 32 surroundings, each of 32
 # neighbouring windows, that hold it.
-SURROUNDING = 64
-POPULARITY = 16
-SHORT_WINDOW = 6
-# Texts with no more short windows than this take all, and every text takes some.
-SHORT_TEXT = 256
-LEAST_SHORT = 8
+SURROUNDING = 32
+POPULARITY = 28
+# Texts with no more bytes than this keep all windows.
+SHORT_TEXT = 96
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
 BITS_PER_FEATURE = 5
 ENTROPY_STEPS = 1000
-# Windows below this step (long runs of one byte) say nothing about a text.
+# Windows below this step (long runs of one byte) are features only where there is nothing else.
 LOWEST_STEP = 100
 
-_NEVER = np.int64(1 << 20)
+# Ranks are shares of all windows, up to this; those that say little rank last. No window has the other.
+_COMMON, _NEVER = np.int64(1 << 24), np.int64(1 << 25)
 _SCALE = 1 << 20
 _COUNTS = np.arange(WINDOW + 1)
 _C_LOG_C = np.rint(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * _SCALE).astype(np.int64)
@@ -46,7 +44,7 @@ _TOP = int(_C_LOG_C[WINDOW])
 # Texts are read in stretches of this many bytes, so the memory needed doesn't grow with a text.
 _STRETCH = 1 << 18
 _MARGIN = 2 * (WINDOW + SURROUNDING)
-_MIX = np.array([(0x9E3779B97F4A7C15 * (2 * i + 1)) % (1 << 64) for i in range(WINDOW // 8)], np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _entropy_steps(buffer: np.ndarray) -> np.ndarray:
@@ -67,13 +65,18 @@ def _entropy_steps(buffer: np.ndarray) -> np.ndarray:
 
 
 def _buffers(texts: Iterable[str]) -> Iterator[tuple]:
-    """Texts side by side, with gaps: the bytes, and each stretch's row, place, length and core."""
+    """Texts side by side, with gaps: the bytes, and each stretch's row, place and core, which windows
+    are whole, and the share of the rarest windows that the text keeps.
+
+    A text shorter than a window is filled up with zeros.
+    """
     held, size = [], 0
     for row, text in enumerate(texts):
         data = text.encode()
+        data = data.ljust(WINDOW, b"\0") if data else data
         for start in range(0, len(data), _STRETCH):
             left, right = max(0, start - _MARGIN), min(len(data), start + _STRETCH + _MARGIN)
-            held.append((row, data[left:right], start - left, min(start + _STRETCH, len(data)) - left))
+            held.append((row, data[left:right], start - left, min(start + _STRETCH, len(data)) - left, len(data)))
             size += right - left
             if size >= _STRETCH:
                 yield _lay_out(held)
@@ -84,38 +87,48 @@ def _buffers(texts: Iterable[str]) -> Iterator[tuple]:
 
 def _lay_out(held: list[tuple]) -> tuple:
     gap = bytes(SURROUNDING)
-    buffer = np.frombuffer(gap + gap.join(data for _, data, _, _ in held) + gap * 2, np.uint8)
-    lengths = np.array([len(data) for _, data, _, _ in held])
+    buffer = np.frombuffer(gap + gap.join(data for _, data, *_ in held) + gap * 2, np.uint8)
+    lengths = np.array([len(data) for _, data, *_ in held])
     places = SURROUNDING + np.concatenate(([0], np.cumsum(lengths + SURROUNDING)[:-1]))
     rows, first, end = (np.array([h[i] for h in held]) for i in (0, 2, 3))
-    whole = np.zeros(len(buffer) - WINDOW + 1, bool)
-    for place, length in zip(places, lengths):
-        whole[place:max(place, place + length - WINDOW + 1)] = True
-    return buffer, rows, places, places + first, places + end, whole
+    whole, share = np.zeros(len(buffer) - WINDOW + 1, bool), np.zeros(len(buffer) - WINDOW + 1, np.float32)
+    for place, length, (*_, size) in zip(places, lengths, held):
+        windows = slice(place, max(place, place + length - WINDOW + 1))
+        whole[windows], share[windows] = True, min(1, SHORT_TEXT / size) ** 2
+    return buffer, rows, places, places + first, places + end, whole, share
+
+
+def _hashes(buffer: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The hashes of the windows at the given places."""
+    whole = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, WINDOW)[windows]).view("<u8")[:, 0]
+    mixed = (whole ^ _MIX) * _MIX
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
+    return mixed ^ (mixed >> np.uint64(29))
 
 
 def _features(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
     """For each text, the hashes of its selected windows in text order."""
     found: list[list] = [[] for _ in texts]
-    for buffer, rows, places, first, end, whole in _buffers(texts):
-        rank = np.where(whole, ranks[_entropy_steps(buffer)], _NEVER)
+    different = np.unique(ranks)
+    widths = np.append(np.diff(different), 0)[np.searchsorted(different, ranks)]
+    for buffer, rows, places, first, end, whole, share in _buffers(texts):
+        step = _entropy_steps(buffer)
+        rank = np.where(whole, ranks[step], _NEVER)
         lowest = (rank << 32) | np.arange(len(rank))
-        for width in (1, 2, 4, 8, 16, 32):
+        for width in (1 << i for i in range(SURROUNDING.bit_length() - 1)):
             lowest = np.minimum(lowest[:-width], lowest[width:])
         winners = lowest[lowest < (_NEVER << 32)] & 0xFFFFFFFF
-        if not len(winners):
-            continue
-        starts = np.flatnonzero(np.concatenate(([True], winners[1:] != winners[:-1])))
-        wins = np.diff(np.append(starts, len(winners)))
-        chosen = winners[starts][wins >= POPULARITY]
+        starts = np.flatnonzero(np.append(True, winners[1:] != winners[:-1]))[:len(winners)]
+        popular = winners[starts][np.diff(np.append(starts, len(winners))) >= POPULARITY]
+        # Among windows of one rank, the hash decides which are the rarer ones.
+        rare = np.flatnonzero(rank < share * (_COMMON + 1))
+        among = _hashes(buffer, rare) / 2.0 ** 64 * widths[step[rare]]
+        rare = rare[rank[rare] + among < share[rare] * (_COMMON + 1)]
+        chosen = np.union1d(popular, rare)
         owner = np.searchsorted(places, chosen, "right") - 1
         core = (chosen >= first[owner]) & (chosen < end[owner])
         chosen, owner = chosen[core], owner[core]
-        windows = np.lib.stride_tricks.sliding_window_view(buffer, WINDOW)[chosen]
-        mixed = (np.ascontiguousarray(windows).view(np.uint64) ^ _MIX) * _MIX
-        mixed ^= mixed >> np.uint64(32)
-        hashes = (mixed * _MIX[::-1]).sum(axis=1, dtype=np.uint64)
-        hashes ^= hashes >> np.uint64(29)
+        hashes = _hashes(buffer, chosen)
         edges = np.searchsorted(owner, np.arange(len(rows) + 1))
         for i, row in enumerate(rows):
             if edges[i] < edges[i + 1]:
@@ -123,31 +136,6 @@ def _features(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(f) if f else np.empty(0, np.uint64) for f in found]
 
 
-def _short_features(text: str) -> np.ndarray:
-    """The lowest hashes of a text's short windows, in ascending order.
-
-    A text with twice as many windows as a short text takes a quarter of them, so the number falls
-    as selected windows become more. A text shorter than a window is filled up with zeros.
-    """
-    data = text.encode().ljust(SHORT_WINDOW, b"\0")
-    count = len(data) - SHORT_WINDOW + 1
-    limit = 2.0 ** 64 * min(1.0, SHORT_TEXT / count) ** 2
-    # Few hashes have to be sorted, unless those up to here turn out to be copies of too few.
-    likely = max(limit, 2.0 ** 64 * 8 * LEAST_SHORT / count)
-    lowest = np.empty(0, np.uint64)
-    for start in range(0, count, _STRETCH):
-        part = data[start:start + _STRETCH + SHORT_WINDOW - 1]
-        # The eight bytes from each place on, without those after the window.
-        hashes = np.ndarray(len(part) - SHORT_WINDOW + 1, "<u8", part + bytes(8 - SHORT_WINDOW), strides=(1,))
-        hashes = (hashes & np.uint64((1 << 8 * SHORT_WINDOW) - 1)) * _MIX[0]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX[1]
-        low = np.unique(np.concatenate((lowest, hashes[hashes <= likely])))
-        if np.count_nonzero(low <= likely) < LEAST_SHORT:
-            low = np.unique(np.concatenate((lowest, hashes)))
-        lowest = low[:max(LEAST_SHORT, np.count_nonzero(low <= limit))]
-    return lowest
-
-
 def digests(texts: list[str], ranks: np.ndarray) -> list[str]:
     """The fingerprint of each text. The empty text has an empty one."""
     out = []
@@ -155,7 +143,6 @@ def digests(texts: list[str], ranks: np.ndarray) -> list[str]:
         if not text:
             out.append("")
             continue
-        hashes = np.concatenate((_short_features(text), hashes))
         hashes = hashes[np.sort(np.unique(hashes, return_index=True)[1])]
         bits = np.zeros((-(-len(hashes) // FILTER_FEATURES), FILTER_BITS), np.uint8)
         order = np.arange(len(hashes)) // FILTER_FEATURES
@@ -185,7 +172,7 @@ def likeness(one: str, other: str) -> float:
 
 
 def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How rare each entropy step is over all windows of all texts: 0 is the rarest.
+    """How rare each entropy step is over all windows of all texts (`ranks_of`): 0 is the rarest.
 
     Only the 1,001 counts reach the driver. Save the result to compare fingerprints across
     corpora: fingerprints are comparable only when made with the same ranks.
@@ -193,7 +180,7 @@ def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(ENTROPY_STEPS + 1, np.int64)
         for batch in batches:
-            for buffer, _, _, first, end, whole in _buffers(batch.iloc[:, 0].fillna("")):
+            for buffer, _, _, first, end, whole, _ in _buffers(batch.iloc[:, 0].fillna("")):
                 core = np.zeros(len(whole) + 1, np.int8)
                 np.add.at(core, np.minimum(first, len(whole)), 1)
                 np.add.at(core, np.minimum(end, len(whole)), -1)
@@ -206,9 +193,15 @@ def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     counts = np.zeros(ENTROPY_STEPS + 1, np.int64)
     for row in rows:
         counts[row["step"]] = row["n"]
-    ranks = np.empty(ENTROPY_STEPS + 1, np.int64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(ENTROPY_STEPS + 1)
-    ranks[:LOWEST_STEP] = _NEVER
+    return ranks_of(counts)
+
+
+def ranks_of(counts: np.ndarray) -> np.ndarray:
+    """Each step's rank: which share of all windows is rarer than it."""
+    order = np.argsort(counts[LOWEST_STEP:], kind="stable") + LOWEST_STEP
+    ranks = np.full(len(counts), _COMMON)
+    rarer = np.cumsum(counts[order]) - counts[order]
+    ranks[order] = rarer * _COMMON // max(1, counts[order].sum())
     return ranks
 
 
