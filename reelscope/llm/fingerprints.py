@@ -12,7 +12,6 @@ chance gives, against the bits they could share.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np

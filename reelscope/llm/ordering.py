@@ -11,8 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.session import cut_lineage
-
 # Sampled keys for each range bucket; only their order matters, so 20 keep the buckets even.
 SAMPLED_PER_BUCKET = 20
 
