@@ -39,7 +39,7 @@ from reelscope.plans import reports as _R
 from reelscope.plans.extract import SITE
 from reelscope.plans.loads import not_loaded
 from reelscope.plans.reports import ReportSet
-from reelscope.session import delete_own, work_dir
+from reelscope.session import delete_own, stored, work_dir
 from reelscope.sources.store import ID_RANGE, CatalogStore
 from reelscope.sources.tables import Tables
 
@@ -127,20 +127,25 @@ def new_crawl_ingest(spark: SparkSession, archives: dict[str, DataFrame], provid
                      store: CatalogStore) -> DataFrame:
     """Load every archived crawl that the store has no finished load of; return the appended rows.
 
-    ``archives`` holds the four archive tables by name. A crawl's API and web responses make up one
-    load, recorded when all its rows are stored. After a failure, the next run takes up the
-    crawls not yet recorded, and a load that was cut short is replaced. The crawls still to load are
-    few, one for each crawler run, so they are loaded one after the other.
+    ``archives`` holds the four archive tables by name. The rows of all pending crawls are built in one
+    pass and stored by crawl. A crawl's API and web responses make up one load, recorded when all its
+    rows are stored. After a failure, the next run takes up the crawls not yet recorded, and a load that
+    was cut short is replaced.
     """
     pending = not_loaded(archives, store.read_crawl_loads()).where("crawl_id is not null")
     loads = {r["crawl_id"]: f"crawl-{r['crawl_id']}" for r in pending.select("crawl_id").orderBy("crawl_id").collect()}
-    providers = dimension(providers)
-    for crawl, batch_id in loads.items():
+    if loads:
         started = datetime.datetime.now()
-        own = {name: archive.where(F.col("crawl_id") == crawl) for name, archive in archives.items()}
-        api = api_rows(own["listing_pages"], own["title_details"])
-        web = html_rows(own["grid_pages"], own["title_pages"], providers)
-        store_load(spark, LoadRows(api.checked.unionByName(web.checked), api.rejected), store, batch_id)
+        own = {name: archive.where(F.col("crawl_id").isin(list(loads))) for name, archive in archives.items()}
+        items = X.details_for_listings(X.explode_listings(own["listing_pages"]), own["title_details"], base_url=SITE)
+        fields = W.fields_for_links(W.extract_links(own["grid_pages"]), own["title_pages"])
+        rows = C.clean_api_items(items, carry=["crawl_id"]).unionByName(
+            C.clean_html_items(fields, dimension(providers), carry=["crawl_id"]))
+        checked = stored(V.validate_rows(rows), "crawled-rows", "crawl_id")
+        rejected = stored(X.rejected_details(own["title_details"]).withColumn("_crawl", F.col("crawl_id")), "rejected-responses", "_crawl")
+    for crawl, batch_id in loads.items():
+        load = LoadRows(checked.where(F.col("crawl_id") == crawl), rejected.where(F.col("_crawl") == crawl).drop("_crawl"))
+        store_load(spark, load, store, batch_id)
         store.record_crawl(crawl, batch_id, started)
     return store.read_crawls(loads)
 
