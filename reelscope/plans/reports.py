@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import matches as M
 from reelscope.operators import reports as R
+from reelscope.operators import similar
 from reelscope.operators.joins import dimension
 from reelscope.session import stored
 from reelscope.sources.tables import Tables
@@ -388,6 +389,12 @@ def title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.title_matches(t.catalog(), t.providers())
 
 
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five titles with the most similar synopsis for every title, and who offers them."""
+    t = Tables(spark, tables_dir)
+    return similar.similar_titles(t.catalog(), t.providers())
+
+
 SERVICE_BUNDLES_SQL = f"""
 WITH offers AS (
   SELECT DISTINCT p.provider, p.monthly_fee, c.title FROM {_JOINED} WHERE c.title IS NOT NULL AND p.monthly_fee IS NOT NULL),
