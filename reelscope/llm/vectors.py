@@ -10,6 +10,7 @@ probable ones, where all vectors are compared exactly. How many that are is meas
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ SAMPLE = 8192
 NEIGHBOURS = 12
 HIDDEN = 128
 RECALL = 0.97
+# Partitions that one network tells apart at most, and vectors in a partition that is not split again.
+PARTS = 256
+LARGEST = 16384
 # Vectors and queries that one call compares at most, about.
 BLOCK, QUERY_BLOCK = 4096, 1024
 
@@ -125,6 +129,54 @@ def learn(sample: np.ndarray, partitions: int, k: int) -> tuple[Router | None, i
     return router, int(needed[min(len(needed) - 1, int(RECALL * len(needed)))]) + 1
 
 
+class Partitions:
+    """The partitions of all vectors. One that is split again has several numbers, else only its first."""
+
+    def __init__(self, router: Router | None, probes: int):
+        self.whole = router, probes
+        self.split: dict[int, tuple[Router | None, int]] = {}
+
+    @staticmethod
+    def _order(router: Router | None, vectors: np.ndarray) -> np.ndarray:
+        if router is None:
+            return np.zeros((len(vectors), 1), np.int64)
+        return np.argsort(-router.probabilities(vectors), axis=1, kind="stable")
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the partition that each vector is kept in."""
+        part = self._order(self.whole[0], vectors)[:, 0]
+        home = part * PARTS
+        for split, (router, _) in self.split.items():
+            here = part == split
+            if here.any():
+                home[here] += self._order(router, vectors[here])[:, 0]
+        return home
+
+    def _chosen(self, routing: tuple[Router | None, int], vectors: np.ndarray, sizes: np.ndarray,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's place and a partition to search: as many as the sample needed, and on
+        until they hold more than ``k`` vectors."""
+        order = self._order(routing[0], vectors)
+        enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
+        asked, at = np.nonzero(np.arange(order.shape[1]) < np.maximum(enough, routing[1])[:, None])
+        return asked, order[asked, at]
+
+    def searched(self, vectors: np.ndarray, sizes: np.ndarray, k: int) -> list[np.ndarray]:
+        """The numbers of the partitions to search for each vector, given how many vectors each holds."""
+        sizes = sizes.reshape(PARTS, PARTS)
+        asked, part = self._chosen(self.whole, vectors, sizes.sum(axis=1), k)
+        whole = ~np.isin(part, list(self.split))
+        pairs = [(asked[whole], part[whole] * PARTS)]
+        for split, routing in self.split.items():
+            here = asked[part == split]
+            if len(here):
+                inner, number = self._chosen(routing, vectors[here], sizes[split], k)
+                pairs.append((here[inner], split * PARTS + number))
+        asked, number = (np.concatenate(column) for column in zip(*pairs))
+        order = np.argsort(asked, kind="stable")
+        return np.split(number[order], np.cumsum(np.bincount(asked, minlength=len(vectors)))[:-1])
+
+
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``rows`` for each query. Scores are summed in one order for all rows,
     so that equal vectors have equal scores."""
@@ -145,14 +197,42 @@ def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found[1:])
 
 
+def _placed(usable: DataFrame, partitions: Partitions) -> tuple[DataFrame, dict[int, int]]:
+    """All vectors with their ``part``, and how many each partition holds."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(part=partitions.home(np.stack(batch["vector"])))
+
+    placed = cut_lineage(usable.mapInPandas(place, "id long, vector array<double>, asks boolean, part int"))
+    return placed, {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+
+
+def _split(placed: DataFrame, large: dict[int, int], largest: int, k: int) -> dict[int, tuple[Router | None, int]]:
+    """A network for each partition with too many vectors, learned from a sample of them in a task of its own."""
+    counts = F.broadcast(placed.sparkSession.createDataFrame(
+        [(part * PARTS, n) for part, n in large.items()], "part int, n long"))
+    sample = placed.join(counts, "part").where(F.pmod(F.xxhash64("id", F.lit(1)), "n") < SAMPLE)
+
+    def learned(rows: pd.DataFrame) -> pd.DataFrame:
+        wanted = min(PARTS, 1 << math.ceil(math.log2(2 * rows["n"].iloc[0] / largest)))
+        routing = learn(np.stack(rows.sort_values("id")["vector"]), wanted, k)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "routing": [pickle.dumps(routing)]})
+
+    # At most `PARTS` networks of a fixed size.
+    found = sample.select("part", "id", "vector", "n").groupBy("part").applyInPandas(learned, "part int, routing binary").collect()
+    return {r["part"] // PARTS: pickle.loads(r["routing"]) for r in found}
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", largest: int = LARGEST) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     Candidates are all rows but the query's own. A vector that is NULL, zero, holds NULL or
     non-finite numbers, or is not of the most frequent length takes no part, nor do rows without a
     key. Equal scores are ordered by the smaller key. With fewer than ``k`` candidates, all are
-    returned.
+    returned. Rows with the same key are never each other's candidates. Partitions with more than
+    ``largest`` vectors are split again.
     """
     spark = vectors.sparkSession
     usable = vectors.where(_usable(F.col(vector)) & F.col(key).isNotNull()).select(
@@ -161,36 +241,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     count = lengths[0]["count"] if lengths else 0
     usable = usable.where(F.size("vector") == (lengths[0]["n"] if lengths else 0))
     sample = sample_rows(usable, "id", SAMPLE).orderBy("id").select("vector").collect()
-    wanted = 1 << max(0, min(8, round(math.log2(max(count, 1) ** 0.5 / 4))))
-    router, probes = learn(np.array([r["vector"] for r in sample]), wanted, k)
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if router is None or not len(batch):
-                yield batch.assign(parts=[[0]] * len(batch))
-            else:
-                order = np.argsort(-router.probabilities(np.stack(batch["vector"])), axis=1, kind="stable")
-                yield batch.assign(parts=list(order.astype(np.int32)))
-
-    routed = cut_lineage(usable.mapInPandas(route, "id long, vector array<double>, asks boolean, parts array<int>"))
-    held = {r["part"]: (r["n"], r["asked"]) for r in routed.groupBy(F.get("parts", F.lit(0)).alias("part")).agg(
-        F.count("*").alias("n"), F.count_if("asks").alias("asked")).collect()}
+    wanted = 1 << max(0, min(int(math.log2(PARTS)), round(math.log2(max(count, 1) ** 0.5 / 4))))
+    partitions = Partitions(*learn(np.array([r["vector"] for r in sample]), wanted, k))
+    placed, held = _placed(usable, partitions)
     if not held:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    # Search on until even the smallest partitions together hold enough vectors.
-    parts = 1 if router is None else 1 << int(math.log2(wanted))
-    smallest = np.cumsum(sorted([n for n, _ in held.values()] + [0] * (parts - len(held))))
-    probes = min(parts, max(probes, int(np.searchsorted(smallest, k, "right")) + 1))
+    large = {part // PARTS: n for part, n in held.items() if n > largest}
+    if large:
+        partitions.split = _split(placed, large, largest, k)
+        placed, held = _placed(usable, partitions)
+    sizes = np.zeros(PARTS * PARTS, np.int64)
+    sizes[list(held)] = list(held.values())
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(parts=partitions.searched(np.stack(batch["vector"]), sizes, k))
+
     # A partition with many vectors is compared in blocks, so that no task gets all of it.
     blocks = F.broadcast(spark.createDataFrame(
-        [(p, -(-n // BLOCK)) for p, (n, _) in held.items()], "part int, blocks int"))
-    asks = max(1, sum(a for _, a in held.values()) * probes // (QUERY_BLOCK * len(held)))
-    queries = (routed.where("asks").select("id", "vector", F.explode(F.slice("parts", 1, probes)).alias("part"))
+        [(p, -(-n // BLOCK)) for p, n in held.items()], "part int, blocks int"))
+    sought = cut_lineage(placed.where("asks").select("id", "vector").mapInPandas(search, "id long, vector array<double>, parts array<int>"))
+    searches = sought.agg(F.sum(F.size("parts"))).first()[0] or 0
+    asks = max(1, searches // (QUERY_BLOCK * len(held)))
+    queries = (sought.select("id", "vector", F.explode("parts").alias("part"))
                .join(blocks, "part")
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("ask", F.pmod(F.xxhash64("id"), F.lit(asks)).cast("int"))
                .select(*[F.col(c).alias(f"asked_{c}") for c in ("part", "block", "ask", "id", "vector")]))
-    rows = (routed.withColumn("part", F.get("parts", F.lit(0))).join(blocks, "part")
+    rows = (placed.join(blocks, "part")
             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("ask", F.explode(F.sequence(F.lit(0), F.lit(asks - 1))))
             .select("part", "block", "ask", "id", "vector"))

@@ -215,7 +215,8 @@ def test_tokens_and_packing(docs, none, odd_texts):
     assert packing.pack(none, TOKENIZER).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("largest", [vectors.LARGEST, 200])
+def test_nearest_vectors(spark, largest):
     centres = np.random.default_rng(0).normal(size=(8, 24))
     data = centres[np.arange(3000) % 8] + np.random.default_rng(1).normal(size=(3000, 24))
     data[100:140] = data[100]
@@ -223,7 +224,7 @@ def test_nearest_vectors(spark):
     rows += [(3000, None), (3001, [0.0] * 24), (3020, [float("nan")] * 24), (3040, [1.0]), (None, rows[0][1]), (3060, [None] * 24)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {}
-    for r in vectors.nearest(table, F.col("vec_id") % 20 == 0, k=10).collect():
+    for r in vectors.nearest(table, F.col("vec_id") % 20 == 0, k=10, largest=largest).collect():
         got.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
     hits = 0
     for q in range(0, 3000, 20):
