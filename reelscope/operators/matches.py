@@ -32,33 +32,32 @@ def match_key(title: str) -> str:
     return " ".join("".join(c if c.isalnum() else " " for c in plain.lower()).split())
 
 
-def _segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and length of the ``edits + 1`` nearly equal segments of a key."""
-    short, longer = divmod(length, edits + 1)
-    sizes = [short] * (edits + 1 - longer) + [short + 1] * longer
-    return [(sum(sizes[:i]), size) for i, size in enumerate(sizes)]
-
-
 def held_segments(key: str) -> list[str]:
-    """What a key is found by: its segments, for each number of edits that a longer key may allow."""
-    return [f"{len(key)} {edits} {i} {key[at:at + size]}"
-            for edits in range(max(1, len(key) // PER_EDIT), len(key) // (PER_EDIT - 1) + 1)
-            for i, (at, size) in enumerate(_segments(len(key), edits))]
+    """What a key is found by: its segments, for each number of edits that a longer key may allow.
+
+    For n edits, they are the first n + 1 parts of equal size.
+    """
+    found = []
+    for edits in range(max(1, len(key) // PER_EDIT), len(key) // (PER_EDIT - 1) + 1):
+        size = len(key) // (edits + 1)
+        found += [f"{edits} {i} {key[i * size:(i + 1) * size]}" for i in range(edits + 1)]
+    return found
 
 
 def sought_segments(key: str) -> list[str]:
     """What a key looks for: parts that can be a segment of a matching key no longer than itself.
 
-    With i segments before it, at most i edits lie there unless the later segments have one intact.
+    Some segment is intact with i segments and i edits before it, and all other edits behind it.
+    Shorter keys of nearly the same length have segments of one size, which are looked for together.
     """
-    edits, found = len(key) // PER_EDIT, []
+    edits, found = len(key) // PER_EDIT, set()
     for length in range(len(key) - edits, len(key) + 1) if edits else []:
-        more = len(key) - length
-        for i, (at, size) in enumerate(_segments(length, edits)):
-            first = max(0, at - i, at + more - (edits - i))
-            last = min(len(key) - size, at + i, at + more + (edits - i))
-            found += [f"{length} {edits} {i} {key[start:start + size]}" for start in range(first, last + 1)]
-    return found
+        more, size = len(key) - length, length // (edits + 1)
+        for i in range(edits + 1):
+            first = max(0, i * size - i, i * size + more - (edits - i))
+            last = min(len(key) - size, i * size + i, i * size + more + (edits - i))
+            found.update((i, start, size) for start in range(first, last + 1))
+    return sorted({f"{edits} {i} {key[start:start + size]}" for i, start, size in found})
 
 
 def title_matches(catalog: DataFrame, providers: DataFrame) -> DataFrame:
@@ -80,21 +79,26 @@ def title_matches(catalog: DataFrame, providers: DataFrame) -> DataFrame:
 
     titles = carried.mapInPandas(keyed, "category string, release_year int, title string, ids array<string>, key string, numbers string")
     place = F.concat_ws("\n", "category", F.coalesce(F.col("release_year").cast("string"), F.lit("")))
-    titles = stored(titles.select("*", F.concat_ws("\n", place, "numbers").alias("place"), F.concat_ws("\n", place, "key").alias("node")),
-                    "title-keys")
+    titles = stored(titles.select("*", F.concat_ws("\n", place, "numbers").alias("place")), "title-keys")
 
     def segments(batches: Iterator[pd.DataFrame], of) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(segment=batch["key"].map(of)).explode("segment").dropna(subset="segment")
 
-    nodes = titles.select("place", "node", "key").distinct()
-    form = "place string, node string, key string, segment string"
+    def node(key: str):
+        return F.concat_ws("\n", "place", key)
+
+    nodes = titles.select("place", "key").distinct()
+    form = "place string, key string, segment string"
     held = nodes.mapInPandas(lambda b: segments(b, held_segments), form)
-    sought = nodes.mapInPandas(lambda b: segments(b, sought_segments), form).withColumnsRenamed({"node": "other", "key": "longer"})
-    links = (splittable_join(held, sought, ["place", "segment"]).where("node <> other")
-             .where(F.expr(f"levenshtein(key, longer) <= length(longer) div {PER_EDIT}"))
-             .select("node", F.col("other").alias("root")))
-    named = titles.join(smallest_reachable(links), "node", "left").withColumn("group", F.coalesce("root", "node"))
+    sought = nodes.mapInPandas(lambda b: segments(b, sought_segments), form).withColumnRenamed("key", "longer")
+    # Spark expects as few segments as keys, and would broadcast them all.
+    edits = f"length(longer) div {PER_EDIT}"
+    links = (splittable_join(held.hint("merge"), sought, ["place", "segment"]).where("key <> longer")
+             .where(f"length(longer) - length(key) between 0 and {edits} and levenshtein(key, longer, {edits}) >= 0")
+             .select(node("key").alias("node"), node("longer").alias("root")))
+    named = (titles.withColumn("node", node("key")).join(smallest_reachable(links), "node", "left")
+             .withColumn("group", F.coalesce("root", "node")))
     named = stored(named.select("category", "release_year", "title", "ids", "group"), "title-groups")
     groups = named.groupBy("group").agg(F.min("title").alias("group_title"), F.count("*").alias("n_titles"))
     offers = named.select("group", F.explode("ids").alias("id")).groupBy("group").agg(F.countDistinct("id").alias("n_providers"))

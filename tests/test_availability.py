@@ -85,6 +85,12 @@ def test_keys_that_match_share_a_segment():
             assert set(M.held_segments(short)) & set(M.sought_segments(long))
 
 
+def test_long_titles_look_for_few_segments():
+    pick = random.Random(3)
+    key = "".join(pick.choice("abcdefgh ") for _ in range(280))
+    assert len(M.held_segments(key)) < 300 and len(M.sought_segments(key)) < 4 * len(key)
+
+
 def test_title_matches_by_comparing_every_pair(spark):
     pick, rows = random.Random(2), []
     for i in range(60):
