@@ -60,9 +60,14 @@ def with_neighbours(df: DataFrame, key: Column, carry: list[str],
         rows = rows.unionByName(copies)
     rows = prepare(rows)
     order = Window.partitionBy("_bucket").orderBy("_side", "_key", F.xxhash64(*carry))
-    out = rows.withColumn("following", F.lead(F.struct(*carry)).over(order))
+
+    def beside_it(move):
+        # Column by column: a struct would be made, and shuffled, beside the columns that it holds.
+        return F.when(move("_side").over(order).isNotNull(), F.struct(*[move(c).over(order).alias(c) for c in carry]))
+
+    out = rows.withColumn("following", beside_it(F.lead))
     if preceding:
-        out = out.withColumn("preceding", F.lag(F.struct(*carry)).over(order))
+        out = out.withColumn("preceding", beside_it(F.lag))
     return out.where("_side = 0").drop("_key", "_bucket", "_side")
 
 

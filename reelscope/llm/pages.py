@@ -1,18 +1,18 @@
-"""Main text of web pages: their markup first, then the difference to the nearest page.
+"""Main text of web pages: the difference to the nearest page, guided by their markup.
 
 A page's markup says of most blocks whether they are the article or something around it: menus,
-headers, footers, side bars, notices, adverts, controls and comments are left out, and where a page
-marks its article, that alone is kept, also inside a block that would be left out by its name: sites
-name the layout around an article after the side bar or menu beside it. Blocks that no markup tells apart are compared with the nearest
-page of the same host, by URL, that is another page and no copy of this one: both lists of lines are
-aligned by their longest common subsequence, and the lines that both share are the site's template,
-and go.
+headers, footers, side bars, notices, adverts, controls and comments are left out, but not an article
+inside a block that would be left out by its name: sites name the layout around an article after the
+side bar or menu beside it. Every page is then compared with the nearest page of the same host, by URL,
+that is another page and no copy of this one: both lists of lines are aligned by their longest common
+subsequence, and the lines that both share are the site's template. Where a page marks no article,
+these lines go. Where it marks articles, those without a line of their own go, such as a teaser on
+every page; the others stay whole, since pages also quote each other, and all around them goes.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -50,16 +50,20 @@ _KEPT, _AROUND, _ASIDE, _NEVER = range(4)
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, in the article)`` for every block of text that may be content."""
+    """Collects ``(text, article)`` for every block of text that may be content.
+
+    Articles are numbered from 1 in page order, the innermost counts, and 0 is outside of any.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
+        self.articles = 0
 
-    def state(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (_KEPT, False)
+    def state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (_KEPT, 0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -94,7 +98,10 @@ class _Blocks(HTMLParser):
         # A header inside the article holds its headline; any other is the site's.
         elif tag == "header" and not article:
             outside = max(outside, _AROUND)
-        self.open.append((tag, outside, article or tag in ARTICLE))
+        if tag in ARTICLE:
+            self.articles += 1
+            article = self.articles
+        self.open.append((tag, outside, article))
 
     def handle_endtag(self, tag):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -108,46 +115,75 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def blocks(html: str) -> tuple[list[str], bool]:
-    """The blocks that markup leaves in, and whether the page marks them as its article."""
+def marked_blocks(html: str) -> list[tuple[str, int]]:
+    """The blocks that markup doesn't leave out, each with the number of its article, or 0."""
     reader = _Blocks()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    inside = [text for text, article in reader.blocks if article]
-    return (inside, True) if inside else ([text for text, _ in reader.blocks], False)
+    return reader.blocks
+
+
+def blocks(html: str) -> tuple[list[str], bool]:
+    """The blocks that markup leaves in, and whether the page marks them as its article."""
+    found = marked_blocks(html)
+    inside = [text for text, article in found if article]
+    return (inside, True) if inside else ([text for text, _ in found], False)
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
-    """Positions in ``one`` of its longest common subsequence with ``other``."""
-    places = defaultdict(list)
-    for i in range(len(other) - 1, -1, -1):
-        places[other[i]].append(i)
-    ends: list[int] = []
-    chain: list[tuple] = []
-    for i, line in enumerate(one):
-        for place in places.get(line, ()):
-            at = bisect_left(ends, place)
-            link = (i, chain[at - 1] if at else None)
-            if at == len(ends):
-                ends.append(place)
-                chain.append(link)
-            else:
-                ends[at], chain[at] = place, link
-    found, link = set(), chain[-1] if chain else None
-    while link:
-        found.add(link[0])
-        link = link[1]
+    """Positions in ``one`` of its longest common subsequence with ``other``.
+
+    Bit j of a step is 0 where line j of ``other`` makes the subsequence longer, so that one step
+    handles a line of ``one`` against all of ``other``, however often lines repeat.
+    """
+    known, here = set(other), set(one)
+    places, lines = [i for i, line in enumerate(one) if line in known], [line for line in other if line in here]
+    bits: dict[str, int] = defaultdict(int)
+    for j, line in enumerate(lines):
+        bits[line] |= 1 << j
+    every = step = (1 << len(lines)) - 1
+    steps = []
+    for i in places:
+        same = step & bits[one[i]]
+        step = (step + same | step - same) & every
+        steps.append(step)
+    found, i, j = set(), len(places), len(lines)
+    while i and j:
+        if steps[i - 1] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or steps[i - 1] >> (j - 1) & 1:
+            found.add(places[i])
+            j -= 1
     return found
 
 
-def own_lines(lines: list[str], other: list[str] | None) -> list[str] | None:
-    """The lines that ``other`` doesn't share; None if there is no other page, or it is a copy."""
+def own_lines(lines: list[str], other: list[str] | None, articles: list[int] | None = None) -> list[str] | None:
+    """The lines that ``other`` doesn't share; None if there is no other page, or it is a copy.
+
+    With the number of each line's ``articles``, all lines of those that have such a line.
+    """
     if other is None or lines == other:
         return None
     shared = shared_lines(lines, other)
-    own = [line for i, line in enumerate(lines) if i not in shared]
-    return own if sum(map(len, own)) >= LEAST_LEFT * sum(map(len, lines)) else None
+    own = [i for i in range(len(lines)) if i not in shared]
+    whole = lines
+    if articles and any(articles):
+        whole = marked_lines(lines, articles)
+        own = [i for i in own if articles[i]]
+    if sum(len(lines[i]) for i in own) < LEAST_LEFT * sum(map(len, whole)):
+        return None
+    if whole is not lines:
+        kept = {articles[i] for i in own}
+        return [line for line, article in zip(lines, articles) if article in kept]
+    return [lines[i] for i in own]
+
+
+def marked_lines(lines: list[str], articles: list[int] | None) -> list[str]:
+    """The lines in an article, or all if the page marks none."""
+    return [line for line, article in zip(lines, articles) if article] if articles and any(articles) else lines
 
 
 class _Template:
@@ -160,30 +196,38 @@ class _Template:
     def __init__(self):
         self.host, self.other, self.waiting = None, None, []
 
-    def add(self, row: tuple, host: str, lines: list[str], near: list) -> Iterator[tuple]:
+    def add(self, row: tuple, host: str, lines: list[str], near: list, articles: list[int] | None = None) -> Iterator[tuple]:
         """Rows that are done, each with its text."""
         if host != self.host:
             yield from self.finish()
             self.host = host
         for other in (*near, self.other):
-            own = own_lines(lines, other)
+            own = own_lines(lines, other, articles)
             if own is not None:
                 self.other = other
                 yield from self.finish(other)
                 yield *row, "\n".join(own)
                 return
+        if len(set(articles or ()) - {0}) == 1:
+            # An only article stays, whatever page it is compared with.
+            yield *row, "\n".join(marked_lines(lines, articles))
+            return
         if self.waiting and self.waiting[-1][1] == lines:
             lines = self.waiting[-1][1]
-        self.waiting.append((row, lines))
+        self.waiting.append((row, lines, articles))
 
     def finish(self, other: list[str] | None = None) -> Iterator[tuple]:
-        """The waiting rows, compared with ``other``; without another page, all their lines stay."""
+        """The waiting rows, compared with ``other``; without another page, all that their markup leaves in stays."""
         waiting, self.waiting = self.waiting, []
         if other is None:
             self.other = None
-        for row, lines in waiting:
-            own = own_lines(lines, other)
-            yield *row, "\n".join(lines if own is None else own)
+        for row, lines, articles in waiting:
+            own = own_lines(lines, other, articles)
+            yield *row, "\n".join(marked_lines(lines, articles) if own is None else own)
+
+
+def _split(lines: str) -> list[str]:
+    return lines.split("\n") if lines else []
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -195,23 +239,22 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [blocks(page or "") for page in batch["_html"]]
+            found = [marked_blocks(page or "") for page in batch["_html"]]
             yield batch.drop(columns="_html").assign(
-                _text=["\n".join(lines) if marked else None for lines, marked in found],
-                _lines=[None if marked else lines for lines, marked in found])
+                _lines=["\n".join(text for text, _ in page) for page in found],
+                _articles=[" ".join(str(article) for _, article in page) for page in found])
 
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, template = ["_id", "_url", "text"], _Template()
         for batch in batches:
             done = []
-            for id_, url_, text, host_, lines, *near in batch.itertuples(index=False, name=None):
-                if text is not None:
-                    done.append((id_, url_, text))
-                elif not host_:
-                    done.append((id_, url_, "\n".join(lines)))
+            for id_, url_, host_, lines, articles, *near in batch.itertuples(index=False, name=None):
+                lines, articles = _split(lines), [int(number) for number in articles.split()]
+                if not host_:
+                    done.append((id_, url_, "\n".join(marked_lines(lines, articles))))
                 else:
-                    near = [None if other is None else list(other) for other in near]
-                    done.extend(template.add((id_, url_), host_, list(lines), near))
+                    near = [None if other is None else _split(other) for other in near]
+                    done.extend(template.add((id_, url_), host_, lines, near, articles))
             yield pd.DataFrame(done, columns=columns)
         yield pd.DataFrame(list(template.finish()), columns=columns)
 
@@ -221,7 +264,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     ordered = with_neighbours(
         given, F.concat_ws("\0", place, F.coalesce(F.col("_id").cast("string"), F.lit(""))), ["_url", "_lines"],
         prepare=lambda rows: rows.mapInPandas(
-            read, f"_id {kind}, _url string, _key string, _bucket int, _side int, _text string, _lines array<string>"),
+            read, f"_id {kind}, _url string, _key string, _bucket int, _side int, _lines string, _articles string"),
         preceding=True)
 
     def host(column: str):
@@ -231,6 +274,6 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         return F.when(host(f"{side}._url") == host("_url"), F.col(f"{side}._lines")).alias(f"_{side}")
 
     # Each range comes sorted, so pages arrive in the order of their URLs.
-    return (ordered.select("_id", "_url", "_text", host("_url").alias("_host"), "_lines", near("following"), near("preceding"))
+    return (ordered.select("_id", "_url", host("_url").alias("_host"), "_lines", "_articles", near("following"), near("preceding"))
             .mapInPandas(differ, f"_id {kind}, _url string, text string")
             .select(F.col("_id").alias(key), F.col("_url").alias(url), "text"))

@@ -286,6 +286,37 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert sorted([*done, *template.finish()]) == [(i, own[1]) for i, own in enumerate(lines)]
 
 
+def test_marked_articles_are_compared_with_the_nearest_page(spark):
+    page = ("<div>Site name</div><main><article><h1>{0}</h1><p>As all stories begin</p><p>{0} goes on</p></article>"
+            "<article><p>Read our best story</p></article></main>")
+    rows = [(i, f"https://a.example/{i}", page.format(title)) for i, title in enumerate(["One day", "Two nights", "Two nights"])]
+    rows += [(3, "https://a.example/3", "<div>Site name</div><p>No article is marked</p>"), (4, "https://b.example/", page.format("Alone"))]
+    got = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "{0}\nAs all stories begin\n{0} goes on"
+    assert got == {0: story.format("One day"), 1: story.format("Two nights"), 2: got[2], 3: "No article is marked",
+                   4: story.format("Alone") + "\nRead our best story"}
+    assert got[2].startswith(story.format("Two nights"))
+
+
+def test_shared_lines_of_pages_with_many_equal_lines():
+    pick = random.Random(8)
+
+    def longest(one, other):
+        row = [0] * (len(other) + 1)
+        for a in one:
+            row, before = [0], row
+            for j, b in enumerate(other):
+                row.append(before[j] + 1 if a == b else max(row[j], before[j + 1]))
+        return row[-1]
+
+    for _ in range(300):
+        one, other = ([pick.choice("abcd") for _ in range(pick.randrange(12))] for _ in range(2))
+        shared = [one[i] for i in sorted(pages.shared_lines(one, other))]
+        rest = iter(other)
+        assert len(shared) == longest(one, other) and all(line in rest for line in shared)
+    assert len(pages.shared_lines(["-"] * 6000 + ["a"], ["b"] + ["-"] * 5000)) == 5000
+
+
 def test_toxicity(spark, none):
     pick = random.Random(5)
     rows = [(i, _text(i, 40) + (" grumpf " + _text(-i, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
